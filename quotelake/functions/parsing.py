@@ -17,8 +17,7 @@ from quotelake.schemas import PAYLOAD_MAP
 # optional seconds and fraction, and an optional Z or numeric offset.
 ISO_DATE_TIME = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 )
 # A decimal number as JSON or plain text writes it: sign, digits, optional
 # fraction and exponent.  No NaN, Infinity, hex or thousands separators.
@@ -64,8 +63,8 @@ def to_utc_timestamp(text: Column | str) -> Column:
     the session time zone, by appending ``Z`` before the cast.
     """
     t = _col(text)
-    has_time = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]")
-    has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$") & has_time
+    has_time = F.substring(t, 11, 1).isin("T", " ")
+    has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
     with_time = F.when(has_time, t).otherwise(F.concat(t, F.lit(" 00:00:00")))
     zoned = F.when(has_zone, with_time).otherwise(F.concat(with_time, F.lit("Z")))
     return F.when(t.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))

@@ -56,6 +56,15 @@ def _fx_columns(fields: Column) -> dict[str, Column]:
     }
 
 
+def _with_fields(log: DataFrame, keep: list[str]) -> DataFrame:
+    """The log's ``keep`` columns plus ``_fields``, parsed once per record.
+
+    Later projections read ``_fields`` several times; Catalyst keeps the
+    parse in its own projection rather than inlining it into each use.
+    """
+    return log.select(*keep, json_field_map(_payload_text(log)).alias("_fields"))
+
+
 def decode_stock_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed bars from stock topic records.
 
@@ -64,8 +73,9 @@ def decode_stock_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     and ``timestamp`` are kept: they give the write order.  ``keep`` names
     further record columns (such as headers) to carry along.
     """
-    c = _stock_columns(json_field_map(_payload_text(log)))
-    return log.select(
+    cols = ["topic", "partition", "offset", "timestamp", *keep]
+    c = _stock_columns(F.col("_fields"))
+    return _with_fields(log, cols).select(
         F.col("topic").alias("symbol"),
         c[STOCK_TIME].alias("time"),
         c[STOCK_VALUE].alias("value"),
@@ -80,8 +90,9 @@ def decode_fx_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     The pair comes from the payload, as sent (no trimming or case change);
     the topic is kept alongside the write-order columns.
     """
-    c = _fx_columns(json_field_map(_payload_text(log)))
-    return log.select(
+    cols = ["topic", "partition", "offset", "timestamp", *keep]
+    c = _fx_columns(F.col("_fields"))
+    return _with_fields(log, cols).select(
         c[FX_FROM].alias("from_currency"),
         c[FX_TO].alias("to_currency"),
         c[FX_TIME].alias("time"),
@@ -91,7 +102,8 @@ def decode_fx_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _failures(log: DataFrame, feed: str, keys: tuple[str, ...], typed) -> DataFrame:
-    fields = json_field_map(_payload_text(log))
+    log = _with_fields(log, list(RECORD_ID))
+    fields = F.col("_fields")
     columns = typed(fields)
     not_json = fields.isNull()
     empty = F.array().cast("array<string>")

@@ -26,20 +26,20 @@ from quotelake.schemas import (
 
 def stock_payload(time: Column, value: Column, volume: Column) -> Column:
     """JSON payload of a bar; NULL fields are left out."""
-    return F.to_json(F.struct(
-        format_event_time(time).alias(STOCK_TIME),
-        value.alias(STOCK_VALUE),
-        volume.alias(STOCK_VOLUME),
+    return F.to_json(F.named_struct(
+        F.lit(STOCK_TIME), format_event_time(time),
+        F.lit(STOCK_VALUE), value,
+        F.lit(STOCK_VOLUME), volume,
     ))
 
 
 def fx_payload(from_currency: Column, to_currency: Column, rate: Column, time: Column) -> Column:
     """JSON payload of a quote; NULL fields are left out."""
-    return F.to_json(F.struct(
-        from_currency.alias(FX_FROM),
-        to_currency.alias(FX_TO),
-        rate.alias(FX_EXCHANGE_RATE),
-        format_event_time(time).alias(FX_TIME),
+    return F.to_json(F.named_struct(
+        F.lit(FX_FROM), from_currency,
+        F.lit(FX_TO), to_currency,
+        F.lit(FX_EXCHANGE_RATE), rate,
+        F.lit(FX_TIME), format_event_time(time),
     ))
 
 
@@ -69,20 +69,25 @@ def encode_stock_messages(bars: DataFrame) -> DataFrame:
     )
 
 
-def encode_fx_messages(quotes: DataFrame) -> DataFrame:
-    """``topic, key, value, poll_id, seq`` plus ``polled_at``.
+def fx_messages(quotes: DataFrame) -> DataFrame:
+    """``topic, key, value, poll_id, polled_at`` of extracted quotes, not yet numbered.
 
     The topic comes from the requested pair (the envelope), the payload from
-    the quote.  ``seq`` ranks a topic's quotes by ``polled_at``, then
-    ``poll_id``.
+    the quote.
     """
     topic = pair_topic(F.col("requested_from"), F.col("requested_to"))
-    msgs = quotes.select(
-        topic.alias("topic"),
+    return quotes.select(
+        topic.alias("topic"), topic.alias("key"),
         fx_payload(F.col("from_currency"), F.col("to_currency"), F.col("exchange_rate"),
                    F.col("time")).alias("value"),
         "poll_id", "polled_at",
     )
-    ranked = running_total(msgs, ["topic"], ["polled_at", "poll_id"], F.lit(1), "seq")
-    return ranked.select("topic", F.col("topic").alias("key"), "value", "poll_id", "seq",
-                         "polled_at")
+
+
+def encode_fx_messages(quotes: DataFrame) -> DataFrame:
+    """``topic, key, value, poll_id, seq`` plus ``polled_at``.
+
+    ``seq`` ranks a topic's quotes by ``polled_at``, then ``poll_id``.
+    """
+    ranked = running_total(fx_messages(quotes), ["topic"], ["polled_at", "poll_id"], F.lit(1), "seq")
+    return ranked.select("topic", "key", "value", "poll_id", "seq", "polled_at")

@@ -35,34 +35,48 @@ from quotelake.schemas import (
 POLL_ORDER = ["polled_at", "poll_id"]
 
 
-def _envelope(body: Column) -> tuple[Column, Column]:
-    """``(parsed, notice)`` of a response body."""
-    env = F.from_json(body, RESPONSE_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
-    parsed = (body.isNotNull() & env.isNotNull() & env.getField(CORRUPT).isNull()
-              & is_json_object_text(body))
-    notice = F.coalesce(*[env.getField(n) for n in NOTICE_FIELDS])
-    return F.coalesce(parsed, F.lit(False)), F.when(parsed, notice)
+def _parse_bodies(polls: DataFrame, keep: list[str], document) -> DataFrame:
+    """``keep`` plus ``_env`` (top level as text) and ``_doc`` (typed), each parsed once."""
+    body = F.col("body")
+    return polls.select(
+        *keep,
+        F.from_json(body, RESPONSE_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT}).alias("_env"),
+        F.from_json(body, document).alias("_doc"),
+        is_json_object_text(body).alias("_object_text"),
+    )
+
+
+def _parsed_flag() -> Column:
+    env = F.col("_env")
+    ok = env.isNotNull() & env.getField(CORRUPT).isNull() & F.col("_object_text")
+    return F.coalesce(ok, F.lit(False))
+
 
+def _notice() -> Column:
+    return F.coalesce(*[F.col("_env").getField(n) for n in NOTICE_FIELDS])
 
-def parse_intraday_responses(polls: DataFrame) -> DataFrame:
-    """Envelope plus ``parsed``, ``marker``, ``bars`` and ``notice``.
+
+def parse_intraday_responses(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Envelope plus ``parsed``, ``marker``, ``bars`` and ``notice`` (and ``keep``).
 
     ``bars`` maps each bar key, as sent, to its close and volume texts; it is
     NULL when the series is absent or not an object and empty when the object
     is.  Nothing is trimmed or case-folded.
     """
-    body = F.col("body")
-    parsed, notice = _envelope(body)
-    doc = F.from_json(body, INTRADAY_BODY)
+    cols = ["poll_id", "symbol", "polled_at", *keep]
+    staged = _parse_bodies(polls, cols, INTRADAY_BODY).withColumn("parsed", _parsed_flag())
+    doc = F.col("_doc")
     series = doc.getField(INTRADAY_SERIES)
     bars = F.transform_values(series, lambda _, v: F.struct(
         v.getField(INTRADAY_CLOSE).alias("close"), v.getField(INTRADAY_VOLUME).alias("volume")))
-    return polls.select(
+    parsed = F.col("parsed")
+    return staged.select(
         "poll_id", "symbol", "polled_at",
-        parsed.alias("parsed"),
+        "parsed",
         F.when(parsed, doc.getField(INTRADAY_META).getField(INTRADAY_MARKER)).alias("marker"),
         F.when(parsed, bars).alias("bars"),
-        notice.alias("notice"),
+        F.when(parsed, _notice()).alias("notice"),
+        *keep,
     )
 
 
@@ -135,23 +149,24 @@ def flatten_bars(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def parse_fx_responses(polls: DataFrame) -> DataFrame:
     """Envelope plus ``parsed``, ``has_quote``, the quote fields as text and ``notice``."""
-    body = F.col("body")
-    parsed, notice = _envelope(body)
-    quote = F.from_json(body, FX_BODY).getField(FX_QUOTE)
-    has_quote = parsed & quote.isNotNull()
+    staged = (_parse_bodies(polls, ["poll_id", "from_currency", "to_currency", "polled_at"], FX_BODY)
+              .withColumn("parsed", _parsed_flag()))
+    quote = F.col("_doc").getField(FX_QUOTE)
+    staged = staged.withColumn("has_quote", F.col("parsed") & quote.isNotNull())
+    has_quote = F.col("has_quote")
 
     def field(name: str) -> Column:
         return F.when(has_quote, quote.getField(name))
 
-    return polls.select(
+    return staged.select(
         "poll_id", "from_currency", "to_currency", "polled_at",
-        parsed.alias("parsed"),
-        F.coalesce(has_quote, F.lit(False)).alias("has_quote"),
+        "parsed",
+        "has_quote",
         field(FX_FROM_CODE).alias("from_code"),
         field(FX_TO_CODE).alias("to_code"),
         field(FX_RATE).alias("rate_text"),
         field(FX_REFRESHED).alias("refreshed_text"),
-        notice.alias("notice"),
+        F.when(F.col("parsed"), _notice()).alias("notice"),
     )
 
 

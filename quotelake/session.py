@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,20 +23,27 @@ def shared_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints, staged tables and sink outputs of the bundled jobs
     live below it, so that every executor and a restarted driver see them.
+    On a cluster the setting is required.  A local-mode session without it
+    gets a fresh folder of its own, since there the machine is the cluster.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
+    root = _checkpoint_dir(spark)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
+        root = _checkpoint_dir(spark)
     return root.rstrip("/")
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+    return root or None
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/quotelake/{job}-{uuid.uuid4().hex[:12]}"

@@ -10,8 +10,8 @@ from quotelake.functions import format_event_time
 
 def archive_line(time: Column, value: Column, volume: Column) -> Column:
     """``{"time": "yyyy-MM-dd HH:mm:ss.SSS", "value": ..., "volume": ...}``; NULLs left out."""
-    return F.to_json(F.struct(format_event_time(time).alias("time"), value.alias("value"),
-                              volume.alias("volume")))
+    return F.to_json(F.named_struct(F.lit("time"), format_event_time(time),
+                                    F.lit("value"), value, F.lit("volume"), volume))
 
 
 def archive_records(bars: DataFrame) -> DataFrame:

@@ -66,10 +66,13 @@ class KeyedTable:
                     "overwrite", dynamic=False)
 
     def exists(self, spark: SparkSession) -> bool:
+        """True once a write has committed: the folder holds a day partition."""
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS"))
+        if not fs.exists(hpath):
+            return False
+        return any(st.getPath().getName().startswith(f"{DAY}=") for st in fs.listStatus(hpath))
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         reader = spark.read

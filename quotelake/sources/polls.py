@@ -25,4 +25,6 @@ def _read(spark, path, schema, stream, max_files_per_trigger):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    from quotelake.sources.topics import stream_path
+
+    return reader.parquet(stream_path(spark, path))

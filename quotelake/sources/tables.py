@@ -22,7 +22,9 @@ def read_table(spark: SparkSession, root: str, name: str,
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream: files already present form the first batches."""
+    from quotelake.sources.topics import stream_path
+
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(stream_path(spark, table_path(root, name)))

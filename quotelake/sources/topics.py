@@ -85,11 +85,22 @@ class TopicSource:
                     .option("failOnDataLoss", "true")
                     .options(**self.options).load())
         reader = spark.readStream.schema(TOPIC_LOG)
+        path = stream_path(spark, self.path)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         if self.starting_offsets != "earliest":
             raise ValueError("a file topic log can only start from its earliest file")
-        return select_topics(reader.options(**self.options).parquet(self.path), topics)
+        return select_topics(reader.options(**self.options).parquet(path), topics)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts: a single file becomes a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def read_topic_log(log: DataFrame) -> DataFrame:

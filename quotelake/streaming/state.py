@@ -1,0 +1,103 @@
+"""Keyed state for stream ingest: snapshot freshness and publish counters.
+
+These are the only Python functions on the stream path.  Each receives one
+key's rows of a micro-batch as pandas frames and the key's state, and works
+on whole columns at once.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The functions below run on executors; shipping them by value means the
+# executors need pandas and numpy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# State per symbol: the last valid snapshot marker and the bars published so far.
+FRESHNESS_STATE = "last_marker string, published long"
+FRESHNESS_OUTPUT = ("poll_id long, symbol string, polled_at timestamp, marker string, "
+                    "reason string, notice string, seq_base long, body string")
+# State per topic: messages published so far.
+COUNTER_STATE = "published long"
+
+
+def _rows(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """A key's rows of the micro-batch in poll order."""
+    parts = [f for f in frames if len(f)]
+    pdf = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0].reset_index(drop=True)
+    return pdf.sort_values(["polled_at", "poll_id"], kind="stable")
+
+
+def _freshness(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    last_marker, published = state.get if state.exists else ("", 0)
+    pdf = _rows(frames)
+    valid = pdf["reason"].isna().to_numpy()
+    markers = pdf["marker"].where(valid, None)
+    valid_markers = markers[valid].tolist()
+    previous = [last_marker] + valid_markers[:-1]
+    accepted = np.zeros(len(pdf), dtype=bool)
+    accepted[valid] = np.array([m != p for m, p in zip(valid_markers, previous)], dtype=bool)
+    n_bars = pdf["n_bars"].fillna(0).astype("int64").to_numpy() * accepted
+    seq_base = published + np.cumsum(n_bars) - n_bars
+    reason = pdf["reason"].where(~(valid & ~accepted), "unchanged")
+    out = pd.DataFrame({
+        "poll_id": pdf["poll_id"],
+        "symbol": pdf["symbol"],
+        "polled_at": pdf["polled_at"],
+        "marker": pdf["marker"],
+        "reason": reason,
+        "notice": pdf["notice"],
+        "seq_base": pd.Series(seq_base, dtype="Int64", index=pdf.index).where(accepted),
+        "body": pdf["body"].where(accepted, None),
+    })
+    if valid_markers:
+        last_marker = valid_markers[-1]
+    state.update((last_marker, int(published + n_bars.sum())))
+    yield out
+
+
+def judge_snapshots(parsed_stream: DataFrame) -> DataFrame:
+    """Accept or refuse each poll of a stream, keeping per-symbol state.
+
+    Input: parsed polls with ``reason`` (NULL when valid), ``marker``,
+    ``n_bars``, ``notice`` and ``body``.  Output: every poll, with ``reason``
+    set to ``unchanged`` when refused by the freshness rule and, for accepted
+    polls, the ``body`` and ``seq_base`` (bars the symbol published before).
+    Polls must reach the stream in poll order per symbol.
+    """
+    cols = parsed_stream.select("poll_id", "symbol", "polled_at", "marker", "reason", "notice",
+                                "n_bars", "body")
+    return cols.groupBy("symbol").applyInPandasWithState(
+        _freshness, FRESHNESS_OUTPUT, FRESHNESS_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def _counter(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (published,) = state.get if state.exists else (0,)
+    pdf = _rows(frames)
+    pdf["seq"] = np.arange(published, published + len(pdf), dtype="int64")
+    state.update((int(published + len(pdf)),))
+    yield pdf
+
+
+def number_messages(messages: DataFrame, output_ddl: str) -> DataFrame:
+    """Add ``seq``, the message's position on its topic, counting across micro-batches."""
+    return messages.groupBy("topic").applyInPandasWithState(
+        _counter, output_ddl + ", seq long", COUNTER_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def parsed_for_judging(parsed: DataFrame) -> DataFrame:
+    """Parsed polls with the columns ``judge_snapshots`` needs."""
+    from quotelake.operators.responses import intraday_reason
+
+    return parsed.select("poll_id", "symbol", "polled_at", "marker",
+                         intraday_reason(parsed).alias("reason"), "notice",
+                         F.size("bars").alias("n_bars"), "body")
