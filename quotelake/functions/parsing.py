@@ -63,10 +63,12 @@ def to_utc_timestamp(text: Column | str) -> Column:
     the session time zone, by appending ``Z`` before the cast.
     """
     t = _col(text)
+    minutes_only = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})?$"
+    with_seconds = F.regexp_replace(t, minutes_only, "$1:00$2")
     has_time = F.substring(t, 11, 1).isin("T", " ")
     has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
-    with_time = F.when(has_time, t).otherwise(F.concat(t, F.lit(" 00:00:00")))
-    zoned = F.when(has_zone, with_time).otherwise(F.concat(with_time, F.lit("Z")))
+    full = F.when(has_time, with_seconds).otherwise(F.concat(t, F.lit(" 00:00:00")))
+    zoned = F.when(has_zone, full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(t.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 

@@ -116,7 +116,7 @@ def _failures(log: DataFrame, feed: str, keys: tuple[str, ...], typed) -> DataFr
             .select(*RECORD_ID, F.lit(feed).alias("feed"), not_json.alias("not_json"),
                     F.when(not_json, empty).otherwise(F.array_sort(missing)).alias("missing"),
                     F.when(not_json, empty).otherwise(F.array_sort(bad)).alias("bad"))
-            .dropDuplicates(list(RECORD_ID)))
+            .distinct())
 
 
 def stock_decode_failures(log: DataFrame) -> DataFrame:
@@ -124,7 +124,8 @@ def stock_decode_failures(log: DataFrame) -> DataFrame:
 
     ``not_json`` when the payload is not one JSON object; otherwise
     ``missing`` lists expected keys that are absent and ``bad`` those present
-    but JSON null or unreadable.  One row per record; landing copies collapse.
+    but JSON null or unreadable.  One row per record: landing copies, being
+    exact copies, collapse into one.
     """
     return _failures(log, "stock", STOCK_PAYLOAD_KEYS, _stock_columns)
 
@@ -163,4 +164,4 @@ def unkeyed_report(unkeyed: DataFrame, feed: str, key_columns: list[str],
     return (unkeyed.select(F.col(topic_column).alias("topic"), "partition", "offset",
                            F.lit(feed).alias("feed"),
                            first_null_reason(key_columns).alias("reason"))
-            .dropDuplicates(list(RECORD_ID)))
+            .distinct())
