@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import json_field_map, map_field, to_float32, to_int32, to_utc_timestamp
+from quotelake.operators.once import computed_once
 from quotelake.schemas import (
     FX_EXCHANGE_RATE,
     FX_FROM,
@@ -75,13 +76,13 @@ def decode_stock_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """
     cols = ["topic", "partition", "offset", "timestamp", *keep]
     c = _stock_columns(F.col("_fields"))
-    return _with_fields(log, cols).select(
+    return computed_once(_with_fields(log, cols), [
         F.col("topic").alias("symbol"),
         c[STOCK_TIME].alias("time"),
         c[STOCK_VALUE].alias("value"),
         c[STOCK_VOLUME].alias("volume"),
-        "partition", "offset", "timestamp", *keep,
-    )
+        *[F.col(k) for k in ("partition", "offset", "timestamp", *keep)],
+    ])
 
 
 def decode_fx_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -92,30 +93,36 @@ def decode_fx_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     cols = ["topic", "partition", "offset", "timestamp", *keep]
     c = _fx_columns(F.col("_fields"))
-    return _with_fields(log, cols).select(
+    return computed_once(_with_fields(log, cols), [
         c[FX_FROM].alias("from_currency"),
         c[FX_TO].alias("to_currency"),
         c[FX_TIME].alias("time"),
         c[FX_EXCHANGE_RATE].alias("exchange_rate"),
-        "topic", "partition", "offset", "timestamp", *keep,
-    )
+        *[F.col(k) for k in ("topic", "partition", "offset", "timestamp", *keep)],
+    ])
 
 
 def _failures(log: DataFrame, feed: str, keys: tuple[str, ...], typed) -> DataFrame:
-    log = _with_fields(log, list(RECORD_ID))
     fields = F.col("_fields")
     columns = typed(fields)
-    not_json = fields.isNull()
     empty = F.array().cast("array<string>")
     missing = F.array_compact(F.array(*[
         F.when(~F.map_contains_key(fields, F.lit(k)), F.lit(k)) for k in keys]))
     bad = F.array_compact(F.array(*[
         F.when(F.map_contains_key(fields, F.lit(k)) & columns[k].isNull(), F.lit(k)) for k in keys]))
     any_null = reduce(lambda a, b: a | b, [columns[k].isNull() for k in keys])
-    return (log.where(any_null)
-            .select(*RECORD_ID, F.lit(feed).alias("feed"), not_json.alias("not_json"),
-                    F.when(not_json, empty).otherwise(F.array_sort(missing)).alias("missing"),
-                    F.when(not_json, empty).otherwise(F.array_sort(bad)).alias("bad"))
+    judged = computed_once(_with_fields(log, list(RECORD_ID)), [
+        *[F.col(c) for c in RECORD_ID],
+        fields.isNull().alias("not_json"),
+        F.array_sort(missing).alias("missing"),
+        F.array_sort(bad).alias("bad"),
+        any_null.alias("failed"),
+    ])
+    not_json = F.col("not_json")
+    return (judged.where("failed")
+            .select(*RECORD_ID, F.lit(feed).alias("feed"), not_json,
+                    F.when(not_json, empty).otherwise(F.col("missing")).alias("missing"),
+                    F.when(not_json, empty).otherwise(F.col("bad")).alias("bad"))
             .distinct())
 
 

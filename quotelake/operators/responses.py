@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import is_json_object_text, to_float32, to_int32, to_utc_timestamp
+from quotelake.operators.once import computed_once
 from quotelake.operators.sequence import DEFAULT_BUCKET_SECONDS, previous_value
 from quotelake.schemas import (
     CORRUPT,
@@ -70,14 +71,14 @@ def parse_intraday_responses(polls: DataFrame, keep: tuple[str, ...] = ()) -> Da
     bars = F.transform_values(series, lambda _, v: F.struct(
         v.getField(INTRADAY_CLOSE).alias("close"), v.getField(INTRADAY_VOLUME).alias("volume")))
     parsed = F.col("parsed")
-    return staged.select(
-        "poll_id", "symbol", "polled_at",
-        "parsed",
+    return computed_once(staged, [
+        F.col("poll_id"), F.col("symbol"), F.col("polled_at"),
+        parsed,
         F.when(parsed, doc.getField(INTRADAY_META).getField(INTRADAY_MARKER)).alias("marker"),
         F.when(parsed, bars).alias("bars"),
         F.when(parsed, _notice()).alias("notice"),
-        *keep,
-    )
+        *[F.col(k) for k in keep],
+    ])
 
 
 def intraday_reason(parsed: DataFrame) -> Column:
@@ -158,16 +159,16 @@ def parse_fx_responses(polls: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.when(has_quote, quote.getField(name))
 
-    return staged.select(
-        "poll_id", "from_currency", "to_currency", "polled_at",
-        "parsed",
-        "has_quote",
+    return computed_once(staged, [
+        F.col("poll_id"), F.col("from_currency"), F.col("to_currency"), F.col("polled_at"),
+        F.col("parsed"),
+        has_quote,
         field(FX_FROM_CODE).alias("from_code"),
         field(FX_TO_CODE).alias("to_code"),
         field(FX_RATE).alias("rate_text"),
         field(FX_REFRESHED).alias("refreshed_text"),
         F.when(F.col("parsed"), _notice()).alias("notice"),
-    )
+    ])
 
 
 def valid_fx(parsed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import schemas
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages
 from quotelake.session import use_utc
-from quotelake.sources.tables import read_table, table_path
+from quotelake.sources.tables import read_table, spread, table_path
 from quotelake.sources.topics import select_topics, subscribed_topics
 
 STOCK_FEED = "stock"
@@ -28,7 +28,7 @@ class FeedTables:
         return read_table(self.spark, self.root, "feed_topics", schemas.TOPIC_REGISTRY)
 
     def log(self) -> DataFrame:
-        return read_table(self.spark, self.root, "feed_messages", schemas.TOPIC_LOG)
+        return spread(read_table(self.spark, self.root, "feed_messages", schemas.TOPIC_LOG))
 
     def topics(self, feed: str) -> list[str]:
         return subscribed_topics(self.registry(), feed)
@@ -44,10 +44,10 @@ class FeedTables:
         return decode_fx_messages(self.feed_log(FX_FEED))
 
     def intraday_polls(self) -> DataFrame:
-        return read_table(self.spark, self.root, "intraday_polls", schemas.INTRADAY_POLLS)
+        return spread(read_table(self.spark, self.root, "intraday_polls", schemas.INTRADAY_POLLS))
 
     def fx_polls(self) -> DataFrame:
-        return read_table(self.spark, self.root, "fx_polls", schemas.FX_POLLS)
+        return spread(read_table(self.spark, self.root, "fx_polls", schemas.FX_POLLS))
 
     def stored_bars(self) -> DataFrame:
         return read_table(self.spark, self.root, "stored_bars", schemas.STOCKS)
