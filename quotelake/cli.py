@@ -20,8 +20,20 @@ import argparse
 from pyspark.sql import SparkSession
 
 
+# Session defaults of the command line; any ``--conf`` overrides them.  Keyed
+# stream state goes to RocksDB so that it spills to disk instead of the heap.
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _session(args) -> SparkSession:
     builder = SparkSession.builder.appName(f"quotelake-{args.command}")
+    for key, value in SESSION_DEFAULTS.items():
+        builder = builder.config(key, value)
     for kv in args.conf or []:
         key, _, value = kv.partition("=")
         builder = builder.config(key, value)

@@ -20,6 +20,7 @@ class FeedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = use_utc(spark)
         self.root = root
+        self._topics: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -31,7 +32,10 @@ class FeedTables:
         return spread(read_table(self.spark, self.root, "feed_messages", schemas.TOPIC_LOG))
 
     def topics(self, feed: str) -> list[str]:
-        return subscribed_topics(self.registry(), feed)
+        """Registered topics of a feed, read once per job."""
+        if feed not in self._topics:
+            self._topics[feed] = subscribed_topics(self.registry(), feed)
+        return self._topics[feed]
 
     def feed_log(self, feed: str) -> DataFrame:
         """Records of the feed's registered topics, landing copies included."""

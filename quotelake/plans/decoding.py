@@ -4,12 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators.decode import (
-    fx_decode_failures,
-    split_unkeyed,
-    stock_decode_failures,
-    unkeyed_report,
-)
+from quotelake.operators.decode import log_failures, log_unkeyed, split_unkeyed, unkeyed_report
 from quotelake.plans.common import FX_FEED, STOCK_FEED, FeedTables
 from quotelake.schemas import FX_KEY, STOCK_KEY
 
@@ -29,10 +24,9 @@ def fx_decode(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_failures(spark: SparkSession, tables: str) -> DataFrame:
-    """Records of either feed whose decoding leaves a payload field NULL."""
+    """Records of either feed whose decoding leaves a payload field NULL; one log scan."""
     t = FeedTables(spark, tables)
-    return (stock_decode_failures(t.feed_log(STOCK_FEED))
-            .unionByName(fx_decode_failures(t.feed_log(FX_FEED))))
+    return log_failures(t.log(), t.topics(STOCK_FEED), t.topics(FX_FEED))
 
 
 def unkeyed_stock(bars: DataFrame) -> DataFrame:
@@ -48,4 +42,4 @@ def unkeyed_fx(quotes: DataFrame) -> DataFrame:
 def unkeyed_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The quarantine: decoded records whose table key has a NULL, with the reason."""
     t = FeedTables(spark, tables)
-    return unkeyed_stock(t.stock_bars()).unionByName(unkeyed_fx(t.fx_quotes()))
+    return log_unkeyed(t.log(), t.topics(STOCK_FEED), t.topics(FX_FEED))

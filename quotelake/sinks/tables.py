@@ -53,7 +53,12 @@ class KeyedTable:
         return df.select(*self.columns).withColumn(DAY, F.to_date(F.col(self.time)))
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
-        (df.repartition(DAY, *self.keys[:1]).sortWithinPartitions(*self.keys)
+        """Write rows that come hash-partitioned on the unique key, so no task is skewed.
+
+        Each task writes its rows sorted by day and key, one file per day it
+        holds; adaptive execution sizes the tasks, which bounds the file count.
+        """
+        (df.sortWithinPartitions(DAY, *self.keys)
          .write.mode(mode)
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy(DAY).parquet(self.path))

@@ -36,6 +36,17 @@ def subscribed_topics(registry: DataFrame, feed: str) -> list[str]:
     return topics
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_list(column: str, values: list[str]):
+    """``column IN (values)`` as one SQL expression, built without a call per value."""
+    if not values:
+        return F.lit(False)
+    return F.expr(f"`{column}` IN ({', '.join(_sql_string(v) for v in values)})")
+
+
 def select_topics(log: DataFrame, topics: list[str] | DataFrame) -> DataFrame:
     """Rows of the log whose topic is subscribed, exact and case-sensitive.
 
@@ -44,7 +55,7 @@ def select_topics(log: DataFrame, topics: list[str] | DataFrame) -> DataFrame:
     """
     if isinstance(topics, DataFrame):
         return log.join(topics.select("topic").distinct(), "topic", "left_semi")
-    return log.where(F.col("topic").isin(list(topics)))
+    return log.where(in_list("topic", list(topics)))
 
 
 @dataclass
