@@ -29,9 +29,14 @@ def archive_symbol_read(spark: SparkSession, tables: str, symbol: str | None = N
 
 
 def archive_roundtrip(spark: SparkSession, tables: str, symbol: str | None = None) -> DataFrame:
-    """Decoded bars written to the line archive in one batch; one symbol read back."""
-    bars = FeedTables(spark, tables).stock_bars()
+    """Decoded bars written to the line archive in one batch; one symbol read back.
+
+    By default the symbol with the most bars, found from the log's topic
+    column alone (a bar's symbol is its topic), without decoding anything.
+    """
+    t = FeedTables(spark, tables)
     root = new_run_dir(spark, "archive_roundtrip") + "/archive"
-    write_archive(bars, root)
-    chosen = symbol if symbol is not None else busiest_symbol(bars)
-    return read_archive(spark, root, chosen)
+    write_archive(t.stock_bars(), root)
+    if symbol is None:
+        symbol = busiest_symbol(t.feed_log("stock").select(F.col("topic").alias("symbol")))
+    return read_archive(spark, root, symbol)

@@ -43,10 +43,18 @@ def log_rows(decoded: DataFrame) -> DataFrame:
 
 def merge_log(table: KeyedTable, decoded: DataFrame, key: tuple[str, ...], report,
               quarantine: str) -> None:
-    """Quarantine NULL-key rows, then upsert the rest into ``table``."""
-    keyed, unkeyed = split_unkeyed(decoded, key)
-    report(decoded).write.mode("append").parquet(quarantine)
-    table.merge(log_rows(keyed))
+    """Quarantine NULL-key rows, then upsert the rest into ``table``.
+
+    The decoded batch feeds both writes, so it is persisted while they run
+    (a lost block is recomputed from the log).
+    """
+    decoded = decoded.persist()
+    try:
+        report(decoded).write.mode("append").parquet(quarantine)
+        keyed, _ = split_unkeyed(decoded, key)
+        table.merge(log_rows(keyed))
+    finally:
+        decoded.unpersist()
 
 
 def stock_upsert_merge(spark: SparkSession, tables: str) -> DataFrame:

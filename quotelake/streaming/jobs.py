@@ -19,7 +19,6 @@ from quotelake.operators.decode import split_unkeyed
 from quotelake.operators.windows import WINDOW_MINUTES, duration, fx_window_stats
 from quotelake.sinks.archive import archive_records
 from quotelake.sinks.tables import KeyedTable
-from quotelake.sinks.topics import write_topic_store
 
 # Event-time delay after which a window is closed and late quotes are dropped.
 WATERMARK_MINUTES = 15
@@ -67,9 +66,13 @@ def start_upsert(decoded: DataFrame, table: KeyedTable, key: tuple[str, ...], re
     keep their write order, replays and batch boundaries change nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(report(batch), quarantine, batch_id)
-        keyed, _ = split_unkeyed(batch, key)
-        table.merge(keyed)
+        batch = batch.persist()
+        try:
+            write_batch_output(report(batch), quarantine, batch_id)
+            keyed, _ = split_unkeyed(batch, key)
+            table.merge(keyed)
+        finally:
+            batch.unpersist()
 
     return _writer(decoded, run).foreachBatch(merge).start()
 

@@ -11,6 +11,7 @@ from quotelake.operators.encode import fx_payload
 from quotelake.plans.streams import stats_table
 from quotelake.plans.tables import log_rows, stocks_table
 from quotelake.schemas import FX_KEY, STOCK_KEY
+from quotelake.sinks.tables import KeyedTable
 from quotelake.sources.polls import read_intraday_polls
 from quotelake.sources.topics import TopicSource
 from quotelake.streaming.jobs import (
@@ -138,3 +139,51 @@ def test_freshness_state_survives_a_restart(spark, scratch):
     expected = sorted(r.poll_id for r in batch.where("accepted").collect())
     assert got == expected
     assert len(expected) == 8
+
+
+def test_archive_stream_neither_loses_nor_repeats_lines_across_a_restart(spark, scratch):
+    from quotelake.sources.archive import parse_archive_lines, read_archive_lines
+    from quotelake.streaming.jobs import start_archive
+
+    log = f"{scratch}/log"
+    schema = ("topic string, partition int, offset long, timestamp timestamp, "
+              "timestamp_type int, key binary, value binary")
+    rows = [(sym, 0, i, D, 0, None, json.dumps({"Timestamp": f"2024-01-02 10:{i:02d}:00",
+                                                "Value": i * 1.5, "Volume": i}).encode())
+            for i in range(8) for sym in ("IBM", "AAPL")]
+
+    def run():
+        bars = decode_stock_messages(TopicSource(path=log, max_files_per_trigger=1)
+                                     .read_stream(spark, ["IBM", "AAPL"]))
+        run_to_end(start_archive(bars, f"{scratch}/archive", StreamRun(f"{scratch}/ck")))
+
+    spark.createDataFrame(rows[:6], schema).coalesce(1).write.mode("append").parquet(log)
+    run()
+    run()
+    spark.createDataFrame(rows[6:], schema).coalesce(1).write.mode("append").parquet(log)
+    run()
+    got = sorted((r.symbol, r.time.minute, r.value, r.volume)
+                 for r in parse_archive_lines(read_archive_lines(spark, f"{scratch}/archive"))
+                 .collect())
+    assert got == sorted((sym, i, i * 1.5, i) for i in range(8) for sym in ("IBM", "AAPL"))
+
+
+def test_service_fails_as_a_whole(spark, scratch, data_root):
+    import pytest
+
+    from quotelake.plans.common import FeedTables
+    from quotelake.streaming.service import FeedService
+
+    class Broken(KeyedTable):
+        def merge(self, batch):
+            raise RuntimeError("statistics table is not writable")
+
+    tables = FeedTables(spark, f"{data_root}/sf0.001")
+    service = FeedService(tables, f"{scratch}/svc",
+                          TopicSource(path=tables.path("feed_messages")))
+    service.stats = Broken(service.stats.path, service.stats.keys, service.stats.values,
+                           service.stats.order, service.stats.time)
+    service.start()
+    with pytest.raises(Exception, match="not writable"):
+        service.await_all()
+    assert not any(q.isActive for q in service.queries)
