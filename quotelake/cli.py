@@ -56,9 +56,11 @@ def _source(args):
 
     if args.kafka:
         return TopicSource(format="kafka", bootstrap_servers=args.kafka,
-                           starting_offsets=args.starting_offsets)
+                           starting_offsets=args.starting_offsets,
+                           max_offsets_per_trigger=args.max_offsets_per_trigger)
     return TopicSource(path=args.log, starting_offsets=args.starting_offsets,
-                       max_files_per_trigger=args.max_files_per_trigger)
+                       max_files_per_trigger=args.max_files_per_trigger,
+                       max_offsets_per_trigger=getattr(args, "max_offsets_per_trigger", None))
 
 
 def _topics(spark, args, feed: str) -> list[str]:
@@ -97,6 +99,20 @@ def cmd_ingest(spark, args, feed: str) -> None:
 
     out = P.IngestOutputs(topics=args.topics_out, rejects=args.rejects_out)
     read = read_intraday_polls if feed == "stock" else read_fx_polls
+    if not args.stream and args.kafka_out:
+        from quotelake.operators.encode import encode_fx_messages
+        from quotelake.sinks.topics import write_kafka
+
+        polls_df = read(spark, args.polls)
+        if feed == "stock":
+            msgs, rejected = P.stock_messages_of(polls_df)
+        else:
+            quotes, rejected = P.fx_quotes_of(polls_df)
+            msgs = encode_fx_messages(quotes)
+        # A topic is one ordered partition: its messages go out from one task, in seq order.
+        write_kafka(msgs.repartition("topic").sortWithinPartitions("topic", "seq"), args.kafka_out)
+        rejected.write.mode("overwrite").parquet(out.rejects)
+        return
     if not args.stream:
         (P.publish_intraday if feed == "stock" else P.publish_fx)(read(spark, args.polls), out)
         return
@@ -176,6 +192,19 @@ def cmd_archive_read(spark, args) -> None:
         df.show(args.show, truncate=False)
 
 
+def cmd_relay(spark, args) -> None:
+    from quotelake.plans.topics import relay_records
+    from quotelake.sinks.topics import write_kafka, write_topic_store
+
+    subscribed = _topics(spark, args, "stock") + _topics(spark, args, "fx") \
+        if not args.topics else args.topics.split(",")
+    records = relay_records(_source(args).read(spark, subscribed))
+    if args.kafka_out:
+        write_kafka(records, args.kafka_out)
+    else:
+        write_topic_store(records, args.out)
+
+
 def cmd_service(spark, args) -> None:
     from quotelake.plans.common import FeedTables
     from quotelake.streaming.service import FeedService
@@ -192,6 +221,8 @@ def _log_options(p) -> None:
     p.add_argument("--topics", help="comma-separated topics, instead of the registry")
     p.add_argument("--starting-offsets", default="earliest", help="earliest or latest (Kafka)")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--max-offsets-per-trigger", type=int, default=None,
+                   help="bound a Kafka micro-batch")
     p.add_argument("--checkpoint", help="checkpoint folder of the query")
     p.add_argument("--interval", help="processing-time trigger, e.g. '1 minute'; default: run "
                                       "what is available, then stop")
@@ -212,7 +243,8 @@ def parser() -> argparse.ArgumentParser:
     for name, feed in (("ingest-intraday", "stock"), ("ingest-fx", "fx")):
         p = sub.add_parser(name, help=f"raw {feed} polls to topic messages")
         p.add_argument("--polls", required=True)
-        p.add_argument("--topics-out", required=True)
+        p.add_argument("--topics-out", help="topic store folder")
+        p.add_argument("--kafka-out", help="Kafka bootstrap servers to publish to (batch)")
         p.add_argument("--rejects-out", required=True)
         p.add_argument("--stream", action="store_true")
         p.add_argument("--checkpoint")
@@ -243,6 +275,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output")
     p.add_argument("--show", type=int, default=20)
 
+    p = sub.add_parser("relay", help="republish the registered topics, keyed by topic")
+    p.add_argument("--out", help="topic store folder")
+    p.add_argument("--kafka-out", help="Kafka bootstrap servers to publish to")
+    _log_options(p)
+
     p = sub.add_parser("service", help="raw stocks, raw FX and statistics together")
     p.add_argument("--tables", required=True, help="folder with stored_bars and stored_rates")
     p.add_argument("--root", required=True, help="folder for the tables and checkpoints")
@@ -256,7 +293,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session(args)
     commands = {"job": cmd_job, "upsert": cmd_upsert, "stats": cmd_stats,
                 "archive": cmd_archive, "archive-read": cmd_archive_read,
-                "service": cmd_service}
+                "relay": cmd_relay, "service": cmd_service}
     if args.command in ("ingest-intraday", "ingest-fx"):
         cmd_ingest(spark, args, args.feed)
     else:

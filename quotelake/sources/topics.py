@@ -63,6 +63,8 @@ class TopicSource:
     """Where the topic log comes from.
 
     ``format`` is ``"files"`` (parquet with the log's columns) or ``"kafka"``.
+    ``max_files_per_trigger`` / ``max_offsets_per_trigger`` bound a
+    micro-batch, which also bounds what keyed state functions hold at once.
     ``starting_offsets`` is ``"earliest"`` or ``"latest"`` (Kafka offsets, or
     a JSON offset map).  A file log has no offsets of its own, so it always
     starts from its first file; a restarted stream resumes from its checkpoint
@@ -74,6 +76,7 @@ class TopicSource:
     bootstrap_servers: str | None = None
     starting_offsets: str = "earliest"
     max_files_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, topics: list[str]) -> DataFrame:
@@ -89,12 +92,14 @@ class TopicSource:
     def read_stream(self, spark: SparkSession, topics: list[str]) -> DataFrame:
         """Streaming read of the subscribed topics."""
         if self.format == "kafka":
-            return (spark.readStream.format("kafka")
-                    .option("kafka.bootstrap.servers", self.bootstrap_servers)
-                    .option("subscribe", ",".join(topics))
-                    .option("startingOffsets", self.starting_offsets)
-                    .option("failOnDataLoss", "true")
-                    .options(**self.options).load())
+            reader = (spark.readStream.format("kafka")
+                      .option("kafka.bootstrap.servers", self.bootstrap_servers)
+                      .option("subscribe", ",".join(topics))
+                      .option("startingOffsets", self.starting_offsets)
+                      .option("failOnDataLoss", "true"))
+            if self.max_offsets_per_trigger:
+                reader = reader.option("maxOffsetsPerTrigger", self.max_offsets_per_trigger)
+            return reader.options(**self.options).load()
         reader = spark.readStream.schema(TOPIC_LOG)
         path = stream_path(spark, self.path)
         if self.max_files_per_trigger:
