@@ -8,7 +8,7 @@ from quotelake import schemas
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages
 from quotelake.session import use_utc
 from quotelake.sources.tables import read_table, spread, table_path
-from quotelake.sources.topics import select_topics, subscribed_topics
+from quotelake.sources.topics import feed_subscription, select_topics, subscribed_topics
 
 STOCK_FEED = "stock"
 FX_FEED = "fx"
@@ -38,8 +38,17 @@ class FeedTables:
         return self._topics[feed]
 
     def feed_log(self, feed: str) -> DataFrame:
-        """Records of the feed's registered topics, landing copies included."""
-        return select_topics(self.log(), self.topics(feed))
+        """Records of the feed's registered topics, landing copies included.
+
+        A registry within the literal limit filters the scan by topic name;
+        a larger one is applied as a semi-join.
+        """
+        if feed not in self._topics:
+            subscription = feed_subscription(self.registry(), feed)
+            if isinstance(subscription, DataFrame):
+                return select_topics(self.log(), subscription)
+            self._topics[feed] = subscription
+        return select_topics(self.log(), self._topics[feed])
 
     def stock_bars(self) -> DataFrame:
         return decode_stock_messages(self.feed_log(STOCK_FEED))

@@ -19,15 +19,20 @@ from quotelake.schemas import TOPIC_LOG
 MAX_LITERAL_TOPICS = 20_000
 
 
+def feed_registry(registry: DataFrame, feed: str) -> DataFrame:
+    """Distinct topic names of one feed (``stock`` or ``fx``) in the registry."""
+    return (registry.where(F.col("feed") == feed).select("topic")
+            .where(F.col("topic").isNotNull()).distinct())
+
+
 def subscribed_topics(registry: DataFrame, feed: str) -> list[str]:
-    """Topic names of one feed (``stock`` or ``fx``) in the registry.
+    """Topic names of one feed as a list, for a literal filter or a Kafka subscription.
 
-    A registry is configuration-sized (one row per topic); the list is
-    checked against ``MAX_LITERAL_TOPICS`` before it is used as a literal.
+    A registry is configuration-sized (one row per topic); at most
+    ``MAX_LITERAL_TOPICS`` names are fetched, and a longer registry raises so
+    the caller subscribes through ``feed_subscription`` instead.
     """
-    names = (registry.where(F.col("feed") == feed).select("topic")
-             .where(F.col("topic").isNotNull()).distinct()
-             .limit(MAX_LITERAL_TOPICS + 1).collect())
+    names = feed_registry(registry, feed).limit(MAX_LITERAL_TOPICS + 1).collect()
     topics = sorted(r.topic for r in names)
     if len(topics) > MAX_LITERAL_TOPICS:
         raise ValueError(
@@ -36,6 +41,19 @@ def subscribed_topics(registry: DataFrame, feed: str) -> list[str]:
     return topics
 
 
+def feed_subscription(registry: DataFrame, feed: str) -> list[str] | DataFrame:
+    """The feed's topics: a list up to ``MAX_LITERAL_TOPICS``, else the topic DataFrame.
+
+    ``select_topics`` takes either: a list becomes a filter pushed into the
+    scan, a DataFrame a left-semi join whose build side Spark sizes itself.
+    """
+    topics = feed_registry(registry, feed)
+    names = topics.limit(MAX_LITERAL_TOPICS + 1).collect()
+    if len(names) > MAX_LITERAL_TOPICS:
+        return topics
+    return sorted(r.topic for r in names)
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

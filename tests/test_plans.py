@@ -45,3 +45,14 @@ def test_json_payload_is_parsed_once_per_record(spark, data_root):
     df = decoding.stock_decode(spark, f"{data_root}/sf0.01")
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json(") == 1
+
+
+def test_large_registry_subscribes_through_a_semi_join(spark, data_root, monkeypatch):
+    import quotelake.sources.topics as topics_module
+    from quotelake.plans.common import FeedTables
+
+    tables = f"{data_root}/sf0.01"
+    expected = FeedTables(spark, tables).feed_log("stock").count()
+    monkeypatch.setattr(topics_module, "MAX_LITERAL_TOPICS", 10)
+    df = FeedTables(spark, tables).feed_log("stock")
+    assert "Join" in _plan(df) and df.count() == expected
