@@ -150,7 +150,12 @@ def cmd_upsert(spark, args) -> None:
     from quotelake.streaming.jobs import StreamRun, run_to_end, start_upsert
 
     stock = args.feed == "stock"
-    table = (stocks_table if stock else currencies_table)(args.table)
+    if args.layered:
+        from quotelake.plans.tables import layered_currencies_table, layered_stocks_table
+
+        table = (layered_stocks_table if stock else layered_currencies_table)(args.table)
+    else:
+        table = (stocks_table if stock else currencies_table)(args.table)
     if args.stored and not table.exists(spark):
         table.create(stored_rows(spark.read.schema(STOCKS if stock else CURRENCIES)
                                  .parquet(args.stored)))
@@ -158,7 +163,10 @@ def cmd_upsert(spark, args) -> None:
     decoded = log_rows((decode_stock_messages if stock else decode_fx_messages)(log))
     run_to_end(start_upsert(decoded, table, STOCK_KEY if stock else FX_KEY,
                             unkeyed_stock if stock else unkeyed_fx, args.quarantine,
-                            StreamRun(args.checkpoint, _trigger(args))))
+                            StreamRun(args.checkpoint, _trigger(args)),
+                            compact_every=args.compact_every if args.layered else 0))
+    if args.layered:
+        table.compact(spark)
 
 
 def cmd_stats(spark, args) -> None:
@@ -257,6 +265,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--stored", help="stored table to start from (parquet)")
     p.add_argument("--quarantine", required=True)
+    p.add_argument("--layered", action="store_true",
+                   help="append micro-batches as change sets and compact periodically")
+    p.add_argument("--compact-every", type=int, default=30,
+                   help="micro-batches between compactions of a layered table")
     _log_options(p)
 
     p = sub.add_parser("stats", help="FX window statistics of a topic log")

@@ -11,7 +11,7 @@ from quotelake.plans.common import FeedTables
 from quotelake.plans.decoding import unkeyed_fx, unkeyed_stock
 from quotelake.schemas import FX_KEY, STOCK_KEY
 from quotelake.session import new_run_dir
-from quotelake.sinks.tables import LOG_RANK, STORED_RANK, KeyedTable
+from quotelake.sinks.tables import LOG_RANK, STORED_RANK, KeyedTable, LayeredTable
 
 # Write order of a stored row or log record: stored rows first, then the log
 # by append time, partition and offset.
@@ -28,6 +28,16 @@ def currencies_table(path: str) -> KeyedTable:
     return KeyedTable(path, keys=FX_KEY, values=("exchange_rate",), order=WRITE_ORDER)
 
 
+def layered_stocks_table(path: str) -> LayeredTable:
+    """The stocks table for frequent upserts: base plus per-batch change sets."""
+    return LayeredTable(path, keys=STOCK_KEY, values=("value", "volume"), order=WRITE_ORDER)
+
+
+def layered_currencies_table(path: str) -> LayeredTable:
+    """The currencies table for frequent upserts: base plus per-batch change sets."""
+    return LayeredTable(path, keys=FX_KEY, values=("exchange_rate",), order=WRITE_ORDER)
+
+
 def stored_rows(stored: DataFrame) -> DataFrame:
     """A stored table snapshot with the write order of rows older than any log record."""
     return stored.select("*", F.lit(STORED_RANK).alias("write_rank"),

@@ -108,3 +108,102 @@ class KeyedTable:
             self._write(self._layout(merged), "overwrite", dynamic=True)
         finally:
             keyed.unpersist()
+
+
+COMPACTED = "_compacted"
+CHANGE_BATCH = "change_batch"
+
+
+@dataclass
+class LayeredTable:
+    """A keyed table for frequent upserts: a compacted base plus change sets.
+
+    Each micro-batch appends only its own rows, under ``changes/`` in a folder
+    of its batch id, so a batch costs its own size rather than a rewrite of
+    the days it touches.  Reads resolve the last write per key over the base
+    and the pending change sets (write order is stored with every row, so the
+    result is exact and replays change nothing).  ``compact`` folds pending
+    change sets into the base with a day-partition merge and records, by
+    appending a marker row, which batches the base now holds.
+    """
+
+    path: str
+    keys: tuple[str, ...]
+    values: tuple[str, ...]
+    order: tuple[str, ...]
+    time: str = "time"
+
+    @property
+    def base(self) -> KeyedTable:
+        return KeyedTable(f"{self.path}/base", self.keys, self.values, self.order, self.time)
+
+    @property
+    def changes_path(self) -> str:
+        return f"{self.path}/changes"
+
+    def _exists(self, spark: SparkSession, path: str) -> bool:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath) and any(
+            st.getPath().getName().startswith(f"{CHANGE_BATCH}=") for st in fs.listStatus(hpath))
+
+    def create(self, rows: DataFrame) -> None:
+        self.base.create(rows)
+
+    def exists(self, spark: SparkSession) -> bool:
+        return self.base.exists(spark) or self._exists(spark, self.changes_path)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch's keyed rows as change set ``batch_id`` (replacing a retry's)."""
+        rows = self.base._layout(batch.where(~has_null(self.keys)))
+        (rows.withColumn(CHANGE_BATCH, F.lit(batch_id).cast("long"))
+         .sortWithinPartitions(DAY, *self.keys)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(CHANGE_BATCH, DAY).parquet(self.changes_path))
+
+    def compacted_through(self, spark: SparkSession) -> int | None:
+        """The highest batch id already folded into the base, if any."""
+        marker = f"{self.path}/{COMPACTED}"
+        try:
+            row = spark.read.parquet(marker).agg(F.max("through").alias("m")).first()
+        except Exception:
+            return None
+        return row.m if row else None
+
+    def pending(self, spark: SparkSession) -> DataFrame | None:
+        """Change sets not yet in the base, or None."""
+        if not self._exists(spark, self.changes_path):
+            return None
+        changes = spark.read.parquet(self.changes_path)
+        done = self.compacted_through(spark)
+        if done is not None:
+            changes = changes.where(F.col(CHANGE_BATCH) > F.lit(done))
+        return changes.drop(CHANGE_BATCH, DAY)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table: last write per key over the base and the pending change sets."""
+        pending = self.pending(spark)
+        if pending is None:
+            return self.base.read(spark)
+        if not self.base.exists(spark):
+            rows = pending
+        else:
+            rows = self.base.read(spark).select(*self.base.columns).unionByName(pending)
+        return latest_per_key(rows, self.keys, list(self.order), [*self.values, *self.order])
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold pending change sets into the base, rewriting only the days they touch."""
+        if not self._exists(spark, self.changes_path):
+            return
+        changes = spark.read.parquet(self.changes_path)
+        done = self.compacted_through(spark)
+        if done is not None:
+            changes = changes.where(F.col(CHANGE_BATCH) > F.lit(done))
+        through = changes.agg(F.max(CHANGE_BATCH).alias("m")).first().m
+        if through is None:
+            return
+        self.base.merge(changes.where(F.col(CHANGE_BATCH) <= F.lit(through))
+                        .drop(CHANGE_BATCH, DAY))
+        (spark.createDataFrame([(int(through),)], "through long")
+         .write.mode("append").parquet(f"{self.path}/{COMPACTED}"))

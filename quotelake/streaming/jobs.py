@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.operators.decode import split_unkeyed
 from quotelake.operators.windows import WINDOW_MINUTES, duration, fx_window_stats
 from quotelake.sinks.archive import archive_records
-from quotelake.sinks.tables import KeyedTable
+from quotelake.sinks.tables import KeyedTable, LayeredTable
 
 # Event-time delay after which a window is closed and late quotes are dropped.
 WATERMARK_MINUTES = 15
@@ -58,19 +58,28 @@ def start_file_sink(stream: DataFrame, path: str, run: StreamRun) -> StreamingQu
     return _writer(stream, run).format("parquet").option("path", path).start()
 
 
-def start_upsert(decoded: DataFrame, table: KeyedTable, key: tuple[str, ...], report,
-                 quarantine: str, run: StreamRun) -> StreamingQuery:
+def start_upsert(decoded: DataFrame, table: KeyedTable | LayeredTable, key: tuple[str, ...],
+                 report, quarantine: str, run: StreamRun,
+                 compact_every: int = 0) -> StreamingQuery:
     """Upsert each micro-batch into ``table``; NULL-key rows go to ``quarantine``.
 
     ``decoded`` carries the table's write-order columns.  Because stored rows
-    keep their write order, replays and batch boundaries change nothing.
+    keep their write order, replays and batch boundaries change nothing.  A
+    ``KeyedTable`` merges every batch into its day partitions; a
+    ``LayeredTable`` appends the batch as a change set and, every
+    ``compact_every`` batches (never when 0), folds change sets into its base.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             write_batch_output(report(batch), quarantine, batch_id)
             keyed, _ = split_unkeyed(batch, key)
-            table.merge(keyed)
+            if isinstance(table, LayeredTable):
+                table.append(keyed, batch_id)
+                if compact_every and (batch_id + 1) % compact_every == 0:
+                    table.compact(batch.sparkSession)
+            else:
+                table.merge(keyed)
         finally:
             batch.unpersist()
 

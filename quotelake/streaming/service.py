@@ -14,7 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages, split_unkeyed
 from quotelake.plans.common import FX_FEED, STOCK_FEED, FeedTables
 from quotelake.plans.decoding import unkeyed_fx, unkeyed_stock
-from quotelake.plans.tables import currencies_table, log_rows, stocks_table, stored_rows
+from quotelake.plans.tables import (
+    layered_currencies_table,
+    layered_stocks_table,
+    log_rows,
+    stored_rows,
+)
 from quotelake.schemas import FX_KEY, STOCK_KEY
 from quotelake.sources.topics import TopicSource
 from quotelake.streaming.jobs import (
@@ -25,19 +30,29 @@ from quotelake.streaming.jobs import (
 )
 
 
+# Micro-batches between compactions of the service's keyed tables.
+COMPACT_EVERY = 30
+
+
 class FeedService:
-    """Starts, watches and stops the three queries of the feed."""
+    """Starts, watches and stops the three queries of the feed.
+
+    The keyed tables are layered: every micro-batch appends its rows as a
+    change set, and every ``compact_every`` batches (and when the service
+    stops) change sets are folded into the day partitions they touch.
+    """
 
     def __init__(self, tables: FeedTables, root: str, source: TopicSource,
-                 trigger: dict | None = None):
+                 trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
         from quotelake.plans.streams import stats_table
 
         self.t = tables
         self.root = root
         self.source = source
         self.trigger = trigger or {"availableNow": True}
-        self.stocks = stocks_table(f"{root}/stocks")
-        self.currencies = currencies_table(f"{root}/currencies")
+        self.compact_every = compact_every
+        self.stocks = layered_stocks_table(f"{root}/stocks")
+        self.currencies = layered_currencies_table(f"{root}/currencies")
         self.stats = stats_table(f"{root}/currencies_stats")
         self.queries: list[StreamingQuery] = []
 
@@ -55,9 +70,11 @@ class FeedService:
         quotes = decode_fx_messages(self.source.read_stream(spark, self.t.topics(FX_FEED)))
         self.queries = [
             start_upsert(bars, self.stocks, STOCK_KEY, unkeyed_stock,
-                         f"{self.root}/quarantine/stocks", self._run("stocks")),
+                         f"{self.root}/quarantine/stocks", self._run("stocks"),
+                         compact_every=self.compact_every),
             start_upsert(log_rows(quotes), self.currencies, FX_KEY, unkeyed_fx,
-                         f"{self.root}/quarantine/currencies", self._run("currencies")),
+                         f"{self.root}/quarantine/currencies", self._run("currencies"),
+                         compact_every=self.compact_every),
             start_stats_upsert(fx_stats_stream(split_unkeyed(quotes, FX_KEY)[0]), self.stats,
                                self._run("currencies_stats")),
         ]
@@ -81,6 +98,12 @@ class FeedService:
                         self.stop()
                         raise error
                     pending.remove(q)
+        self.compact()
+
+    def compact(self) -> None:
+        """Fold the keyed tables' pending change sets into their bases."""
+        self.stocks.compact(self.t.spark)
+        self.currencies.compact(self.t.spark)
 
     def stop(self) -> None:
         for q in self.queries:

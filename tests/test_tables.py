@@ -57,3 +57,31 @@ def test_merge_reads_only_touched_days(spark, scratch):
     stored = (spark.read.parquet(table.path).where(F.col("day").isin([D2.date()])))
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
+
+
+def test_layered_table_reads_like_merges_and_compacts_to_the_same_rows(spark, scratch):
+    from quotelake.plans.tables import layered_stocks_table
+
+    layered = layered_stocks_table(f"{scratch}/layered")
+    merged = stocks_table(f"{scratch}/merged")
+    stored = stored_rows(spark.createDataFrame([("IBM", D1, 140.25, 100), ("IBM", D2, 1.0, 1)],
+                                               STOCKS))
+    layered.create(stored)
+    merged.create(stored)
+    batches = [
+        [("IBM", D1, 140.0, 90, 0, 5, D1), ("AAPL", D1, 3.0, 3, 0, 1, D1)],
+        [("IBM", D1, 140.5, None, 0, 7, D1), ("IBM", None, 9.0, 9, 0, 8, D1)],
+        [("IBM", D1, 139.0, 1, 0, 6, D1)],
+    ]
+    for i, rows in enumerate(batches):
+        batch = log_rows(spark.createDataFrame(rows, LOG))
+        layered.append(batch, i)
+        merged.merge(batch)
+        assert _table_rows(spark, layered) == _table_rows(spark, merged)
+    layered.append(log_rows(spark.createDataFrame(batches[0], LOG)), 0)
+    assert _table_rows(spark, layered) == _table_rows(spark, merged)
+    layered.compact(spark)
+    assert layered.pending(spark).count() == 0
+    assert _table_rows(spark, layered) == _table_rows(spark, merged)
+    assert sorted(tuple(r) for r in layered.base.read(spark).select(
+        "symbol", "time", "value", "volume").collect()) == _table_rows(spark, merged)
