@@ -123,8 +123,12 @@ def start_late_quotes(quotes: DataFrame, path: str, state: str, run: StreamRun,
     """
     spark = quotes.sparkSession
     delay_us = delay_minutes * 60 * 1_000_000
+    # Values after the last batch of this run; files are read only after a restart.
+    memo: dict[int, tuple[int | None, int | None]] = {}
 
     def previous(batch_id: int):
+        if batch_id - 1 in memo:
+            return memo[batch_id - 1]
         try:
             rows = (spark.read.parquet(state).where(F.col(BATCH) < batch_id)
                     .orderBy(F.desc(BATCH)).limit(1).collect())
@@ -136,14 +140,22 @@ def start_late_quotes(quotes: DataFrame, path: str, state: str, run: StreamRun,
         max_prev, closing_prev = previous(batch_id)
         closing_now = None if max_prev is None else max_prev - delay_us
         window_end = F.unix_micros(F.window("time", duration(minutes)).end)
-        late = batch.where(F.lit(closing_prev).isNotNull() & (window_end <= F.lit(closing_prev)))
-        write_batch_output(late.withColumn("watermark", F.timestamp_micros(F.lit(closing_prev))),
-                           path, batch_id)
-        top = batch.agg(F.max(F.unix_micros("time")).alias("m")).first().m
+        batch = batch.persist()
+        try:
+            late = batch.where(F.lit(closing_prev).isNotNull()
+                               & (window_end <= F.lit(closing_prev)))
+            write_batch_output(late.withColumn("watermark",
+                                               F.timestamp_micros(F.lit(closing_prev))),
+                               path, batch_id)
+            top = batch.agg(F.max(F.unix_micros("time")).alias("m")).first().m
+        finally:
+            batch.unpersist()
         seen = [v for v in (max_prev, top) if v is not None]
         new_max = max(seen) if seen else None
         write_batch_output(spark.createDataFrame(
             [(new_max, closing_now)], "max_time_us long, closing_us long"), state, batch_id)
+        memo.clear()
+        memo[batch_id] = (new_max, closing_now)
 
     return _writer(quotes.where(F.col("time").isNotNull()), run).foreachBatch(split).start()
 

@@ -95,9 +95,14 @@ def number_messages(messages: DataFrame, output_ddl: str) -> DataFrame:
 
 
 def parsed_for_judging(parsed: DataFrame) -> DataFrame:
-    """Parsed polls with the columns ``judge_snapshots`` needs."""
+    """Parsed polls with the columns ``judge_snapshots`` needs.
+
+    Only valid polls carry their body into the state function; a refused
+    poll's body (often an error page) never leaves the JVM.
+    """
     from quotelake.operators.responses import intraday_reason
 
-    return parsed.select("poll_id", "symbol", "polled_at", "marker",
-                         intraday_reason(parsed).alias("reason"), "notice",
-                         F.size("bars").alias("n_bars"), "body")
+    reason = intraday_reason(parsed)
+    return parsed.select("poll_id", "symbol", "polled_at", "marker", reason.alias("reason"),
+                         "notice", F.size("bars").alias("n_bars"),
+                         F.when(reason.isNull(), F.col("body")).alias("body"))
