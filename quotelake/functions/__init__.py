@@ -9,6 +9,8 @@ from quotelake.functions.parsing import (
     is_json_object_text,
     json_field_map,
     map_field,
+    read_as,
+    read_fields,
     to_float32,
     to_int32,
     to_utc_timestamp,
@@ -20,6 +22,8 @@ __all__ = [
     "json_field_map",
     "map_field",
     "pair_topic",
+    "read_as",
+    "read_fields",
     "to_float32",
     "to_int32",
     "to_utc_timestamp",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.schemas import PAYLOAD_MAP
 
@@ -85,3 +86,27 @@ def to_int32(text: Column | str) -> Column:
     """
     t = _col(text)
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("int"))
+
+
+def read_as(text: Column | str, data_type: T.DataType) -> Column:
+    """Read field text as ``data_type`` with the lenient reader of that type.
+
+    Strings stay as sent; timestamps, 32-bit floats and 32-bit integers use
+    ``to_utc_timestamp``, ``to_float32`` and ``to_int32``.
+    """
+    t = _col(text)
+    if isinstance(data_type, T.StringType):
+        return t
+    if isinstance(data_type, T.TimestampType):
+        return to_utc_timestamp(t)
+    if isinstance(data_type, T.FloatType):
+        return to_float32(t)
+    if isinstance(data_type, T.IntegerType):
+        return to_int32(t)
+    raise TypeError(f"no lenient reader for {data_type.simpleString()}")
+
+
+def read_fields(fields: Column | str, schema: T.StructType) -> dict[str, Column]:
+    """Each field of ``schema`` from a string map, by exact name, read as its type."""
+    m = _col(fields)
+    return {f.name: read_as(map_field(m, f.name), f.dataType) for f in schema.fields}

@@ -1,8 +1,9 @@
 """Decoding topic messages into typed stock bars and FX quotes.
 
 Both decoders share one step: the payload becomes a string map of its
-top-level JSON fields, and each expected field is looked up by exact name and
-read leniently.  Missing keys, JSON null, broken JSON and unreadable numbers
+top-level JSON fields, and each field of the feed's fixed payload schema
+(``schemas.STOCK_PAYLOAD``, ``schemas.FX_PAYLOAD``) is looked up by exact
+name and read leniently as its declared type.  Missing keys, JSON null, broken JSON and unreadable numbers
 all give NULL rather than an error, so no payload can stop a stream.
 """
 
@@ -13,14 +14,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions import json_field_map, map_field, to_float32, to_int32, to_utc_timestamp
+from quotelake.functions import json_field_map, read_fields
 from quotelake.operators.once import computed_once
 from quotelake.schemas import (
     FX_EXCHANGE_RATE,
     FX_FROM,
+    FX_PAYLOAD,
     FX_PAYLOAD_KEYS,
     FX_TIME,
     FX_TO,
+    STOCK_PAYLOAD,
     STOCK_PAYLOAD_KEYS,
     STOCK_TIME,
     STOCK_VALUE,
@@ -41,20 +44,11 @@ def payload_fields(log: DataFrame) -> DataFrame:
 
 
 def _stock_columns(fields: Column) -> dict[str, Column]:
-    return {
-        STOCK_TIME: to_utc_timestamp(map_field(fields, STOCK_TIME)),
-        STOCK_VALUE: to_float32(map_field(fields, STOCK_VALUE)),
-        STOCK_VOLUME: to_int32(map_field(fields, STOCK_VOLUME)),
-    }
+    return read_fields(fields, STOCK_PAYLOAD)
 
 
 def _fx_columns(fields: Column) -> dict[str, Column]:
-    return {
-        FX_FROM: map_field(fields, FX_FROM),
-        FX_TO: map_field(fields, FX_TO),
-        FX_EXCHANGE_RATE: to_float32(map_field(fields, FX_EXCHANGE_RATE)),
-        FX_TIME: to_utc_timestamp(map_field(fields, FX_TIME)),
-    }
+    return read_fields(fields, FX_PAYLOAD)
 
 
 def _with_fields(log: DataFrame, keep: list[str]) -> DataFrame:

@@ -26,6 +26,20 @@ FX_FROM, FX_TO, FX_EXCHANGE_RATE, FX_TIME = (
 STOCK_PAYLOAD_KEYS = (STOCK_TIME, STOCK_VALUE, STOCK_VOLUME)
 FX_PAYLOAD_KEYS = (FX_FROM, FX_TO, FX_EXCHANGE_RATE, FX_TIME)
 
+# The fixed payload schemas the decoders read: each field is looked up by
+# exact name and read as its declared type.
+STOCK_PAYLOAD = T.StructType([
+    T.StructField(STOCK_TIME, T.TimestampType()),
+    T.StructField(STOCK_VALUE, T.FloatType()),
+    T.StructField(STOCK_VOLUME, T.IntegerType()),
+])
+FX_PAYLOAD = T.StructType([
+    T.StructField(FX_FROM, T.StringType()),
+    T.StructField(FX_TO, T.StringType()),
+    T.StructField(FX_EXCHANGE_RATE, T.FloatType()),
+    T.StructField(FX_TIME, T.TimestampType()),
+])
+
 # Hidden column that collects unparsable JSON text.
 CORRUPT = "_corrupt_record"
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions import json_field_map, map_field, to_float32, to_int32, to_utc_timestamp
+from quotelake.functions import json_field_map, read_fields
+
+# Fields of one archive line, read by exact name as their declared types.
+ARCHIVE_LINE = T.StructType([
+    T.StructField("time", T.TimestampType()),
+    T.StructField("value", T.FloatType()),
+    T.StructField("volume", T.IntegerType()),
+])
 
 # Text files below ``<root>/symbol=<S>/``; the symbol is read from the path.
 ARCHIVE_FILES = T.StructType([
@@ -29,13 +36,9 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     Each line is one JSON object with ``time``, ``value`` and ``volume``; an
     empty, truncated or non-object line gives a row whose three fields are NULL.
     """
-    fields = json_field_map(F.col("line"))
-    return lines.select(
-        "symbol",
-        to_utc_timestamp(map_field(fields, "time")).alias("time"),
-        to_float32(map_field(fields, "value")).alias("value"),
-        to_int32(map_field(fields, "volume")).alias("volume"),
-    )
+    staged = lines.select("symbol", json_field_map(F.col("line")).alias("_fields"))
+    c = read_fields(F.col("_fields"), ARCHIVE_LINE)
+    return staged.select("symbol", *[c[f.name].alias(f.name) for f in ARCHIVE_LINE.fields])
 
 
 def read_archive(spark: SparkSession, root: str, symbol: str) -> DataFrame:
