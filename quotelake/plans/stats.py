@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.decode import split_unkeyed
-from quotelake.operators.windows import assign_windows
+from quotelake.operators.windows import assign_windows, late_quotes
 from quotelake.operators.windows import fx_window_open_close as open_close_of
 from quotelake.operators.windows import fx_window_stats as stats_of
 from quotelake.plans.common import FeedTables
@@ -33,3 +33,20 @@ def fx_window_assign(spark: SparkSession, tables: str) -> DataFrame:
 def fx_window_open_close(spark: SparkSession, tables: str) -> DataFrame:
     """Opening and closing rate and quote count per pair and window."""
     return open_close_of(keyed_quotes(spark, tables))
+
+
+# Micro-batch cadence of a live FX stream: one trigger a minute.
+LIVE_CADENCE_MINUTES = 1
+
+
+def fx_late_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """Quotes the streaming statistics drop as late when the log arrives live.
+
+    The log is taken in append order in one-minute micro-batches; a quote is
+    dropped when its window closed, under the 15-minute watermark over all
+    pairs, before its batch arrived.  These quotes still reach the keyed
+    currencies table; only the statistics leave them out.
+    """
+    return late_quotes(keyed_quotes(spark, tables), LIVE_CADENCE_MINUTES).select(
+        "from_currency", "to_currency", "time", "exchange_rate", "topic", "partition", "offset",
+        "timestamp", "arrival_batch", "watermark")

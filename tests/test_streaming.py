@@ -187,3 +187,53 @@ def test_service_fails_as_a_whole(spark, scratch, data_root):
     with pytest.raises(Exception, match="not writable"):
         service.await_all()
     assert not any(q.isActive for q in service.queries)
+
+
+def test_late_quote_model_matches_what_spark_drops(spark, scratch):
+    import random
+
+    from quotelake.operators.windows import fx_window_stats, late_quotes
+
+    rnd = random.Random(11)
+    # Made-up quotes: 16 one-minute arrival slots, event time running ahead
+    # 8 minutes per slot, some quotes arriving up to 90 minutes late.
+    t_event, t_arrival, seq, files = D.replace(hour=9), D.replace(hour=12), 0, []
+    for k in range(16):
+        rows = []
+        for _ in range(rnd.randint(3, 8)):
+            lag = rnd.choice([0, 0, 0, 1, 5, 20, 40, 90])
+            event = t_event + dt.timedelta(minutes=8 * k - lag, seconds=rnd.randint(0, 59))
+            rows.append((rnd.choice(["EUR", "RUB"]), event, float(rnd.randint(1, 9)),
+                         t_arrival + dt.timedelta(minutes=k, seconds=rnd.randint(0, 59)), seq))
+            seq += 1
+        files.append(rows)
+    schema = "t string, time timestamp, rate float, ts timestamp, seq long"
+    for rows in files:
+        df = spark.createDataFrame(rows, schema)
+        (df.select(F.concat(F.lit("USD_and_"), F.col("t")).alias("topic"),
+                   F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+                   F.col("ts").alias("timestamp"), F.lit(0).alias("timestamp_type"),
+                   F.lit(None).cast("binary").alias("key"),
+                   fx_payload(F.lit("USD"), F.col("t"), F.col("rate"), F.col("time"))
+                   .cast("binary").alias("value"))
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/log"))
+    table = stats_table(f"{scratch}/stats")
+    run_to_end(start_stats_upsert(fx_stats_stream(_quote_stream(spark, f"{scratch}/log")), table,
+                                  StreamRun(f"{scratch}/ck")))
+    streamed = sorted(tuple(r) for r in table.read(spark).select(
+        "start_time", "end_time", "from_currency", "to_currency", "max_exchange_rate",
+        "min_exchange_rate", "change").collect())
+
+    quotes, _ = split_unkeyed(decode_fx_messages(spark.read.parquet(f"{scratch}/log")), FX_KEY)
+    late = late_quotes(quotes, cadence_minutes=1)
+    kept = quotes.join(late.select("offset"), "offset", "left_anti")
+    last = quotes.agg(F.max("time")).first()[0]
+    modelled = sorted(tuple(r) for r in fx_window_stats(kept)
+                      .where(F.col("end_time") <= F.lit(last - dt.timedelta(minutes=15))).collect())
+    assert late.count() > 0
+    assert streamed == modelled
+
+    run_to_end(start_late_quotes(_quote_stream(spark, f"{scratch}/log"), f"{scratch}/late",
+                                 f"{scratch}/late_state", StreamRun(f"{scratch}/ck_late")))
+    side = sorted(r.offset for r in read_batches(spark, f"{scratch}/late").collect())
+    assert side == sorted(r.offset for r in late.collect())
