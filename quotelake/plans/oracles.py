@@ -243,6 +243,29 @@ WHERE closing_us IS NOT NULL
   AND epoch_us(time_bucket(INTERVAL 15 MINUTE, time, TIMESTAMP '1970-01-01') + INTERVAL 15 MINUTE)
       <= closing_us"""
 
+FX_STATS_MULTIBATCH_SQL = f"""
+WITH {FX_QUOTES},
+keyed AS (SELECT *, CAST(floor(epoch_us("timestamp") / 60000000.0) AS BIGINT) AS arrival_batch
+          FROM fx_quotes
+          WHERE time IS NOT NULL AND from_currency IS NOT NULL AND to_currency IS NOT NULL),
+batches AS (SELECT arrival_batch, max(epoch_us(time)) AS batch_max FROM keyed GROUP BY 1),
+closing AS (
+  SELECT arrival_batch,
+         max(batch_max) OVER (ORDER BY arrival_batch
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 900000000
+           AS closing_us
+  FROM batches),
+kept AS (
+  SELECT keyed.* FROM keyed JOIN closing USING (arrival_batch)
+  WHERE closing_us IS NULL
+     OR epoch_us(time_bucket(INTERVAL 15 MINUTE, time, TIMESTAMP '1970-01-01')
+                 + INTERVAL 15 MINUTE) > closing_us),
+w AS ({window_stats('kept', 'from_currency, to_currency', 'exchange_rate',
+                    'time, "timestamp", "partition", "offset"')})
+SELECT start_time, end_time, from_currency, to_currency, max_value AS max_exchange_rate,
+       min_value AS min_exchange_rate, {CHANGE} AS change
+FROM w WHERE end_time <= (SELECT max(time) FROM keyed) - INTERVAL 15 MINUTE"""
+
 STOCK_WINDOW_STATS_SQL = f"""
 WITH {STOCK_BARS},
 writes AS (
@@ -410,6 +433,7 @@ ORACLES = {
     "fx_window_open_close": FX_WINDOW_OPEN_CLOSE_SQL,
     "fx_window_assign": FX_WINDOW_ASSIGN_SQL,
     "fx_late_quotes": FX_LATE_QUOTES_SQL,
+    "fx_stats_multibatch": FX_STATS_MULTIBATCH_SQL,
     "stock_window_stats": STOCK_WINDOW_STATS_SQL,
     "intraday_valid": INTRADAY_VALID_SQL,
     "intraday_changed_snapshots": INTRADAY_CHANGED_SNAPSHOTS_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.decode import split_unkeyed
-from quotelake.operators.windows import assign_windows, late_quotes
+from quotelake.operators.windows import assign_windows, fx_window_stats_live, late_quotes
 from quotelake.operators.windows import fx_window_open_close as open_close_of
 from quotelake.operators.windows import fx_window_stats as stats_of
 from quotelake.plans.common import FeedTables
@@ -50,3 +50,13 @@ def fx_late_quotes(spark: SparkSession, tables: str) -> DataFrame:
     return late_quotes(keyed_quotes(spark, tables), LIVE_CADENCE_MINUTES).select(
         "from_currency", "to_currency", "time", "exchange_rate", "topic", "partition", "offset",
         "timestamp", "arrival_batch", "watermark")
+
+
+def fx_stats_multibatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Window statistics of the FX log arriving live in one-minute micro-batches.
+
+    Quotes that reach a window after the watermark closed it are left out,
+    and only windows the final watermark (latest quote time over all pairs
+    minus 15 minutes) has closed are reported, as the stream writes them.
+    """
+    return fx_window_stats_live(keyed_quotes(spark, tables), LIVE_CADENCE_MINUTES)

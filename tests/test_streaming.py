@@ -192,7 +192,7 @@ def test_service_fails_as_a_whole(spark, scratch, data_root):
 def test_late_quote_model_matches_what_spark_drops(spark, scratch):
     import random
 
-    from quotelake.operators.windows import fx_window_stats, late_quotes
+    from quotelake.operators.windows import fx_window_stats_live, late_quotes
 
     rnd = random.Random(11)
     # Made-up quotes: 16 one-minute arrival slots, event time running ahead
@@ -226,10 +226,7 @@ def test_late_quote_model_matches_what_spark_drops(spark, scratch):
 
     quotes, _ = split_unkeyed(decode_fx_messages(spark.read.parquet(f"{scratch}/log")), FX_KEY)
     late = late_quotes(quotes, cadence_minutes=1)
-    kept = quotes.join(late.select("offset"), "offset", "left_anti")
-    last = quotes.agg(F.max("time")).first()[0]
-    modelled = sorted(tuple(r) for r in fx_window_stats(kept)
-                      .where(F.col("end_time") <= F.lit(last - dt.timedelta(minutes=15))).collect())
+    modelled = sorted(tuple(r) for r in fx_window_stats_live(quotes, cadence_minutes=1).collect())
     assert late.count() > 0
     assert streamed == modelled
 
