@@ -20,9 +20,12 @@ MAX_LITERAL_TOPICS = 20_000
 
 
 def feed_registry(registry: DataFrame, feed: str) -> DataFrame:
-    """Distinct topic names of one feed (``stock`` or ``fx``) in the registry."""
-    return (registry.where(F.col("feed") == feed).select("topic")
-            .where(F.col("topic").isNotNull()).distinct())
+    """Topic names of one feed (``stock`` or ``fx``) in the registry.
+
+    A repeated name changes neither an ``IN`` filter nor a semi-join, so no
+    shuffle is spent removing repeats here.
+    """
+    return registry.where(F.col("feed") == feed).select("topic").where(F.col("topic").isNotNull())
 
 
 def subscribed_topics(registry: DataFrame, feed: str) -> list[str]:
@@ -32,9 +35,9 @@ def subscribed_topics(registry: DataFrame, feed: str) -> list[str]:
     ``MAX_LITERAL_TOPICS`` names are fetched, and a longer registry raises so
     the caller subscribes through ``feed_subscription`` instead.
     """
-    names = feed_registry(registry, feed).limit(MAX_LITERAL_TOPICS + 1).collect()
-    topics = sorted(r.topic for r in names)
-    if len(topics) > MAX_LITERAL_TOPICS:
+    names = feed_registry(registry, feed).limit(4 * MAX_LITERAL_TOPICS + 1).collect()
+    topics = sorted({r.topic for r in names})
+    if len(topics) > MAX_LITERAL_TOPICS or len(names) > 4 * MAX_LITERAL_TOPICS:
         raise ValueError(
             f"{feed} registry has more than {MAX_LITERAL_TOPICS} topics; "
             "use select_topics with the registry DataFrame")
@@ -48,10 +51,11 @@ def feed_subscription(registry: DataFrame, feed: str) -> list[str] | DataFrame:
     scan, a DataFrame a left-semi join whose build side Spark sizes itself.
     """
     topics = feed_registry(registry, feed)
-    names = topics.limit(MAX_LITERAL_TOPICS + 1).collect()
-    if len(names) > MAX_LITERAL_TOPICS:
+    names = topics.limit(4 * MAX_LITERAL_TOPICS + 1).collect()
+    unique = sorted({r.topic for r in names})
+    if len(unique) > MAX_LITERAL_TOPICS or len(names) > 4 * MAX_LITERAL_TOPICS:
         return topics
-    return sorted(r.topic for r in names)
+    return unique
 
 
 def _sql_string(text: str) -> str:
