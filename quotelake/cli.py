@@ -147,7 +147,7 @@ def cmd_upsert(spark, args) -> None:
     from quotelake.plans.decoding import unkeyed_fx, unkeyed_stock
     from quotelake.plans.tables import currencies_table, log_rows, stocks_table, stored_rows
     from quotelake.schemas import CURRENCIES, FX_KEY, STOCK_KEY, STOCKS
-    from quotelake.streaming.jobs import StreamRun, run_to_end, start_upsert
+    from quotelake.streaming.jobs import StreamRun, run_to_end, start_from, start_upsert
 
     stock = args.feed == "stock"
     if args.layered:
@@ -159,12 +159,15 @@ def cmd_upsert(spark, args) -> None:
     if args.stored and not table.exists(spark):
         table.create(stored_rows(spark.read.schema(STOCKS if stock else CURRENCIES)
                                  .parquet(args.stored)))
-    log = _source(args).read_stream(spark, _topics(spark, args, args.feed))
-    decoded = log_rows((decode_stock_messages if stock else decode_fx_messages)(log))
-    run_to_end(start_upsert(decoded, table, STOCK_KEY if stock else FX_KEY,
+    def build(log, trigger):
+        decoded = log_rows((decode_stock_messages if stock else decode_fx_messages)(log))
+        return start_upsert(decoded, table, STOCK_KEY if stock else FX_KEY,
                             unkeyed_stock if stock else unkeyed_fx, args.quarantine,
-                            StreamRun(args.checkpoint, _trigger(args)),
-                            compact_every=args.compact_every if args.layered else 0))
+                            StreamRun(args.checkpoint, trigger),
+                            compact_every=args.compact_every if args.layered else 0)
+
+    run_to_end(start_from(_source(args), spark, _topics(spark, args, args.feed), build,
+                          args.checkpoint, _trigger(args)))
     if args.layered:
         table.compact(spark)
 
@@ -173,21 +176,34 @@ def cmd_stats(spark, args) -> None:
     from quotelake.operators.decode import decode_fx_messages, split_unkeyed
     from quotelake.plans.streams import stats_table
     from quotelake.schemas import FX_KEY
-    from quotelake.streaming.jobs import StreamRun, fx_stats_stream, run_to_end, start_stats_upsert
+    from quotelake.streaming.jobs import (
+        StreamRun,
+        fx_stats_stream,
+        run_to_end,
+        start_from,
+        start_stats_upsert,
+    )
+
+    def build(log, trigger):
+        quotes, _ = split_unkeyed(decode_fx_messages(log), FX_KEY)
+        stats = fx_stats_stream(quotes, minutes=args.window_minutes,
+                                delay_minutes=args.delay_minutes)
+        return start_stats_upsert(stats, stats_table(args.table), StreamRun(args.checkpoint, trigger))
 
-    log = _source(args).read_stream(spark, _topics(spark, args, "fx"))
-    quotes, _ = split_unkeyed(decode_fx_messages(log), FX_KEY)
-    stats = fx_stats_stream(quotes, minutes=args.window_minutes, delay_minutes=args.delay_minutes)
-    run_to_end(start_stats_upsert(stats, stats_table(args.table),
-                                  StreamRun(args.checkpoint, _trigger(args))))
+    run_to_end(start_from(_source(args), spark, _topics(spark, args, "fx"), build,
+                          args.checkpoint, _trigger(args)))
 
 
 def cmd_archive(spark, args) -> None:
     from quotelake.operators.decode import decode_stock_messages
-    from quotelake.streaming.jobs import StreamRun, run_to_end, start_archive
+    from quotelake.streaming.jobs import StreamRun, run_to_end, start_archive, start_from
+
+    def build(log, trigger):
+        return start_archive(decode_stock_messages(log), args.root,
+                             StreamRun(args.checkpoint, trigger))
 
-    bars = decode_stock_messages(_source(args).read_stream(spark, _topics(spark, args, "stock")))
-    run_to_end(start_archive(bars, args.root, StreamRun(args.checkpoint, _trigger(args))))
+    run_to_end(start_from(_source(args), spark, _topics(spark, args, "stock"), build,
+                          args.checkpoint, _trigger(args)))
 
 
 def cmd_archive_read(spark, args) -> None:
@@ -227,7 +243,9 @@ def _log_options(p) -> None:
     p.add_argument("--kafka", help="Kafka bootstrap servers; read the broker instead of files")
     p.add_argument("--registry", help="topic registry parquet (feed_topics)")
     p.add_argument("--topics", help="comma-separated topics, instead of the registry")
-    p.add_argument("--starting-offsets", default="earliest", help="earliest or latest (Kafka)")
+    p.add_argument("--starting-offsets", default="earliest",
+                   help="earliest or latest; for a file log, latest skips the files present "
+                        "when the query first starts")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--max-offsets-per-trigger", type=int, default=None,
                    help="bound a Kafka micro-batch")

@@ -88,9 +88,10 @@ class TopicSource:
     ``max_files_per_trigger`` / ``max_offsets_per_trigger`` bound a
     micro-batch, which also bounds what keyed state functions hold at once.
     ``starting_offsets`` is ``"earliest"`` or ``"latest"`` (Kafka offsets, or
-    a JSON offset map).  A file log has no offsets of its own, so it always
-    starts from its first file; a restarted stream resumes from its checkpoint
-    either way.
+    a JSON offset map).  A file log has no offsets of its own: ``latest``
+    there means the files present when the query first starts are skipped
+    (see ``streaming.jobs.start_from``).  A restarted stream resumes from its
+    checkpoint either way.
     """
 
     path: str | None = None
@@ -111,8 +112,15 @@ class TopicSource:
                     .options(**self.options).load())
         return select_topics(spark.read.schema(TOPIC_LOG).parquet(self.path), topics)
 
-    def read_stream(self, spark: SparkSession, topics: list[str]) -> DataFrame:
-        """Streaming read of the subscribed topics."""
+    def read_stream(self, spark: SparkSession, topics: list[str],
+                    primed: bool | None = None) -> DataFrame:
+        """Streaming read of the subscribed topics.
+
+        A file log started from ``latest`` goes through
+        ``streaming.jobs.start_from``, which passes ``primed``: ``True`` for
+        the one-off run that marks the present files read (every record is
+        filtered out), ``False`` once the checkpoint holds them.
+        """
         if self.format == "kafka":
             reader = (spark.readStream.format("kafka")
                       .option("kafka.bootstrap.servers", self.bootstrap_servers)
@@ -126,9 +134,12 @@ class TopicSource:
         path = stream_path(spark, self.path)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        if self.starting_offsets != "earliest":
-            raise ValueError("a file topic log can only start from its earliest file")
-        return select_topics(reader.options(**self.options).parquet(path), topics)
+        if self.starting_offsets not in ("earliest", "latest"):
+            raise ValueError("a file topic log starts from its earliest or its latest file")
+        if self.starting_offsets == "latest" and primed is None:
+            raise ValueError("start a file log from latest with streaming.jobs.start_from")
+        stream = select_topics(reader.options(**self.options).parquet(path), topics)
+        return stream.where(F.lit(False)) if primed else stream
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

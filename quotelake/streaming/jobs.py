@@ -171,3 +171,29 @@ def run_to_end(query: StreamingQuery) -> None:
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All micro-batch outputs written by ``write_batch_output``, without the batch column."""
     return spark.read.parquet(path).drop(BATCH)
+
+
+def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
+    """True once a query has committed offsets under ``checkpoint``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "/offsets")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
+
+
+def start_from(source, spark: SparkSession, topics: list[str], build, checkpoint: str,
+               trigger: dict) -> StreamingQuery:
+    """Start ``build(stream, trigger)`` on ``source``, honouring its starting offsets.
+
+    Kafka applies ``startingOffsets`` itself.  A file log started from
+    ``latest`` is primed on its first start: the same query runs once over
+    the files already present, with every record filtered out, so that the
+    checkpoint marks them read; the real query then sees only later files.
+    The plan below the filter is unchanged, so stateful queries keep a
+    compatible state.
+    """
+    if source.format == "kafka" or source.starting_offsets != "latest":
+        return build(source.read_stream(spark, topics), trigger)
+    if not checkpoint_started(spark, checkpoint):
+        run_to_end(build(source.read_stream(spark, topics, primed=True), {"availableNow": True}))
+    return build(source.read_stream(spark, topics, primed=False), trigger)

@@ -25,6 +25,7 @@ from quotelake.sources.topics import TopicSource
 from quotelake.streaming.jobs import (
     StreamRun,
     fx_stats_stream,
+    start_from,
     start_stats_upsert,
     start_upsert,
 )
@@ -56,8 +57,8 @@ class FeedService:
         self.stats = stats_table(f"{root}/currencies_stats")
         self.queries: list[StreamingQuery] = []
 
-    def _run(self, name: str) -> StreamRun:
-        return StreamRun(f"{self.root}/checkpoints/{name}", dict(self.trigger), name=None)
+    def _run(self, name: str, trigger: dict) -> StreamRun:
+        return StreamRun(f"{self.root}/checkpoints/{name}", dict(trigger))
 
     def start(self) -> list[StreamingQuery]:
         spark = self.t.spark
@@ -65,18 +66,30 @@ class FeedService:
             self.stocks.create(stored_rows(self.t.stored_bars()))
         if not self.currencies.exists(spark):
             self.currencies.create(stored_rows(self.t.stored_rates()))
-        bars = log_rows(decode_stock_messages(
-            self.source.read_stream(spark, self.t.topics(STOCK_FEED))))
-        quotes = decode_fx_messages(self.source.read_stream(spark, self.t.topics(FX_FEED)))
+        stock_topics, fx_topics = self.t.topics(STOCK_FEED), self.t.topics(FX_FEED)
+
+        def stocks(log, trigger):
+            return start_upsert(log_rows(decode_stock_messages(log)), self.stocks, STOCK_KEY,
+                                unkeyed_stock, f"{self.root}/quarantine/stocks",
+                                self._run("stocks", trigger), compact_every=self.compact_every)
+
+        def currencies(log, trigger):
+            return start_upsert(log_rows(decode_fx_messages(log)), self.currencies, FX_KEY,
+                                unkeyed_fx, f"{self.root}/quarantine/currencies",
+                                self._run("currencies", trigger),
+                                compact_every=self.compact_every)
+
+        def stats(log, trigger):
+            quotes = split_unkeyed(decode_fx_messages(log), FX_KEY)[0]
+            return start_stats_upsert(fx_stats_stream(quotes), self.stats,
+                                      self._run("currencies_stats", trigger))
+
         self.queries = [
-            start_upsert(bars, self.stocks, STOCK_KEY, unkeyed_stock,
-                         f"{self.root}/quarantine/stocks", self._run("stocks"),
-                         compact_every=self.compact_every),
-            start_upsert(log_rows(quotes), self.currencies, FX_KEY, unkeyed_fx,
-                         f"{self.root}/quarantine/currencies", self._run("currencies"),
-                         compact_every=self.compact_every),
-            start_stats_upsert(fx_stats_stream(split_unkeyed(quotes, FX_KEY)[0]), self.stats,
-                               self._run("currencies_stats")),
+            start_from(self.source, spark, topics, build,
+                       self._run(name, self.trigger).checkpoint, dict(self.trigger))
+            for name, topics, build in (("stocks", stock_topics, stocks),
+                                        ("currencies", fx_topics, currencies),
+                                        ("currencies_stats", fx_topics, stats))
         ]
         return self.queries
 

@@ -234,3 +234,29 @@ def test_late_quote_model_matches_what_spark_drops(spark, scratch):
                                  f"{scratch}/late_state", StreamRun(f"{scratch}/ck_late")))
     side = sorted(r.offset for r in read_batches(spark, f"{scratch}/late").collect())
     assert side == sorted(r.offset for r in late.collect())
+
+
+def test_file_log_started_from_latest_skips_present_files(spark, scratch):
+    from quotelake.streaming.jobs import start_from
+
+    log = f"{scratch}/log"
+    schema = ("topic string, partition int, offset long, timestamp timestamp, "
+              "timestamp_type int, key binary, value binary")
+
+    def rows(first, n):
+        return [("IBM", 0, i, D, 0, None, json.dumps({"Timestamp": f"2024-01-02 10:{i:02d}:00",
+                                                      "Value": 1.0, "Volume": i}).encode())
+                for i in range(first, first + n)]
+
+    source = TopicSource(path=log, starting_offsets="latest")
+
+    def build(stream, trigger):
+        return (decode_stock_messages(stream).writeStream.format("parquet")
+                .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+                .trigger(**trigger).start())
+
+    spark.createDataFrame(rows(0, 4), schema).coalesce(1).write.mode("append").parquet(log)
+    run_to_end(start_from(source, spark, ["IBM"], build, f"{scratch}/ck", {"availableNow": True}))
+    spark.createDataFrame(rows(4, 3), schema).coalesce(1).write.mode("append").parquet(log)
+    run_to_end(start_from(source, spark, ["IBM"], build, f"{scratch}/ck", {"availableNow": True}))
+    assert sorted(r.volume for r in spark.read.parquet(f"{scratch}/out").collect()) == [4, 5, 6]
