@@ -260,3 +260,32 @@ def test_file_log_started_from_latest_skips_present_files(spark, scratch):
     spark.createDataFrame(rows(4, 3), schema).coalesce(1).write.mode("append").parquet(log)
     run_to_end(start_from(source, spark, ["IBM"], build, f"{scratch}/ck", {"availableNow": True}))
     assert sorted(r.volume for r in spark.read.parquet(f"{scratch}/out").collect()) == [4, 5, 6]
+
+
+def test_service_over_many_batches_with_compaction_matches_batch_jobs(spark, scratch, data_root):
+    from quotelake.plans.common import FeedTables
+    from quotelake.plans.tables import fx_upsert_merge, stock_upsert_merge
+    from quotelake.sources.replay import stage_replay
+    from quotelake.streaming.service import FeedService
+
+    tables_dir = f"{data_root}/sf0.001"
+    tables = FeedTables(spark, tables_dir)
+    stage_replay(tables.log(), "timestamp", f"{scratch}/replay", 5)
+    service = FeedService(tables, f"{scratch}/svc",
+                          TopicSource(path=f"{scratch}/replay", max_files_per_trigger=1),
+                          compact_every=2)
+    service.start()
+    service.await_all()
+    assert service.stocks.pending(spark).count() == 0
+
+    def rows(df, cols):
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    stock_cols = ["symbol", "time", "value", "volume"]
+    fx_cols = ["from_currency", "to_currency", "time", "exchange_rate"]
+    assert rows(service.stocks.read(spark), stock_cols) == rows(
+        stock_upsert_merge(spark, tables_dir), stock_cols)
+    assert rows(service.currencies.read(spark), fx_cols) == rows(
+        fx_upsert_merge(spark, tables_dir), fx_cols)
+    compactions = spark.read.parquet(f"{scratch}/svc/stocks/_compacted").count()
+    assert compactions >= 2
