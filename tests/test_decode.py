@@ -23,6 +23,7 @@ def _log(spark, topic, payloads):
 
 
 def test_stock_payload_cases(spark):
+    # Made-up payloads for the test, some deliberately broken or mistyped.
     log = _log(spark, "IBM", [
         '{"Timestamp": "2024-01-02 10:00:00.000", "Value": 140.25, "Volume": 1200}',
         '{bad',
@@ -46,6 +47,7 @@ def test_stock_payload_cases(spark):
 
 
 def test_stock_failures_name_missing_and_bad_keys(spark):
+    # Made-up payloads: one truncated, one with a wrong-case key, one without a time.
     log = _log(spark, "IBM", [
         '{"Timestamp": "2024-01-02 10:00:00.000", "Value": 140.25, "Volume": 1200}',
         '{bad',

@@ -109,6 +109,7 @@ def _snapshot(marker):
 
 
 def test_freshness_state_survives_a_restart(spark, scratch):
+    # Made-up polls: snapshot markers in a fixed sequence, with a quota notice among them.
     markers = ["A", "A", None, "A", "B", "A", "C", "C"]
     rows = [(i + 1, sym, D + dt.timedelta(minutes=i), _snapshot(m) if m else '{"Note": "busy"}')
             for i, m in enumerate(markers) for sym in ("IBM", "AAPL")]
