@@ -32,11 +32,29 @@ class FeedTables:
         return spread(read_table(self.spark, self.root, "feed_messages", schemas.TOPIC_LOG))
 
     def topics(self, feed: str) -> list[str]:
-        """Registered topics of a feed, read once per job."""
+        """Registered topics of a feed; one registry read serves both feeds of a job."""
+        if feed not in self._topics:
+            self._load_topics()
         if feed not in self._topics:
             self._topics[feed] = subscribed_topics(self.registry(), feed)
         return self._topics[feed]
 
+    def _load_topics(self) -> None:
+        from pyspark.sql import functions as F
+
+        from quotelake.sources.topics import MAX_LITERAL_TOPICS
+
+        cap = 4 * MAX_LITERAL_TOPICS
+        rows = (self.registry().where(F.col("feed").isin(STOCK_FEED, FX_FEED)
+                                      & F.col("topic").isNotNull())
+                .select("feed", "topic").limit(2 * cap + 1).collect())
+        if len(rows) > 2 * cap:
+            return
+        for feed in (STOCK_FEED, FX_FEED):
+            names = sorted({r.topic for r in rows if r.feed == feed})
+            if len(names) <= MAX_LITERAL_TOPICS:
+                self._topics[feed] = names
+
     def feed_log(self, feed: str) -> DataFrame:
         """Records of the feed's registered topics, landing copies included.
 
