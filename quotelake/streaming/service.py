@@ -93,19 +93,21 @@ class FeedService:
         ]
         return self.queries
 
-    def await_all(self) -> None:
-        """Block until every query ends; on the first failure stop all and raise it."""
-        manager = self.t.spark.streams
+    def await_all(self, poll_seconds: int = 2) -> None:
+        """Block until every query ends; on the first failure stop all and raise it.
+
+        Only the service's own queries are watched, so a query that failed
+        earlier elsewhere in the session does not end this service.
+        """
         pending = list(self.queries)
         while pending:
-            try:
-                manager.awaitAnyTermination()
-            except Exception:
-                self.stop()
-                raise
-            manager.resetTerminated()
             for q in list(pending):
-                if not q.isActive:
+                try:
+                    finished = q.awaitTermination(poll_seconds)
+                except Exception:
+                    self.stop()
+                    raise
+                if finished or not q.isActive:
                     error = q.exception()
                     if error is not None:
                         self.stop()
