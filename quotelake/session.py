@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Jobs treat every event time as UTC.
 SESSION_TIME_ZONE = "UTC"
@@ -23,25 +22,21 @@ def shared_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints, staged tables and sink outputs of the bundled jobs
     live below it, so that every executor and a restarted driver see them.
-    On a cluster the setting is required.  A local-mode session without it
-    gets a fresh folder of its own, since there the machine is the cluster.
+    A session that does not set it uses a folder in the SQL warehouse, which
+    all executors reach too.
     """
-    root = _checkpoint_dir(spark)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
-        root = _checkpoint_dir(spark)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    return root or None
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder, its lineage cut there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
