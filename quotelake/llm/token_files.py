@@ -50,7 +50,8 @@ def unpack_block(planes: list[bytes], n_ids: int, plane_bits: int = 8) -> np.nda
     units = np.stack([np.frombuffer(unpack(bytes(plane)), np.uint8) for plane in planes])
     if plane_bits == 1:
         bits = np.unpackbits(units, axis=1, bitorder="little")[:, :n_ids]
-        return np.packbits(bits.T, axis=1, bitorder="little").view("<u4").ravel()
+        units = np.packbits(bits, axis=0, bitorder="little").T
+        return np.ascontiguousarray(units).view("<u4").ravel()
     return np.ascontiguousarray(units.T).view("<u4").ravel()
 
 

@@ -31,7 +31,9 @@ MIN_SCORE = 0.5
 MAX_TRAINING_ROWS = 12_000
 # Terms of the lexicon: those that most toxic texts use, if more qualify.
 MAX_TERMS = 5000
+# A term must stand in this many toxic texts, and in this share of them.
 MIN_TEXTS = 3
+MIN_SHARE = 0.03
 MIN_RATIO = 20.0
 STEMS = (4, 5, 6)
 # Words this near a pronoun are taken as addressed to someone.
@@ -72,7 +74,7 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     counts = sample.mapInPandas(counted, "term string, label int, n long").groupBy("term").agg(
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("other"))
-    telling = counts.where((F.col("toxic") >= MIN_TEXTS)
+    telling = counts.where((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic))
                            & (F.col("toxic") * (other + 1) >= MIN_RATIO * (toxic + 1) * (F.col("other") + 0.5)))
     return frozenset(r.term for r in telling.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect())
 
