@@ -11,9 +11,10 @@ the records, so that a reader finds any token without unpacking the others.
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,8 @@ END_ID = 1
 BLOCK_IDS = 16_384
 RECORD_IDS = 16 * BLOCK_IDS
 # Ids of words met before, a worker's memory for them: about 200 bytes each.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+TEXTS_AT_ONCE = 200
 
 RECORDS = ("shard int, record long, offset long, n_ids long, doc_ids array<long>, "
            "doc_lengths array<long>, plane_bits int, blocks array<struct<n_ids int, planes array<binary>>>")
@@ -55,12 +57,24 @@ def unpack_block(planes: list[bytes], n_ids: int, plane_bits: int = 8) -> np.nda
     return np.ascontiguousarray(units.T).view("<u4").ravel()
 
 
+class _Units(dict):
+    """What the tokenizer's merges see in place of each character, for ``str.translate``."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(unit for unit, _ in self._split(chr(code)))
+        return self[code]
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes.
 
-    The tokenizer must never join what a space, tab or line break separates,
-    as is so for those that split on white space.  Then a text's ids are those
-    of its pieces, and a piece met before needs no second run of the merges.
+    Made for tokenizers that split at white space and between letters and
+    punctuation before they merge anything.  A text's ids are then those of its
+    pieces, and a piece met before needs no second run of the merges.
     """
 
     def __init__(self, path: str):
@@ -68,22 +82,43 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer, self._known = Tokenizer.from_file(path), {"": b""}
+        self._ignores_case = self._ids("ABCÉ") == self._ids("abcé")
+        self._model = self._tokenizer.model
+        self._units = _Units(self._tokenizer)
+        self._merges_words = all(self._merged(w) == self._ids(w) for w in ("tokens", "é", "ñandú", "straße"))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            pieces = text.replace("\n", " ").replace("\t", " ").split(" ")
-            try:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts[at:at + TEXTS_AT_ONCE]]
+            self._learn(set().union(*split).difference(self._known))
+            for pieces in split:
                 yield b"".join(map(self._known.__getitem__, pieces))
-            except KeyError:
-                self._learn(set(pieces).difference(self._known))
-                yield b"".join(map(self._known.__getitem__, pieces))
-                if len(self._known) > CACHED_WORDS:
-                    self._known = {"": b""}
+            if len(self._known) > CACHED_WORDS:  # the first to come are the most frequent
+                self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _merged(self, word: str) -> bytes:
+        """The ids of one word of lower-case letters, which needs no normalising or splitting."""
+        found = self._model.tokenize(word.translate(self._units))
+        return array("I", [token.id for token in found]).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces)
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, "<u4").tobytes()
+        stems = {piece: self._stem(piece) for piece in pieces}
+        for stem in {stem for stem, _ in stems.values()}.difference(self._known):
+            plain = self._merges_words and stem.isalpha() and stem.islower() and max(stem) < "\u0250"
+            self._known[stem] = self._merged(stem) if plain else self._ids(stem)
+        for piece, (stem, mark) in stems.items():
+            if mark and mark not in self._known:
+                self._known[mark] = self._ids(mark)
+            self._known[piece] = self._known[stem] + self._known[mark]
+
+    def _stem(self, piece: str) -> tuple[str, str]:
+        """A piece without the comma or full stop after its last letter, in lower case where that changes nothing."""
+        mark = piece[-1] if piece[-1] in ",." and piece[-2:-1].isalpha() else ""
+        stem = piece[:-1] if mark else piece
+        return (stem.lower() if self._ignores_case and max(stem) < "\u0250" else stem), mark
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +151,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
                                  "blocks": [blocks]})
 
         for batch in batches:
-            for key, encoded in zip(batch["id"], encoder.encode(batch["text"])):
+            for key, encoded in zip(batch["id"], encoder.encode(batch["text"].tolist())):
                 ids.append(None if pd.isna(key) else int(key))
                 lengths.append(len(encoded) // 4 + 1)
                 held += (encoded, end)
