@@ -18,6 +18,8 @@ from quotelake.session import checkpointed
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
 SEED = 17
+# Sources whose plans, of about 100 bytes, are broadcast; more are joined by shuffling.
+MAX_BROADCAST_SOURCES = 100_000
 
 
 def size_of(text: str) -> Column:
@@ -104,7 +106,10 @@ def taken_words(size: Column) -> Column:
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    plan = plan.withColumnRenamed("source", "_source")
+    """Join each row with its source's plan; up to ``MAX_BROADCAST_SOURCES``, no document is shuffled for it."""
+    plan = checkpointed(plan.withColumnRenamed("source", "_source"))
+    if plan.count() <= MAX_BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     return rows.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
