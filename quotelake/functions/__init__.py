@@ -6,7 +6,7 @@ so it stays inside whole-stage code generation.
 
 from quotelake.functions.formatting import format_event_time, pair_topic
 from quotelake.functions.parsing import (
-    is_json_object_text,
+    sole_json_object,
     json_field_map,
     map_field,
     read_as,
@@ -18,7 +18,7 @@ from quotelake.functions.parsing import (
 
 __all__ = [
     "format_event_time",
-    "is_json_object_text",
+    "sole_json_object",
     "json_field_map",
     "map_field",
     "pair_topic",

@@ -18,27 +18,33 @@ from quotelake.schemas import PAYLOAD_MAP
 # optional seconds and fraction, and an optional Z or numeric offset.
 ISO_DATE_TIME = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 )
 # A decimal number as JSON or plain text writes it: sign, digits, optional
 # fraction and exponent.  No NaN, Infinity, hex or thousands separators.
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # A whole number without fraction or exponent.
-WHOLE_NUMBER = r"^[+-]?\d+$"
+WHOLE_NUMBER = r"^[+-]?\d+\z"
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object_text(text: Column | str) -> Column:
-    """True when ``text`` can hold exactly one JSON object.
+def sole_json_object(text: Column | str, schema: T.DataType) -> Column:
+    """``text`` read by ``schema`` when it is exactly one JSON object, else NULL.
 
-    Valid UTF-8 and ending in a closing brace; combined with a successful
-    parse this rejects truncated bodies, HTML pages and broken encodings.
+    White space may surround the object.  Inside brackets, whatever else
+    follows it makes the text malformed or a longer array.  Truncated bodies,
+    HTML pages, broken encodings, single quotes and NaN are refused.
     """
     t = _col(text)
-    return F.is_valid_utf8(t) & F.rtrim(t).endswith("}")
+    read = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    # Filtering names the parsed array, which keeps it from being parsed once per use.
+    single = F.filter(F.array(read), lambda found: F.size(found) == 1)
+    return F.when(F.is_valid_utf8(t), F.get(F.get(single, F.lit(0)), F.lit(0)))
 
 
 def json_field_map(text: Column | str) -> Column:
@@ -48,8 +54,7 @@ def json_field_map(text: Column | str) -> Column:
     and JSON null becomes NULL.  NULL when the text is not one complete JSON
     object.
     """
-    t = _col(text)
-    return F.when(is_json_object_text(t), F.from_json(t, PAYLOAD_MAP))
+    return sole_json_object(text, PAYLOAD_MAP)
 
 
 def map_field(fields: Column | str, key: str) -> Column:
@@ -64,10 +69,10 @@ def to_utc_timestamp(text: Column | str) -> Column:
     the session time zone, by appending ``Z`` before the cast.
     """
     t = _col(text)
-    minutes_only = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})?$"
+    minutes_only = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})?\z"
     with_seconds = F.regexp_replace(t, minutes_only, "$1:00$2")
     has_time = F.substring(t, 11, 1).isin("T", " ")
-    has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})\z")
     full = F.when(has_time, with_seconds).otherwise(F.concat(t, F.lit(" 00:00:00")))
     zoned = F.when(has_zone, full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(t.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))

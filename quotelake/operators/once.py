@@ -19,29 +19,3 @@ def computed_once(df: DataFrame, columns: list[Column]) -> DataFrame:
     Every column must carry its output name (an alias or a plain column).
     """
     return df.select(F.inline(F.array(F.struct(*columns))))
-
-
-# Inputs larger than this are staged once rather than recomputed per branch.
-STAGE_THRESHOLD_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; nothing is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def stage_if_large(df: DataFrame, threshold_bytes: int = STAGE_THRESHOLD_BYTES) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder when it is large.
-
-    A plan that reads an expensive input in several branches recomputes it
-    in each.  Past ``threshold_bytes`` the rows are written once with a
-    reliable checkpoint (which also cuts the lineage, so a lost executor
-    does not recompute from the raw input); below it recomputing is cheaper
-    than the write.
-    """
-    if estimated_bytes(df) <= threshold_bytes:
-        return df
-    from quotelake.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions import is_json_object_text, to_float32, to_int32, to_utc_timestamp
+from quotelake.functions import sole_json_object, to_float32, to_int32, to_utc_timestamp
 from quotelake.operators.once import computed_once
 from quotelake.operators.sequence import DEFAULT_BUCKET_SECONDS, previous_value
 from quotelake.schemas import (
-    CORRUPT,
     FX_BODY,
     FX_FROM_CODE,
     FX_QUOTE,
@@ -41,16 +40,13 @@ def _parse_bodies(polls: DataFrame, keep: list[str], document) -> DataFrame:
     body = F.col("body")
     return polls.select(
         *keep,
-        F.from_json(body, RESPONSE_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT}).alias("_env"),
+        sole_json_object(body, RESPONSE_ENVELOPE).alias("_env"),
         F.from_json(body, document).alias("_doc"),
-        is_json_object_text(body).alias("_object_text"),
     )
 
 
 def _parsed_flag() -> Column:
-    env = F.col("_env")
-    ok = env.isNotNull() & env.getField(CORRUPT).isNull() & F.col("_object_text")
-    return F.coalesce(ok, F.lit(False))
+    return F.col("_env").isNotNull()
 
 
 def _notice() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import schemas
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages
 from quotelake.session import use_utc
-from quotelake.sources.tables import read_table, spread, table_path
-from quotelake.sources.topics import feed_subscription, select_topics, subscribed_topics
+from quotelake.sources.tables import read_table, table_path
+from quotelake.sources.topics import feed_registry, select_topics, subscribed_topics
 
 STOCK_FEED = "stock"
 FX_FEED = "fx"
@@ -29,44 +29,17 @@ class FeedTables:
         return read_table(self.spark, self.root, "feed_topics", schemas.TOPIC_REGISTRY)
 
     def log(self) -> DataFrame:
-        return spread(read_table(self.spark, self.root, "feed_messages", schemas.TOPIC_LOG))
+        return read_table(self.spark, self.root, "feed_messages", schemas.TOPIC_LOG)
 
     def topics(self, feed: str) -> list[str]:
-        """Registered topics of a feed; one registry read serves both feeds of a job."""
-        if feed not in self._topics:
-            self._load_topics()
+        """Registered topics of a feed by name, for sources that subscribe to a list."""
         if feed not in self._topics:
             self._topics[feed] = subscribed_topics(self.registry(), feed)
         return self._topics[feed]
 
-    def _load_topics(self) -> None:
-        from pyspark.sql import functions as F
-
-        from quotelake.sources.topics import MAX_LITERAL_TOPICS
-
-        cap = 4 * MAX_LITERAL_TOPICS
-        rows = (self.registry().where(F.col("feed").isin(STOCK_FEED, FX_FEED)
-                                      & F.col("topic").isNotNull())
-                .select("feed", "topic").limit(2 * cap + 1).collect())
-        if len(rows) > 2 * cap:
-            return
-        for feed in (STOCK_FEED, FX_FEED):
-            names = sorted({r.topic for r in rows if r.feed == feed})
-            if len(names) <= MAX_LITERAL_TOPICS:
-                self._topics[feed] = names
-
     def feed_log(self, feed: str) -> DataFrame:
-        """Records of the feed's registered topics, landing copies included.
-
-        A registry within the literal limit filters the scan by topic name;
-        a larger one is applied as a semi-join.
-        """
-        if feed not in self._topics:
-            subscription = feed_subscription(self.registry(), feed)
-            if isinstance(subscription, DataFrame):
-                return select_topics(self.log(), subscription)
-            self._topics[feed] = subscription
-        return select_topics(self.log(), self._topics[feed])
+        """Records of the feed's registered topics, landing copies included."""
+        return select_topics(self.log(), feed_registry(self.registry(), feed))
 
     def stock_bars(self) -> DataFrame:
         return decode_stock_messages(self.feed_log(STOCK_FEED))
@@ -75,10 +48,10 @@ class FeedTables:
         return decode_fx_messages(self.feed_log(FX_FEED))
 
     def intraday_polls(self) -> DataFrame:
-        return spread(read_table(self.spark, self.root, "intraday_polls", schemas.INTRADAY_POLLS))
+        return read_table(self.spark, self.root, "intraday_polls", schemas.INTRADAY_POLLS)
 
     def fx_polls(self) -> DataFrame:
-        return spread(read_table(self.spark, self.root, "fx_polls", schemas.FX_POLLS))
+        return read_table(self.spark, self.root, "fx_polls", schemas.FX_POLLS)
 
     def stored_bars(self) -> DataFrame:
         return read_table(self.spark, self.root, "stored_bars", schemas.STOCKS)

@@ -17,8 +17,7 @@ from quotelake.operators.encode import (
 from quotelake.operators.windows import fx_window_stats
 from quotelake.plans.common import FeedTables
 from quotelake.schemas import FX_KEY, STOCK_KEY
-from quotelake.operators.once import stage_if_large
-from quotelake.session import new_run_dir
+from quotelake.session import checkpointed, new_run_dir
 from quotelake.sinks.topics import as_log_records, read_topic_store, write_topic_store
 
 POLL_COLUMNS = ["poll_id", "symbol", "polled_at", "marker"]
@@ -70,11 +69,10 @@ def accepted_snapshots(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)`` polls; ``accepted`` keeps the bars and ``seq_base``.
 
     The freshness rule and the publish numbering each read the polls twice
-    (rows and per-bucket summaries), and rejects read them again.  Large
-    inputs are therefore parsed once and checkpointed to the shared folder;
-    small ones are parsed again, which is cheaper than the write.
+    (rows and per-bucket summaries), and rejects read them again, so the
+    parsed polls are checkpointed to the shared folder once.
     """
-    parsed = stage_if_large(R.parse_intraday_responses(polls))
+    parsed = checkpointed(R.parse_intraday_responses(polls))
     judged = R.changed_snapshots(R.valid_intraday(parsed))
     accepted = snapshot_publish_base(judged.where("accepted"))
     return accepted, R.rejected_intraday(parsed, judged)

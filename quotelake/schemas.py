@@ -40,14 +40,10 @@ FX_PAYLOAD = T.StructType([
     T.StructField(FX_TIME, T.TimestampType()),
 ])
 
-# Hidden column that collects unparsable JSON text.
-CORRUPT = "_corrupt_record"
-
 # Top level of any response, all fields as raw text so that no type mismatch
 # can be mistaken for broken JSON.
 RESPONSE_ENVELOPE = T.StructType(
-    [T.StructField(name, T.StringType()) for name in NOTICE_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())])
+    [T.StructField(name, T.StringType()) for name in NOTICE_FIELDS])
 
 BAR_FIELDS = T.StructType([
     T.StructField(INTRADAY_CLOSE, T.StringType()),

@@ -21,5 +21,9 @@ def archive_records(bars: DataFrame) -> DataFrame:
 
 
 def write_archive(bars: DataFrame, root: str, mode: str = "append") -> None:
-    """Batch write of bars to ``<root>/symbol=<S>/`` text files."""
-    archive_records(bars).write.mode(mode).partitionBy("symbol").text(root)
+    """Batch write of bars to ``<root>/symbol=<S>/`` text files.
+
+    Rows are gathered by symbol first, so files do not multiply with tasks;
+    a symbol too large for one task gets several.
+    """
+    archive_records(bars).hint("rebalance", "symbol").write.mode(mode).partitionBy("symbol").text(root)

@@ -53,12 +53,12 @@ class KeyedTable:
         return df.select(*self.columns).withColumn(DAY, F.to_date(F.col(self.time)))
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
-        """Write rows that come hash-partitioned on the unique key, so no task is skewed.
+        """Write rows gathered by day and sorted by key.
 
-        Each task writes its rows sorted by day and key, one file per day it
-        holds; adaptive execution sizes the tasks, which bounds the file count.
+        Adaptive execution splits a large day over several tasks and joins
+        small ones, so files do not multiply with the tasks before.
         """
-        (df.sortWithinPartitions(DAY, *self.keys)
+        (df.hint("rebalance", DAY).sortWithinPartitions(DAY, *self.keys)
          .write.mode(mode)
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy(DAY).parquet(self.path))

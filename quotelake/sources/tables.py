@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores when it yields fewer partitions.
-
-    A table written as one small file scans as one task, which would leave
-    the per-row parsing to one core; a large table already splits into many
-    partitions and passes through unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream: files already present form the first batches."""

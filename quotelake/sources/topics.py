@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from quotelake.schemas import TOPIC_LOG
 
-# Largest subscription passed as a literal topic list (pushed into the scan,
-# or into Kafka's ``subscribe``); longer lists are applied as a semi-join.
-MAX_LITERAL_TOPICS = 20_000
-
 
 def feed_registry(registry: DataFrame, feed: str) -> DataFrame:
     """Topic names of one feed (``stock`` or ``fx``) in the registry.
@@ -29,33 +25,8 @@ def feed_registry(registry: DataFrame, feed: str) -> DataFrame:
 
 
 def subscribed_topics(registry: DataFrame, feed: str) -> list[str]:
-    """Topic names of one feed as a list, for a literal filter or a Kafka subscription.
-
-    A registry is configuration-sized (one row per topic); at most
-    ``MAX_LITERAL_TOPICS`` names are fetched, and a longer registry raises so
-    the caller subscribes through ``feed_subscription`` instead.
-    """
-    names = feed_registry(registry, feed).limit(4 * MAX_LITERAL_TOPICS + 1).collect()
-    topics = sorted({r.topic for r in names})
-    if len(topics) > MAX_LITERAL_TOPICS or len(names) > 4 * MAX_LITERAL_TOPICS:
-        raise ValueError(
-            f"{feed} registry has more than {MAX_LITERAL_TOPICS} topics; "
-            "use select_topics with the registry DataFrame")
-    return topics
-
-
-def feed_subscription(registry: DataFrame, feed: str) -> list[str] | DataFrame:
-    """The feed's topics: a list up to ``MAX_LITERAL_TOPICS``, else the topic DataFrame.
-
-    ``select_topics`` takes either: a list becomes a filter pushed into the
-    scan, a DataFrame a left-semi join whose build side Spark sizes itself.
-    """
-    topics = feed_registry(registry, feed)
-    names = topics.limit(4 * MAX_LITERAL_TOPICS + 1).collect()
-    unique = sorted({r.topic for r in names})
-    if len(unique) > MAX_LITERAL_TOPICS or len(names) > 4 * MAX_LITERAL_TOPICS:
-        return topics
-    return unique
+    """Topic names of one feed as a list, which a Kafka subscription needs; a registry has a row per topic."""
+    return sorted({r.topic for r in feed_registry(registry, feed).collect()})
 
 
 def _sql_string(text: str) -> str:

@@ -61,3 +61,19 @@ def test_field_map_of_objects_only(spark):
     assert got[0] == {"a": "1", "b": "x", "c": None, "d": '{"e":[1,2]}'}
     assert got[1:6] == [None] * 5
     assert got[6] == {}
+
+
+# Made up to test what counts as one whole object.
+NOT_ONE_OBJECT = ['{"a":1} x}', '{"a":1}}', '{"a":1}{"b":2}', "{'a':1}", '{"a":1},{"b":2}', '[{"a":1}]', '{"a":NaN}',
+                  "null", "", " ", None, '{"a":1']
+
+
+def test_only_one_whole_object_is_read(spark):
+    whole = ['{"a":1}\n', '\t{"a":1} ', '{"a":1}']
+    assert _one_column(spark, whole, json_field_map) == [{"a": "1"}] * 3
+    assert _one_column(spark, NOT_ONE_OBJECT, json_field_map) == [None] * len(NOT_ONE_OBJECT)
+
+
+def test_a_trailing_line_break_spoils_times_and_numbers(spark):
+    for text, read in (("2024-01-01 10:00:00\n", to_utc_timestamp), ("1.5\n", to_float32), ("7\n", to_int32)):
+        assert _one_column(spark, [text], read) == [None]

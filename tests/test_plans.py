@@ -2,6 +2,7 @@
 
 from quotelake.plans import archive, decoding, polls, stats, tables
 from quotelake.sources.archive import read_archive
+from quotelake.sources.topics import feed_registry, select_topics
 from quotelake.sinks.archive import write_archive
 
 
@@ -9,11 +10,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_topic_subscription_is_pushed_to_the_scan(spark, data_root):
-    plan = _plan(decoding.stock_decode(spark, f"{data_root}/sf0.01"))
-    assert "PushedFilters: [In(topic," in plan or "PushedFilters: [IsNotNull(topic), In(topic" in plan
-
-
 def test_archive_read_prunes_to_one_symbol_folder(spark, data_root, scratch):
     bars = decoding.stock_decode(spark, f"{data_root}/sf0.01")
     write_archive(bars, f"{scratch}/archive")
@@ -47,12 +43,8 @@ def test_json_payload_is_parsed_once_per_record(spark, data_root):
     assert optimized.count("from_json(") == 1
 
 
-def test_large_registry_subscribes_through_a_semi_join(spark, data_root, monkeypatch):
-    import quotelake.sources.topics as topics_module
-    from quotelake.plans.common import FeedTables
-
-    tables = f"{data_root}/sf0.01"
-    expected = FeedTables(spark, tables).feed_log("stock").count()
-    monkeypatch.setattr(topics_module, "MAX_LITERAL_TOPICS", 10)
-    df = FeedTables(spark, tables).feed_log("stock")
-    assert "Join" in _plan(df) and df.count() == expected
+def test_any_number_of_topics_can_be_registered(spark, scratch):
+    names = spark.range(25_000).selectExpr("concat('T', id) AS topic", "'stock' AS feed")
+    log = spark.createDataFrame([("T24999", 1), ("T25000", 2), ("t1", 3), ("T1", 4)], "topic string, n int")
+    kept = select_topics(log, feed_registry(names, "stock"))
+    assert sorted(r.n for r in kept.collect()) == [1, 4]

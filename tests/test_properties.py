@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages
 from quotelake.operators.encode import fx_payload, stock_payload
-from quotelake.operators.once import stage_if_large
 from quotelake.operators.windows import fx_window_stats
 
 T0 = dt.datetime(2024, 1, 1)
@@ -60,11 +59,3 @@ def test_statistics_do_not_depend_on_partitioning(spark):
     for n in (1, 3, 17):
         shuffled = quotes.repartition(n, F.rand(seed=n)).sortWithinPartitions(F.rand(seed=2 * n))
         assert sorted(tuple(r) for r in fx_window_stats(shuffled).collect()) == base
-
-
-def test_staging_a_large_input_keeps_its_rows(spark):
-    df = spark.range(100).withColumn("x", F.col("id") * 2)
-    assert stage_if_large(df) is df
-    staged = stage_if_large(df, threshold_bytes=1)
-    assert staged is not df
-    assert sorted(tuple(r) for r in staged.collect()) == sorted(tuple(r) for r in df.collect())
