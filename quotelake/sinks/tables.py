@@ -1,19 +1,24 @@
 """Keyed tables with last-write-wins upserts on plain Parquet.
 
-A keyed table is a Parquet folder partitioned by the day of its time key.
+A keyed table is a folder of versions, each holding whole days of the table.
 Each row keeps the write-order columns of the write that produced it, so
 merging is order-aware: a replayed or reordered batch cannot undo a later
 write, and merging the same batch twice changes nothing.
 
-A merge reads only the day partitions the batch touches, keeps the last write
-per key over those rows and the batch, and overwrites just those partitions
-(dynamic partition overwrite).  It needs a single writer per table, as any
-file table without a transaction log does; on a table format with ``MERGE``
-the same ``latest_per_key`` result can be merged instead.
+A merge reads only the days the batch touches, keeps the last write per key
+over those rows and the batch, and writes these days to a new folder.  Only
+then is the version committed, by one small file that names its days; readers
+take each day from its latest committed version.  A merge that stops halfway
+leaves the table as it was, and a DataFrame read before a merge keeps its
+files.  Superseded versions stay until storage housekeeping removes them
+(``superseded`` lists them).  A table needs a single writer, as any file table
+without a transaction log does.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +34,20 @@ DAY = "day"
 STORED_RANK = 0
 LOG_RANK = 1
 
+# One row per day of a committed version; a ``whole`` version replaces all before it.
+COMMITS = "version long, folder string, whole boolean, day string, columns string"
+
+
+def folders_in(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names below ``path`` that start with ``prefix``; none where the path does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n for n in names if n.startswith(prefix))
+
 
 @dataclass
 class KeyedTable:
@@ -49,65 +68,86 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return [*self.keys, *self.values, *self.order]
 
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/commits"
+
     def _layout(self, df: DataFrame) -> DataFrame:
         return df.select(*self.columns).withColumn(DAY, F.to_date(F.col(self.time)))
 
-    def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
-        """Write rows gathered by day and sorted by key.
+    def _write(self, rows: DataFrame) -> str:
+        """Write rows to a new version folder, gathered by day and sorted by key; returns its name.
 
         Adaptive execution splits a large day over several tasks and joins
         small ones, so files do not multiply with the tasks before.
         """
-        (df.hint("rebalance", DAY).sortWithinPartitions(DAY, *self.keys)
-         .write.mode(mode)
-         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-         .partitionBy(DAY).parquet(self.path))
+        folder = f"version-{uuid.uuid4().hex}"
+        (self._layout(rows).hint("rebalance", DAY).sortWithinPartitions(DAY, *self.keys)
+         .write.partitionBy(DAY).parquet(f"{self.path}/{folder}"))
+        return folder
+
+    def _commit(self, spark: SparkSession, folder: str, schema: StructType, whole: bool) -> None:
+        """Make a written version visible, by one file that appears at once."""
+        days = [n[len(DAY) + 1:] for n in folders_in(spark, f"{self.path}/{folder}", f"{DAY}=")]
+        last = 0
+        if self.exists(spark):
+            last = self._commits(spark).agg(F.max("version")).first()[0]
+        (spark.createDataFrame([(last + 1, folder, whole, day, schema.json()) for day in days or [None]], COMMITS)
+         .coalesce(1).write.mode("append").parquet(self.commits_path))
+
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(COMMITS).parquet(self.commits_path)
+
+    def _current(self, spark: SparkSession) -> dict[str, str]:
+        """The folder that holds each day now."""
+        commits = self._commits(spark)
+        base = commits.where("whole").agg(F.max("version").alias("base"))
+        live = commits.join(F.broadcast(base), F.col("version") >= F.coalesce("base", F.lit(0)))
+        latest = live.where("day IS NOT NULL").groupBy("day").agg(F.max_by("folder", "version").alias("folder"))
+        return {r.day: r.folder for r in latest.collect()}
+
+    def _read_days(self, spark: SparkSession, current: dict[str, str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self._commits(spark).select("columns").first()[0]))
+        if not current:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(
+            *[f"{self.path}/{folder}/{DAY}={day}" for day, folder in sorted(current.items())])
 
     def create(self, rows: DataFrame) -> None:
         """Replace the table with the last write per key of ``rows``."""
         keyed = rows.where(~has_null(self.keys))
-        self._write(self._layout(latest_per_key(keyed, self.keys, list(self.order),
-                                                [*self.values, *self.order])),
-                    "overwrite", dynamic=False)
+        table = latest_per_key(keyed, self.keys, list(self.order), [*self.values, *self.order])
+        self._commit(rows.sparkSession, self._write(table), table.select(*self.columns).schema, whole=True)
 
     def exists(self, spark: SparkSession) -> bool:
-        """True once a write has committed: the folder holds a day partition."""
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-        return any(st.getPath().getName().startswith(f"{DAY}=") for st in fs.listStatus(hpath))
-
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path).drop(DAY)
+        """True once a version has been committed."""
+        return bool(folders_in(spark, self.commits_path, "part-"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as committed now; later merges do not change what is read."""
+        return self._read_days(spark, self._current(spark))
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Version folders that no day is read from any more, those of stopped merges included."""
+        return sorted(set(folders_in(spark, self.path, "version-")) - set(self._current(spark).values()))
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``; rows with a NULL key are skipped (quarantine them first).
 
-        The batch is persisted while it is read twice (for the touched days,
-        then for the merge); a lost executor's blocks are recomputed from the
-        batch's own source.
+        The batch is read twice, for the touched days and for the merge:
+        callers persist it where it is costly to compute.
         """
         spark = batch.sparkSession
-        keyed = self._layout(batch.where(~has_null(self.keys))).persist()
-        try:
-            days = [r[DAY] for r in keyed.select(DAY).distinct().collect()]
-            if not days:
-                return
-            rows = keyed
-            if self.exists(spark):
-                stored = (spark.read.schema(keyed.schema).parquet(self.path)
-                          .where(F.col(DAY).isin(days)))
-                rows = stored.unionByName(keyed)
-            merged = latest_per_key(rows.drop(DAY), self.keys, list(self.order),
-                                    [*self.values, *self.order])
-            self._write(self._layout(merged), "overwrite", dynamic=True)
-        finally:
-            keyed.unpersist()
+        keyed = batch.where(~has_null(self.keys)).select(*self.columns)
+        days = {str(r[DAY]) for r in self._layout(keyed).select(DAY).distinct().collect()}
+        if not days:
+            return
+        rows = keyed
+        if self.exists(spark):
+            touched = {day: folder for day, folder in self._current(spark).items() if day in days}
+            rows = self._read_days(spark, touched).unionByName(keyed)
+        merged = latest_per_key(rows, self.keys, list(self.order), [*self.values, *self.order])
+        self._commit(spark, self._write(merged), keyed.schema, whole=False)
 
 
 COMPACTED = "_compacted"
@@ -141,18 +181,14 @@ class LayeredTable:
     def changes_path(self) -> str:
         return f"{self.path}/changes"
 
-    def _exists(self, spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath) and any(
-            st.getPath().getName().startswith(f"{CHANGE_BATCH}=") for st in fs.listStatus(hpath))
+    def _has_changes(self, spark: SparkSession) -> bool:
+        return bool(folders_in(spark, self.changes_path, f"{CHANGE_BATCH}="))
 
     def create(self, rows: DataFrame) -> None:
         self.base.create(rows)
 
     def exists(self, spark: SparkSession) -> bool:
-        return self.base.exists(spark) or self._exists(spark, self.changes_path)
+        return self.base.exists(spark) or self._has_changes(spark)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch's keyed rows as change set ``batch_id`` (replacing a retry's)."""
@@ -165,15 +201,13 @@ class LayeredTable:
     def compacted_through(self, spark: SparkSession) -> int | None:
         """The highest batch id already folded into the base, if any."""
         marker = f"{self.path}/{COMPACTED}"
-        try:
-            row = spark.read.parquet(marker).agg(F.max("through").alias("m")).first()
-        except Exception:
+        if not folders_in(spark, marker, "part-"):
             return None
-        return row.m if row else None
+        return spark.read.schema("through long").parquet(marker).agg(F.max("through")).first()[0]
 
     def pending(self, spark: SparkSession) -> DataFrame | None:
         """Change sets not yet in the base, or None."""
-        if not self._exists(spark, self.changes_path):
+        if not self._has_changes(spark):
             return None
         changes = spark.read.parquet(self.changes_path)
         done = self.compacted_through(spark)
@@ -194,7 +228,7 @@ class LayeredTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Fold pending change sets into the base, rewriting only the days they touch."""
-        if not self._exists(spark, self.changes_path):
+        if not self._has_changes(spark):
             return
         changes = spark.read.parquet(self.changes_path)
         done = self.compacted_through(spark)
@@ -203,7 +237,6 @@ class LayeredTable:
         through = changes.agg(F.max(CHANGE_BATCH).alias("m")).first().m
         if through is None:
             return
-        self.base.merge(changes.where(F.col(CHANGE_BATCH) <= F.lit(through))
-                        .drop(CHANGE_BATCH, DAY))
+        self.base.merge(changes.where(F.col(CHANGE_BATCH) <= F.lit(through)).drop(CHANGE_BATCH, DAY))
         (spark.createDataFrame([(int(through),)], "through long")
          .write.mode("append").parquet(f"{self.path}/{COMPACTED}"))

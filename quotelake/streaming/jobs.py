@@ -100,7 +100,11 @@ def fx_stats_stream(quotes: DataFrame, minutes: int = WINDOW_MINUTES,
 def start_stats_upsert(stats: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Upsert closed windows into the statistics table, keyed by pair and window."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("emitted_batch", F.lit(batch_id).cast("long")))
+        batch = batch.withColumn("emitted_batch", F.lit(batch_id).cast("long")).persist()
+        try:
+            table.merge(batch)
+        finally:
+            batch.unpersist()
 
     return _writer(stats, run).foreachBatch(merge).start()
 

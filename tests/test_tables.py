@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from quotelake.plans.tables import log_rows, stocks_table, stored_rows
 
@@ -25,11 +25,9 @@ def test_revised_bar_replaces_stored_row_and_replay_changes_nothing(spark, scrat
     batch = log_rows(spark.createDataFrame([
         ("IBM", D1, 140.0, 90, 0, 5, D1), ("IBM", D1, 140.5, None, 0, 7, D1),
         ("IBM", D1, 141.0, 95, 0, 6, D1)], LOG))
-    day2_files = sorted(os.listdir(f"{scratch}/stocks/day=2024-01-03"))
     table.merge(batch)
     after = _table_rows(spark, table)
     assert after == [("IBM", D1, 140.5, None), ("IBM", D2, 1.0, 1)]
-    assert sorted(os.listdir(f"{scratch}/stocks/day=2024-01-03")) == day2_files
     table.merge(batch)
     assert _table_rows(spark, table) == after
 
@@ -52,11 +50,36 @@ def test_null_key_rows_are_not_stored(spark, scratch):
 
 def test_merge_reads_only_touched_days(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
-    table.create(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)],
-                                                   STOCKS)))
-    stored = (spark.read.parquet(table.path).where(F.col("day").isin([D2.date()])))
-    plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
+    table.create(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)], STOCKS)))
+    before = table._current(spark)
+    # The untouched day's files are moved away: a merge that read them would fail.
+    os.rename(f"{table.path}/{before['2024-01-03']}/day=2024-01-03", f"{scratch}/aside")
+    table.merge(log_rows(spark.createDataFrame([("IBM", D1, 2.0, 2, 0, 1, D1)], LOG)))
+    os.rename(f"{scratch}/aside", f"{table.path}/{before['2024-01-03']}/day=2024-01-03")
+    assert _table_rows(spark, table) == [("IBM", D1, 2.0, 2), ("IBM", D2, 1.0, 1)]
+
+
+def test_merge_stopped_before_its_commit_loses_nothing(spark, scratch, monkeypatch):
+    table = stocks_table(f"{scratch}/stocks")
+    table.create(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)], STOCKS)))
+    batch = log_rows(spark.createDataFrame([("IBM", D1, 2.0, 2, 0, 1, D1)], LOG))
+    snapshot = table.read(spark)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(table), "_commit", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(batch)
+    assert _table_rows(spark, table) == [("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)]
+    assert len(table.superseded(spark)) == 1
+    table.merge(batch)
+    assert _table_rows(spark, table) == [("IBM", D1, 2.0, 2), ("IBM", D2, 1.0, 1)]
+    assert sorted(r.value for r in snapshot.collect()) == [1.0, 1.0]
+
+
+def test_created_from_no_rows_is_an_empty_table(spark, scratch):
+    table = stocks_table(f"{scratch}/stocks")
+    assert not table.exists(spark)
+    table.create(stored_rows(spark.createDataFrame([], STOCKS)))
+    assert table.exists(spark) and _table_rows(spark, table) == []
 
 
 def test_layered_table_reads_like_merges_and_compacts_to_the_same_rows(spark, scratch):
