@@ -109,8 +109,7 @@ def cmd_ingest(spark, args, feed: str) -> None:
         else:
             quotes, rejected = P.fx_quotes_of(polls_df)
             msgs = encode_fx_messages(quotes)
-        # A topic is one ordered partition: its messages go out from one task, in seq order.
-        write_kafka(msgs.repartition("topic").sortWithinPartitions("topic", "seq"), args.kafka_out)
+        write_kafka(msgs, args.kafka_out, order=("seq",))
         rejected.write.mode("overwrite").parquet(out.rejects)
         return
     if not args.stream:

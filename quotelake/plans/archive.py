@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.plans.common import FeedTables
 from quotelake.session import new_run_dir
 from quotelake.sinks.archive import write_archive
-from quotelake.sources.archive import parse_archive_lines, read_archive
+from quotelake.sources.archive import parse_archive_lines, read_archive, read_archive_lines
 
 
 def busiest_symbol(df: DataFrame) -> str | None:
@@ -40,3 +40,20 @@ def archive_roundtrip(spark: SparkSession, tables: str, symbol: str | None = Non
     if symbol is None:
         symbol = busiest_symbol(t.feed_log("stock").select(F.col("topic").alias("symbol")))
     return read_archive(spark, root, symbol)
+
+
+def compact_archive(lines: DataFrame, root: str, rejects: str) -> None:
+    """Write each distinct bar of ``symbol, line`` rows once below ``root``.
+
+    Lines without a readable time go to ``rejects`` as they are, repeats kept.
+    """
+    parsed = parse_archive_lines(lines, keep=("line",))
+    write_archive(parsed.where("time IS NOT NULL").select("symbol", "time", "value", "volume").distinct(), root)
+    parsed.where("time IS NULL").select("symbol", "line").write.parquet(rejects)
+
+
+def archive_compact(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole line archive rewritten without repeated or unreadable lines, read back."""
+    run = new_run_dir(spark, "archive_compact")
+    compact_archive(FeedTables(spark, tables).bar_archive(), f"{run}/archive", f"{run}/rejected")
+    return parse_archive_lines(read_archive_lines(spark, f"{run}/archive"))

@@ -41,6 +41,10 @@ class FeedTables:
         """Records of the feed's registered topics, landing copies included."""
         return select_topics(self.log(), feed_registry(self.registry(), feed))
 
+    def subscribed_log(self) -> DataFrame:
+        """Records of all registered topics, landing copies included."""
+        return select_topics(self.log(), self.registry().where("topic IS NOT NULL"))
+
     def stock_bars(self) -> DataFrame:
         return decode_stock_messages(self.feed_log(STOCK_FEED))
 

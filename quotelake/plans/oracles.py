@@ -224,48 +224,6 @@ SELECT topic, "partition", "offset", from_currency, to_currency, time, exchange_
 FROM fx_quotes
 WHERE time IS NOT NULL AND from_currency IS NOT NULL AND to_currency IS NOT NULL"""
 
-FX_LATE_QUOTES_SQL = f"""
-WITH {FX_QUOTES},
-keyed AS (SELECT *, CAST(floor(epoch_us("timestamp") / 60000000.0) AS BIGINT) AS arrival_batch
-          FROM fx_quotes
-          WHERE time IS NOT NULL AND from_currency IS NOT NULL AND to_currency IS NOT NULL),
-batches AS (SELECT arrival_batch, max(epoch_us(time)) AS batch_max FROM keyed GROUP BY 1),
-closing AS (
-  SELECT arrival_batch,
-         max(batch_max) OVER (ORDER BY arrival_batch
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 900000000
-           AS closing_us
-  FROM batches)
-SELECT from_currency, to_currency, time, exchange_rate, topic, "partition", "offset", "timestamp",
-       arrival_batch, make_timestamp(closing_us) AS watermark
-FROM keyed JOIN closing USING (arrival_batch)
-WHERE closing_us IS NOT NULL
-  AND epoch_us(time_bucket(INTERVAL 15 MINUTE, time, TIMESTAMP '1970-01-01') + INTERVAL 15 MINUTE)
-      <= closing_us"""
-
-FX_STATS_MULTIBATCH_SQL = f"""
-WITH {FX_QUOTES},
-keyed AS (SELECT *, CAST(floor(epoch_us("timestamp") / 60000000.0) AS BIGINT) AS arrival_batch
-          FROM fx_quotes
-          WHERE time IS NOT NULL AND from_currency IS NOT NULL AND to_currency IS NOT NULL),
-batches AS (SELECT arrival_batch, max(epoch_us(time)) AS batch_max FROM keyed GROUP BY 1),
-closing AS (
-  SELECT arrival_batch,
-         max(batch_max) OVER (ORDER BY arrival_batch
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 900000000
-           AS closing_us
-  FROM batches),
-kept AS (
-  SELECT keyed.* FROM keyed JOIN closing USING (arrival_batch)
-  WHERE closing_us IS NULL
-     OR epoch_us(time_bucket(INTERVAL 15 MINUTE, time, TIMESTAMP '1970-01-01')
-                 + INTERVAL 15 MINUTE) > closing_us),
-w AS ({window_stats('kept', 'from_currency, to_currency', 'exchange_rate',
-                    'time, "timestamp", "partition", "offset"')})
-SELECT start_time, end_time, from_currency, to_currency, max_value AS max_exchange_rate,
-       min_value AS min_exchange_rate, {CHANGE} AS change
-FROM w WHERE end_time <= (SELECT max(time) FROM keyed) - INTERVAL 15 MINUTE"""
-
 STOCK_WINDOW_STATS_SQL = f"""
 WITH {STOCK_BARS},
 writes AS (
@@ -415,6 +373,87 @@ SELECT symbol, time, value, volume FROM stock_bars"""
 
 STOCK_BARS_WITH_TIME_SQL = STOCK_BARS_ONLY_SQL + " WHERE time IS NOT NULL"
 
+STOCK_VALUE_IN_CURRENCIES_SQL = f"""
+WITH merged_bars AS ({STOCK_UPSERT_MERGE_SQL}),
+merged_rates AS ({FX_UPSERT_MERGE_SQL}),
+usable AS (
+  SELECT to_currency, time, exchange_rate FROM merged_rates
+  WHERE from_currency = 'USD' AND exchange_rate > 0 AND isfinite(exchange_rate)),
+valued AS (SELECT * FROM merged_bars CROSS JOIN (VALUES ('EUR'), ('RUB')) c(to_currency))
+SELECT v.symbol, v.time, v.to_currency, v.value, u.exchange_rate, u.time AS rate_time,
+       CAST(v.value AS DOUBLE) * CAST(u.exchange_rate AS DOUBLE) AS converted
+FROM valued v ASOF LEFT JOIN usable u ON v.to_currency = u.to_currency AND v.time >= u.time"""
+
+STOCK_BAR_GAPS_SQL = f"""
+WITH merged_bars AS ({STOCK_UPSERT_MERGE_SQL}),
+pairs AS (
+  SELECT symbol, time AS before_time,
+         lead(time) OVER (PARTITION BY symbol, CAST(time AS DATE) ORDER BY time) AS after_time
+  FROM merged_bars)
+SELECT symbol, before_time, after_time,
+       len(generate_series(before_time + INTERVAL 5 MINUTE, after_time - INTERVAL 1 MICROSECOND,
+                           INTERVAL 5 MINUTE)) AS missing_bars
+FROM pairs WHERE after_time > before_time + INTERVAL 5 MINUTE"""
+
+STOCK_TABLE_AUDIT_SQL = f"""
+WITH rebuilt AS ({STOCK_TABLE_REBUILD_SQL}),
+stored AS (SELECT symbol, {utc('time')} AS time, value, volume FROM stored_bars)
+SELECT coalesce(s.symbol, r.symbol) AS symbol, coalesce(s.time, r.time) AS time,
+       CASE WHEN s.symbol IS NULL THEN 'missing' WHEN r.symbol IS NULL THEN 'unlogged'
+            ELSE 'stale' END AS status,
+       s.value AS stored_value, s.volume AS stored_volume, r.value AS log_value, r.volume AS log_volume
+FROM stored s FULL JOIN rebuilt r ON s.symbol = r.symbol AND s.time = r.time
+WHERE s.symbol IS NULL OR r.symbol IS NULL
+   OR s.value IS DISTINCT FROM r.value OR s.volume IS DISTINCT FROM r.volume"""
+
+FEED_HEALTH_REPORT_SQL = f"""
+WITH {STOCK_BARS}, {FX_QUOTES},
+failed AS ({DECODE_FAILURES_SQL}), unkeyed AS ({UNKEYED_MESSAGES_SQL}),
+events AS (
+  SELECT symbol AS topic, "partition", "offset", time, false AS late FROM stock_bars
+  UNION ALL
+  SELECT topic, "partition", "offset", time, coalesce(time < "timestamp" - INTERVAL 15 MINUTE, false)
+  FROM fx_quotes),
+appended AS (
+  SELECT topic, count(*) AS n, count(DISTINCT ("partition", "offset")) AS records,
+         {utc('max("timestamp")')} AS last_append
+  FROM feed_messages GROUP BY topic),
+spans AS (
+  SELECT topic, sum(missing) AS missing FROM (
+    SELECT topic, max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+    FROM feed_messages GROUP BY topic, "partition") GROUP BY topic),
+timed AS (
+  SELECT topic, max(time) AS last_event, count(DISTINCT ("partition", "offset")) FILTER (late) AS late
+  FROM events GROUP BY topic)
+SELECT t.topic, t.feed, coalesce(a.records, 0) AS records, coalesce(a.n - a.records, 0) AS copies,
+       (SELECT count(*) FROM failed f WHERE f.topic = t.topic) AS failed,
+       (SELECT count(*) FROM unkeyed u WHERE u.topic = t.topic) AS unkeyed,
+       CAST(coalesce(s.missing, 0) AS BIGINT) AS missing_offsets, coalesce(e.late, 0) AS late,
+       a.last_append, e.last_event
+FROM feed_topics t LEFT JOIN appended a USING (topic) LEFT JOIN spans s USING (topic)
+LEFT JOIN timed e USING (topic)"""
+
+ARCHIVE_COMPACT_SQL = f"""
+WITH lines AS (SELECT symbol, {json_object('line')} AS j FROM bar_archive),
+bars AS (
+  SELECT symbol, {utc_time(field('j', 'time'))} AS time, {float32(field('j', 'value'))} AS value,
+         {int32(field('j', 'volume'))} AS volume
+  FROM lines)
+SELECT DISTINCT * FROM bars WHERE time IS NOT NULL"""
+
+TOPIC_REPLAY_SINCE_SQL = f"""
+WITH since AS (SELECT max("timestamp") - INTERVAL 24 HOUR AS t FROM feed_messages),
+starts AS (
+  SELECT topic, "partition", min("offset") AS start_offset FROM feed_messages
+  WHERE "timestamp" >= (SELECT t FROM since) GROUP BY ALL)
+SELECT m.topic, m."partition", m."offset", {utc('m."timestamp"')} AS "timestamp", m.value
+FROM feed_messages m JOIN starts s ON m.topic = s.topic AND m."partition" = s."partition"
+WHERE m."offset" >= s.start_offset AND m.topic IN (SELECT topic FROM feed_topics)"""
+
+RELAYED_TOPICS_SQL = """
+SELECT topic, topic AS key, value, "partition" AS source_partition, "offset" AS source_offset
+FROM feed_messages WHERE topic IN (SELECT topic FROM feed_topics)"""
+
 ORACLES = {
     "stock_decode": STOCK_DECODE_SQL,
     "stock_decode_stream": STOCK_DECODE_SQL,
@@ -432,8 +471,6 @@ ORACLES = {
     "fx_stats_stream": FX_STATS_STREAM_SQL,
     "fx_window_open_close": FX_WINDOW_OPEN_CLOSE_SQL,
     "fx_window_assign": FX_WINDOW_ASSIGN_SQL,
-    "fx_late_quotes": FX_LATE_QUOTES_SQL,
-    "fx_stats_multibatch": FX_STATS_MULTIBATCH_SQL,
     "stock_window_stats": STOCK_WINDOW_STATS_SQL,
     "intraday_valid": INTRADAY_VALID_SQL,
     "intraday_changed_snapshots": INTRADAY_CHANGED_SNAPSHOTS_SQL,
@@ -450,4 +487,13 @@ ORACLES = {
     "archive_roundtrip": ARCHIVE_ROUNDTRIP_SQL,
     "stock_archive_stream": STOCK_BARS_ONLY_SQL,
     "topic_roundtrip": STOCK_BARS_WITH_TIME_SQL,
+    "stock_archive_stream_restart": STOCK_BARS_ONLY_SQL,
+    "stock_value_in_currencies": STOCK_VALUE_IN_CURRENCIES_SQL,
+    "stock_bar_gaps": STOCK_BAR_GAPS_SQL,
+    "stock_table_audit": STOCK_TABLE_AUDIT_SQL,
+    "feed_health_report": FEED_HEALTH_REPORT_SQL,
+    "archive_compact": ARCHIVE_COMPACT_SQL,
+    "topic_replay_since": TOPIC_REPLAY_SINCE_SQL,
+    "topic_relay": RELAYED_TOPICS_SQL,
+    "topic_publish_stream": RELAYED_TOPICS_SQL,
 }

@@ -30,15 +30,16 @@ def read_archive_lines(spark: SparkSession, root: str, symbol: str | None = None
     return lines.select("symbol", F.col("value").alias("line"))
 
 
-def parse_archive_lines(lines: DataFrame) -> DataFrame:
+def parse_archive_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed bars from ``symbol, line`` rows.
 
     Each line is one JSON object with ``time``, ``value`` and ``volume``; an
     empty, truncated or non-object line gives a row whose three fields are NULL.
+    ``keep`` names further columns to carry along.
     """
-    staged = lines.select("symbol", json_field_map(F.col("line")).alias("_fields"))
+    staged = lines.select("symbol", *keep, json_field_map(F.col("line")).alias("_fields"))
     c = read_fields(F.col("_fields"), ARCHIVE_LINE)
-    return staged.select("symbol", *[c[f.name].alias(f.name) for f in ARCHIVE_LINE.fields])
+    return staged.select("symbol", *keep, *[c[f.name].alias(f.name) for f in ARCHIVE_LINE.fields])
 
 
 def read_archive(spark: SparkSession, root: str, symbol: str) -> DataFrame:

@@ -7,6 +7,7 @@ log, used for replays and tests).  Either can be read as a batch or a stream.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,25 @@ def select_topics(log: DataFrame, topics: list[str] | DataFrame) -> DataFrame:
     return log.where(in_list("topic", list(topics)))
 
 
+def records_from(log: DataFrame, start: str | dt.datetime | DataFrame) -> DataFrame:
+    """Records of the log at or above the start offset of their topic partition.
+
+    ``start`` is ``"earliest"``, ``"latest"`` (nothing that is already there),
+    a UTC time, for the lowest offset appended at or after it, or a DataFrame
+    of ``topic, partition, start_offset``.  A topic partition without a start
+    offset gives nothing.
+    """
+    if isinstance(start, str):
+        if start not in ("earliest", "latest"):
+            raise ValueError("a start is earliest, latest, a time or a table of offsets")
+        return log if start == "earliest" else log.where(F.lit(False))
+    if isinstance(start, dt.datetime):
+        start = (log.where(F.col("timestamp") >= F.lit(start)).groupBy("topic", "partition")
+                 .agg(F.min("offset").alias("start_offset")))
+    starts = start.groupBy("topic", "partition").agg(F.min("start_offset").alias("start_offset"))
+    return log.join(starts, ["topic", "partition"]).where("offset >= start_offset").select(log.columns)
+
+
 @dataclass
 class TopicSource:
     """Where the topic log comes from.
@@ -73,15 +93,21 @@ class TopicSource:
     max_offsets_per_trigger: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, topics: list[str]) -> DataFrame:
-        """Batch read of the subscribed topics."""
+    def read(self, spark: SparkSession, topics: list[str],
+             start: str | dt.datetime | DataFrame | None = None) -> DataFrame:
+        """Batch read of the subscribed topics.
+
+        Of a file log, from ``start`` (see ``records_from``; the default is the
+        whole log); Kafka applies ``starting_offsets`` itself.
+        """
         if self.format == "kafka":
             return (spark.read.format("kafka")
                     .option("kafka.bootstrap.servers", self.bootstrap_servers)
                     .option("subscribe", ",".join(topics))
                     .option("startingOffsets", self.starting_offsets)
                     .options(**self.options).load())
-        return select_topics(spark.read.schema(TOPIC_LOG).parquet(self.path), topics)
+        return records_from(select_topics(spark.read.schema(TOPIC_LOG).parquet(self.path), topics),
+                            start or "earliest")
 
     def read_stream(self, spark: SparkSession, topics: list[str],
                     primed: bool | None = None) -> DataFrame:

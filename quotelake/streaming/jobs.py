@@ -19,6 +19,7 @@ from quotelake.operators.decode import split_unkeyed
 from quotelake.operators.windows import WINDOW_MINUTES, duration, fx_window_stats
 from quotelake.sinks.archive import archive_records
 from quotelake.sinks.tables import KeyedTable, LayeredTable
+from quotelake.sinks.topics import MESSAGE_ORDER, write_kafka
 
 # Event-time delay after which a window is closed and late quotes are dropped.
 WATERMARK_MINUTES = 15
@@ -115,53 +116,39 @@ def start_archive(bars: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
             .partitionBy("symbol").start())
 
 
-def start_late_quotes(quotes: DataFrame, path: str, state: str, run: StreamRun,
-                      minutes: int = WINDOW_MINUTES,
-                      delay_minutes: int = WATERMARK_MINUTES) -> StreamingQuery:
-    """Side output of the quotes a watermarked window aggregation drops as late.
+def start_publish(records: DataFrame, run: StreamRun, path: str | None = None,
+                  bootstrap_servers: str | None = None) -> StreamingQuery:
+    """Publish a stream of log records to a Kafka cluster, or to a topic store at ``path``.
 
-    Mirrors Spark's rule for data batches: a quote is late when its window
-    ended at or before the watermark that closed windows in the previous
-    batch.  The running maximum event time and that watermark are kept per
-    batch id under ``state``, so a replayed batch sees the same values.
+    The store holds each message once: a repeated micro-batch replaces its own
+    output.  Kafka may receive the messages of an interrupted batch again.
     """
-    spark = quotes.sparkSession
-    delay_us = delay_minutes * 60 * 1_000_000
-    # Values after the last batch of this run; files are read only after a restart.
-    memo: dict[int, tuple[int | None, int | None]] = {}
-
-    def previous(batch_id: int):
-        if batch_id - 1 in memo:
-            return memo[batch_id - 1]
-        try:
-            rows = (spark.read.parquet(state).where(F.col(BATCH) < batch_id)
-                    .orderBy(F.desc(BATCH)).limit(1).collect())
-        except Exception:
-            rows = []
-        return (rows[0].max_time_us, rows[0].closing_us) if rows else (None, None)
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        max_prev, closing_prev = previous(batch_id)
-        closing_now = None if max_prev is None else max_prev - delay_us
-        window_end = F.unix_micros(F.window("time", duration(minutes)).end)
-        batch = batch.persist()
-        try:
-            late = batch.where(F.lit(closing_prev).isNotNull()
-                               & (window_end <= F.lit(closing_prev)))
-            write_batch_output(late.withColumn("watermark",
-                                               F.timestamp_micros(F.lit(closing_prev))),
-                               path, batch_id)
-            top = batch.agg(F.max(F.unix_micros("time")).alias("m")).first().m
-        finally:
-            batch.unpersist()
-        seen = [v for v in (max_prev, top) if v is not None]
-        new_max = max(seen) if seen else None
-        write_batch_output(spark.createDataFrame(
-            [(new_max, closing_now)], "max_time_us long, closing_us long"), state, batch_id)
-        memo.clear()
-        memo[batch_id] = (new_max, closing_now)
-
-    return _writer(quotes.where(F.col("time").isNotNull()), run).foreachBatch(split).start()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if bootstrap_servers:
+            write_kafka(batch, bootstrap_servers)
+        else:
+            gathered = batch.hint("rebalance", "topic").sortWithinPartitions("topic", *MESSAGE_ORDER)
+            write_batch_output(gathered, path, batch_id, ("topic",))
+
+    return _writer(records, run).foreachBatch(publish).start()
+
+
+def start_on_time(quotes: DataFrame, path: str, run: StreamRun, minutes: int = WINDOW_MINUTES,
+                  delay_minutes: int = WATERMARK_MINUTES) -> StreamingQuery:
+    """Write the ids of the quotes that reach their window before the watermark closes it.
+
+    Removing repeats per window under the watermark of ``fx_stats_stream``
+    drops exactly the quotes that come too late for the statistics.
+    """
+    ids = ["window", "topic", "partition", "offset"]
+    windowed = quotes.withWatermark("time", duration(delay_minutes)).select(
+        F.window("time", duration(minutes)).alias("window"), *ids[1:])
+    return start_file_sink(windowed.dropDuplicates(ids).select(*ids[1:]), path, run)
+
+
+def late_quotes(quotes: DataFrame, on_time: DataFrame) -> DataFrame:
+    """The quotes that the statistics left out: those whose ids are not among ``on_time``."""
+    return quotes.join(on_time, ["topic", "partition", "offset"], "left_anti")
 
 
 def run_to_end(query: StreamingQuery) -> None:

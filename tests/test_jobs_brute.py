@@ -1,11 +1,12 @@
 """Jobs without a SQL statement, checked against plain-Python versions or round trips."""
 
+import glob
 import json
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotelake.plans import polls, streams, topics
@@ -165,8 +166,13 @@ def test_relay_keys_by_topic_and_keeps_bytes(spark, tables):
     assert all(r.key == r.topic for r in rows)
 
 
-def test_relay_offsets_follow_input_order(spark, tables):
-    out = topics.relay_records(topics.FeedTables(spark, tables).log())
-    w = Window.partitionBy("topic").orderBy("timestamp", "offset")
-    bad = out.withColumn("prev", F.lag("timestamp").over(w)).where(F.col("prev") > F.col("timestamp"))
-    assert bad.count() == 0
+def test_topic_files_hold_messages_in_input_order(spark, tables, scratch):
+    log = topics.FeedTables(spark, tables).log()
+    shuffled = topics.relay_records(log).orderBy(F.xxhash64("topic", "offset"))
+    topics.write_topic_store(shuffled, f"{scratch}/topics")
+    files = glob.glob(f"{scratch}/topics/topic=*/*.parquet")
+    assert len(files) == len({os.path.dirname(f) for f in files})  # no file per topic and task
+    for name in files:
+        rows = pq.ParquetFile(name).read(columns=["timestamp", "partition", "offset"]).to_pylist()
+        places = [(r["timestamp"], r["partition"], r["offset"]) for r in rows]
+        assert places == sorted(places)

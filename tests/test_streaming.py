@@ -17,9 +17,9 @@ from quotelake.sources.topics import TopicSource
 from quotelake.streaming.jobs import (
     StreamRun,
     fx_stats_stream,
-    read_batches,
+    late_quotes,
     run_to_end,
-    start_late_quotes,
+    start_on_time,
     start_stats_upsert,
     start_upsert,
 )
@@ -61,6 +61,14 @@ def _quote_stream(spark, path):
     return quotes
 
 
+def _late(spark, scratch):
+    """What the stream over the scratch log leaves out as late."""
+    run_to_end(start_on_time(_quote_stream(spark, f"{scratch}/log"), f"{scratch}/on_time",
+                             StreamRun(f"{scratch}/ck_late")))
+    quotes, _ = split_unkeyed(decode_fx_messages(spark.read.parquet(f"{scratch}/log")), FX_KEY)
+    return late_quotes(quotes, spark.read.parquet(f"{scratch}/on_time"))
+
+
 def test_stream_closes_windows_and_drops_late_quotes(spark, scratch):
     _write_fx_files(spark, f"{scratch}/log", FILES)
     table = stats_table(f"{scratch}/stats")
@@ -72,10 +80,7 @@ def test_stream_closes_windows_and_drops_late_quotes(spark, scratch):
     assert got == {("EUR", "10:00"): (1.5, 1.0, 0.5), ("EUR", "10:15"): (2.0, 1.0, -0.5),
                    ("RUB", "10:00"): (100.0, 80.0, 0.25)}
 
-    run_to_end(start_late_quotes(_quote_stream(spark, f"{scratch}/log"), f"{scratch}/late",
-                                 f"{scratch}/late_state", StreamRun(f"{scratch}/ck_late")))
-    late = [(r.to_currency, r.time.strftime("%H:%M"), r.exchange_rate)
-            for r in read_batches(spark, f"{scratch}/late").collect()]
+    late = [(r.to_currency, r.time.strftime("%H:%M"), r.exchange_rate) for r in _late(spark, scratch).collect()]
     assert late == [("RUB", "10:03", 1.0)]
 
 
@@ -190,10 +195,10 @@ def test_service_fails_as_a_whole(spark, scratch, data_root):
     assert not any(q.isActive for q in service.queries)
 
 
-def test_late_quote_model_matches_what_spark_drops(spark, scratch):
+def test_late_quotes_are_what_the_statistics_leave_out(spark, scratch):
     import random
 
-    from quotelake.operators.windows import fx_window_stats_live, late_quotes
+    from quotelake.operators.windows import fx_window_stats
 
     rnd = random.Random(11)
     # Made-up quotes: 16 one-minute arrival slots, event time running ahead
@@ -226,15 +231,11 @@ def test_late_quote_model_matches_what_spark_drops(spark, scratch):
         "min_exchange_rate", "change").collect())
 
     quotes, _ = split_unkeyed(decode_fx_messages(spark.read.parquet(f"{scratch}/log")), FX_KEY)
-    late = late_quotes(quotes, cadence_minutes=1)
-    modelled = sorted(tuple(r) for r in fx_window_stats_live(quotes, cadence_minutes=1).collect())
+    late = _late(spark, scratch)
     assert late.count() > 0
-    assert streamed == modelled
-
-    run_to_end(start_late_quotes(_quote_stream(spark, f"{scratch}/log"), f"{scratch}/late",
-                                 f"{scratch}/late_state", StreamRun(f"{scratch}/ck_late")))
-    side = sorted(r.offset for r in read_batches(spark, f"{scratch}/late").collect())
-    assert side == sorted(r.offset for r in late.collect())
+    closed_until = max(r.time for r in quotes.collect()) - dt.timedelta(minutes=15)
+    kept = fx_window_stats(quotes.join(late.select("offset"), "offset", "left_anti"))
+    assert streamed == sorted(tuple(r) for r in kept.where(F.col("end_time") <= closed_until).collect())
 
 
 def test_file_log_started_from_latest_skips_present_files(spark, scratch):
