@@ -86,38 +86,36 @@ class KeyedTable:
          .write.partitionBy(DAY).parquet(f"{self.path}/{folder}"))
         return folder
 
-    def _commit(self, spark: SparkSession, folder: str, schema: StructType, whole: bool) -> None:
+    def _state(self, spark: SparkSession) -> tuple[int, dict[str, str], StructType | None]:
+        """The last committed version, the folder that holds each day now, and the table's columns."""
+        if not self.exists(spark):
+            return 0, {}, None
+        days = spark.read.schema(COMMITS).parquet(self.commits_path).groupBy("day").agg(
+            F.max("version").alias("version"), F.max_by("folder", "version").alias("folder"),
+            F.max_by("columns", "version").alias("columns"),
+            F.coalesce(F.max(F.when(F.col("whole"), F.col("version"))), F.lit(0)).alias("base")).collect()
+        last, base = max(days, key=lambda r: r.version), max(r.base for r in days)
+        current = {r.day: r.folder for r in days if r.day is not None and r.version >= base}
+        return last.version, current, StructType.fromJson(json.loads(last["columns"]))
+
+    def _commit(self, spark: SparkSession, folder: str, schema: StructType, version: int, whole: bool) -> None:
         """Make a written version visible, by one file that appears at once."""
         days = [n[len(DAY) + 1:] for n in folders_in(spark, f"{self.path}/{folder}", f"{DAY}=")]
-        last = 0
-        if self.exists(spark):
-            last = self._commits(spark).agg(F.max("version")).first()[0]
-        (spark.createDataFrame([(last + 1, folder, whole, day, schema.json()) for day in days or [None]], COMMITS)
+        (spark.createDataFrame([(version, folder, whole, day, schema.json()) for day in days or [None]], COMMITS)
          .coalesce(1).write.mode("append").parquet(self.commits_path))
 
-    def _commits(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(COMMITS).parquet(self.commits_path)
-
-    def _current(self, spark: SparkSession) -> dict[str, str]:
-        """The folder that holds each day now."""
-        commits = self._commits(spark)
-        base = commits.where("whole").agg(F.max("version").alias("base"))
-        live = commits.join(F.broadcast(base), F.col("version") >= F.coalesce("base", F.lit(0)))
-        latest = live.where("day IS NOT NULL").groupBy("day").agg(F.max_by("folder", "version").alias("folder"))
-        return {r.day: r.folder for r in latest.collect()}
-
-    def _read_days(self, spark: SparkSession, current: dict[str, str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._commits(spark).select("columns").first()[0]))
-        if not current:
+    def _read_days(self, spark: SparkSession, days: dict[str, str], schema: StructType) -> DataFrame:
+        if not days:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(
-            *[f"{self.path}/{folder}/{DAY}={day}" for day, folder in sorted(current.items())])
+            *[f"{self.path}/{folder}/{DAY}={day}" for day, folder in sorted(days.items())])
 
     def create(self, rows: DataFrame) -> None:
         """Replace the table with the last write per key of ``rows``."""
         keyed = rows.where(~has_null(self.keys))
         table = latest_per_key(keyed, self.keys, list(self.order), [*self.values, *self.order])
-        self._commit(rows.sparkSession, self._write(table), table.select(*self.columns).schema, whole=True)
+        version = self._state(rows.sparkSession)[0] + 1
+        self._commit(rows.sparkSession, self._write(table), table.select(*self.columns).schema, version, whole=True)
 
     def exists(self, spark: SparkSession) -> bool:
         """True once a version has been committed."""
@@ -125,11 +123,14 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as committed now; later merges do not change what is read."""
-        return self._read_days(spark, self._current(spark))
+        _, current, schema = self._state(spark)
+        if schema is None:
+            raise ValueError(f"no table has been written at {self.path}")
+        return self._read_days(spark, current, schema)
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """Version folders that no day is read from any more, those of stopped merges included."""
-        return sorted(set(folders_in(spark, self.path, "version-")) - set(self._current(spark).values()))
+        return sorted(set(folders_in(spark, self.path, "version-")) - set(self._state(spark)[1].values()))
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``; rows with a NULL key are skipped (quarantine them first).
@@ -142,12 +143,11 @@ class KeyedTable:
         days = {str(r[DAY]) for r in self._layout(keyed).select(DAY).distinct().collect()}
         if not days:
             return
-        rows = keyed
-        if self.exists(spark):
-            touched = {day: folder for day, folder in self._current(spark).items() if day in days}
-            rows = self._read_days(spark, touched).unionByName(keyed)
+        version, current, schema = self._state(spark)
+        touched = {day: folder for day, folder in current.items() if day in days}
+        rows = self._read_days(spark, touched, schema).unionByName(keyed) if touched else keyed
         merged = latest_per_key(rows, self.keys, list(self.order), [*self.values, *self.order])
-        self._commit(spark, self._write(merged), keyed.schema, whole=False)
+        self._commit(spark, self._write(merged), schema or keyed.schema, version + 1, whole=False)
 
 
 COMPACTED = "_compacted"

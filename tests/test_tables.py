@@ -51,7 +51,7 @@ def test_null_key_rows_are_not_stored(spark, scratch):
 def test_merge_reads_only_touched_days(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
     table.create(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)], STOCKS)))
-    before = table._current(spark)
+    _, before, _ = table._state(spark)
     # The untouched day's files are moved away: a merge that read them would fail.
     os.rename(f"{table.path}/{before['2024-01-03']}/day=2024-01-03", f"{scratch}/aside")
     table.merge(log_rows(spark.createDataFrame([("IBM", D1, 2.0, 2, 0, 1, D1)], LOG)))
