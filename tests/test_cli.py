@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from quotelake.cli import main, parser
+from quotelake.plans.tables import currencies_table, fx_upsert_merge
 
 
 def test_parser_knows_every_command():
@@ -25,4 +26,7 @@ def test_batch_ingest_and_upsert_commands(spark, data_root, scratch):
           "--stored", f"{tables}/stored_rates.parquet", "--quarantine", f"{scratch}/q",
           "--log", f"{tables}/feed_messages.parquet", "--registry", f"{tables}/feed_topics.parquet",
           "--checkpoint", f"{scratch}/ck"])
-    assert pq.read_table(f"{scratch}/currencies").num_rows > 0
+    written = currencies_table(f"{scratch}/currencies").read(spark)
+    expected = fx_upsert_merge(spark, tables)
+    assert written.select(expected.columns).exceptAll(expected).isEmpty()
+    assert written.count() == expected.count() > 0
