@@ -89,56 +89,18 @@ def cmd_job(spark, args) -> None:
 
 
 def cmd_ingest(spark, args, feed: str) -> None:
-
-    from quotelake.operators import responses as R
-    from quotelake.plans import polls as P
-    from quotelake.sinks.topics import as_log_records
+    from quotelake.plans import polls, streams
     from quotelake.sources.polls import read_fx_polls, read_intraday_polls
-    from quotelake.streaming.jobs import run_to_end, start_file_sink, StreamRun
-    from quotelake.streaming.state import judge_snapshots, number_messages, parsed_for_judging
+    from quotelake.streaming.jobs import StreamRun, run_to_end
 
-    out = P.IngestOutputs(topics=args.topics_out, rejects=args.rejects_out)
+    out = polls.IngestOutputs(topics=args.topics_out, rejects=args.rejects_out, kafka=args.kafka_out)
     read = read_intraday_polls if feed == "stock" else read_fx_polls
-    if not args.stream and args.kafka_out:
-        from quotelake.operators.encode import encode_fx_messages
-        from quotelake.sinks.topics import write_kafka
-
-        polls_df = read(spark, args.polls)
-        if feed == "stock":
-            msgs, rejected = P.stock_messages_of(polls_df)
-        else:
-            quotes, rejected = P.fx_quotes_of(polls_df)
-            msgs = encode_fx_messages(quotes)
-        write_kafka(msgs, args.kafka_out, order=("seq",))
-        rejected.write.mode("overwrite").parquet(out.rejects)
-        return
-    if not args.stream:
-        (P.publish_intraday if feed == "stock" else P.publish_fx)(read(spark, args.polls), out)
-        return
-    polls = read(spark, args.polls, stream=True, max_files_per_trigger=args.max_files_per_trigger)
-    if feed == "stock":
-        from quotelake.plans.streams import publish_judged
-
-        judged = judge_snapshots(parsed_for_judging(R.parse_intraday_responses(polls, keep=("body",))))
-        run_to_end(judged.writeStream.option("checkpointLocation", args.checkpoint)
-                   .trigger(**_trigger(args))
-                   .foreachBatch(lambda df, i: publish_judged(df, i, out.topics, out.rejects))
-                   .start())
-        return
-    from quotelake.operators.encode import fx_messages
-
-    parsed = R.parse_fx_responses(polls)
-    numbered = number_messages(fx_messages(R.extract_fx_quotes(R.valid_fx(parsed))),
-                               "topic string, key string, value string, poll_id long, "
-                               "polled_at timestamp")
-    records = as_log_records(numbered, headers=["poll_id"])
-    q1 = (records.writeStream.format("parquet").option("path", out.topics)
-          .option("checkpointLocation", f"{args.checkpoint}/topics").partitionBy("topic")
-          .trigger(**_trigger(args)).start())
-    q2 = start_file_sink(R.rejected_fx(parsed),
-                         out.rejects, StreamRun(f"{args.checkpoint}/rejects", _trigger(args)))
-    run_to_end(q1)
-    run_to_end(q2)
+    if args.stream:
+        start = streams.start_intraday_ingest if feed == "stock" else streams.start_fx_ingest
+        arriving = read(spark, args.polls, stream=True, max_files_per_trigger=args.max_files_per_trigger)
+        run_to_end(start(arriving, out, StreamRun(args.checkpoint, _trigger(args))))
+    else:
+        (polls.publish_intraday if feed == "stock" else polls.publish_fx)(read(spark, args.polls), out)
 
 
 def cmd_upsert(spark, args) -> None:
@@ -269,7 +231,7 @@ def parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=f"raw {feed} polls to topic messages")
         p.add_argument("--polls", required=True)
         p.add_argument("--topics-out", help="topic store folder")
-        p.add_argument("--kafka-out", help="Kafka bootstrap servers to publish to (batch)")
+        p.add_argument("--kafka-out", help="Kafka bootstrap servers to publish to instead")
         p.add_argument("--rejects-out", required=True)
         p.add_argument("--stream", action="store_true")
         p.add_argument("--checkpoint")

@@ -43,15 +43,14 @@ def fx_payload(from_currency: Column, to_currency: Column, rate: Column, time: C
     ))
 
 
-def snapshot_publish_base(accepted: DataFrame) -> DataFrame:
+def snapshot_publish_base(accepted: DataFrame, n_bars: str = "size(bars)") -> DataFrame:
     """Per accepted snapshot, ``seq_base``: bars published before it on its topic.
 
-    Snapshots publish in poll order per symbol, each with all of its bars, so
-    a bar's ``seq`` is ``seq_base + position``.  Computed per poll, before the
-    bars are exploded.
+    Snapshots publish in poll order per symbol, each with all of its bars
+    (the expression ``n_bars`` counts them), so a bar's ``seq`` is
+    ``seq_base + position``.  Computed per poll, before the bars are exploded.
     """
-    return running_total(accepted.withColumn("_n_bars", F.size("bars")), ["symbol"],
-                         ["polled_at", "poll_id"], "_n_bars", "seq_base").drop("_n_bars")
+    return running_total(accepted, ["symbol"], ["polled_at", "poll_id"], F.expr(n_bars), "seq_base")
 
 
 def encode_stock_messages(bars: DataFrame) -> DataFrame:
@@ -84,10 +83,16 @@ def fx_messages(quotes: DataFrame) -> DataFrame:
     )
 
 
-def encode_fx_messages(quotes: DataFrame) -> DataFrame:
+def encode_fx_messages(quotes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """``topic, key, value, poll_id, seq`` plus ``polled_at``.
 
-    ``seq`` ranks a topic's quotes by ``polled_at``, then ``poll_id``.
+    ``seq`` ranks a topic's quotes by ``polled_at``, then ``poll_id``.  It goes
+    on from the ``published`` messages that ``earlier`` names for a ``topic``.
     """
-    ranked = running_total(fx_messages(quotes), ["topic"], ["polled_at", "poll_id"], F.lit(1), "seq")
-    return ranked.select("topic", "key", "value", "poll_id", "seq", "polled_at")
+    messages = fx_messages(quotes).withColumn("n", F.lit(1).cast("long"))
+    if earlier is not None:
+        messages = messages.unionByName(earlier.select(
+            "topic", F.timestamp_seconds(F.lit(0)).alias("polled_at"), F.col("published").alias("n")),
+            allowMissingColumns=True)
+    ranked = running_total(messages, ["topic"], ["polled_at", "poll_id"], "n", "seq")
+    return ranked.where(F.col("value").isNotNull()).select("topic", "key", "value", "poll_id", "seq", "polled_at")

@@ -17,8 +17,8 @@ from quotelake.operators.encode import (
 from quotelake.operators.windows import fx_window_stats
 from quotelake.plans.common import FeedTables
 from quotelake.schemas import FX_KEY, STOCK_KEY
-from quotelake.session import checkpointed, new_run_dir
-from quotelake.sinks.topics import as_log_records, read_topic_store, write_topic_store
+from quotelake.session import new_run_dir
+from quotelake.sinks.topics import as_log_records, read_topic_store, write_kafka, write_topic_store
 
 POLL_COLUMNS = ["poll_id", "symbol", "polled_at", "marker"]
 
@@ -65,29 +65,54 @@ def rejected_fx(spark: SparkSession, tables: str) -> DataFrame:
     return R.rejected_fx(R.parse_fx_responses(FeedTables(spark, tables).fx_polls()))
 
 
-def accepted_snapshots(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)`` polls; ``accepted`` keeps the bars and ``seq_base``.
+def accepted_snapshots(polls: DataFrame, earlier: DataFrame | None = None,
+                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(accepted, rejected, progress)`` of intraday polls; ``accepted`` has the bars and ``seq_base``.
 
-    The freshness rule and the publish numbering each read the polls twice
-    (rows and per-bucket summaries), and rejects read them again, so the
-    parsed polls are checkpointed to the shared folder once.
+    ``progress`` holds each symbol's last valid ``marker`` and the number of
+    bars ``published``.  Given as ``earlier`` with the polls that follow, it
+    makes them go on from there.  The parsed polls are written once to the
+    shared folder; freshness and numbering read their narrow columns alone,
+    and the bars are read once, for the polls accepted.
     """
-    parsed = checkpointed(R.parse_intraday_responses(polls))
-    judged = R.changed_snapshots(R.valid_intraday(parsed))
-    accepted = snapshot_publish_base(judged.where("accepted"))
-    return accepted, R.rejected_intraday(parsed, judged)
+    spark = polls.sparkSession
+    parsed = R.parse_intraday_responses(polls)
+    parsed = parsed.select("*", R.intraday_reason(parsed).alias("reason"),
+                           F.size("bars").cast("long").alias("n_bars"),
+                           F.monotonically_increasing_id().alias("row"))
+    path = new_run_dir(spark, "parsed_polls")
+    parsed.write.parquet(path)
+    parsed = spark.read.schema(parsed.schema).parquet(path)
+
+    narrow = ["row", "poll_id", "symbol", "polled_at", "marker", "notice", "n_bars"]
+    valid = parsed.where(F.col("reason").isNull()).select(*narrow)
+    if earlier is not None:
+        # One row per symbol, before all polls, stands for what was published earlier.
+        valid = valid.unionByName(earlier.select(
+            "symbol", "marker", F.timestamp_seconds(F.lit(0)).alias("polled_at"),
+            F.col("published").alias("n_bars")), allowMissingColumns=True)
+    judged = R.changed_snapshots(valid).withColumn("accepted", F.col("accepted") | F.col("row").isNull())
+    numbered = snapshot_publish_base(judged.where("accepted"), "n_bars").select("row", "seq_base")
+    accepted = parsed.select("row", *POLL_COLUMNS, "bars").join(numbered, "row").drop("row")
+    unchanged = judged.where(~F.col("accepted")).withColumn("reason", F.lit("unchanged"))
+    rejects = ["poll_id", "symbol", "polled_at", "reason", "notice"]
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*rejects).union(unchanged.select(*rejects))
+    progress = judged.groupBy("symbol").agg(
+        F.max_by("marker", F.struct("polled_at", "poll_id")).alias("marker"),
+        F.sum(F.when(F.col("accepted"), F.col("n_bars")).otherwise(0)).alias("published"))
+    return accepted, rejected, progress
 
 
 def intraday_flatten(spark: SparkSession, tables: str) -> DataFrame:
     """One row per bar of each accepted snapshot, typed."""
-    accepted, _ = accepted_snapshots(FeedTables(spark, tables).intraday_polls())
+    accepted, _, _ = accepted_snapshots(FeedTables(spark, tables).intraday_polls())
     return R.flatten_bars(accepted).select("poll_id", "bar_key", "symbol", "time", "value",
                                            "volume")
 
 
 def intraday_ordered(spark: SparkSession, tables: str) -> DataFrame:
     """Bars of accepted snapshots numbered oldest first within their poll."""
-    accepted, _ = accepted_snapshots(FeedTables(spark, tables).intraday_polls())
+    accepted, _, _ = accepted_snapshots(FeedTables(spark, tables).intraday_polls())
     return R.flatten_bars(accepted).select("poll_id", "position", "bar_key", "symbol", "time",
                                            "value", "volume")
 
@@ -105,15 +130,16 @@ def fx_quote_extract(spark: SparkSession, tables: str) -> DataFrame:
                          "exchange_rate")
 
 
-def stock_messages_of(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(messages, rejected)``: the intraday ingest up to publishing."""
-    accepted, rejected = accepted_snapshots(polls)
-    return encode_stock_messages(R.flatten_bars(accepted, keep=("seq_base",))), rejected
+def stock_messages_of(polls: DataFrame, earlier: DataFrame | None = None,
+                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(messages, rejected, progress)``: the intraday ingest up to publishing."""
+    accepted, rejected, progress = accepted_snapshots(polls, earlier)
+    return encode_stock_messages(R.flatten_bars(accepted, keep=("seq_base",))), rejected, progress
 
 
 def stock_message_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Each ordered bar of an accepted snapshot as a stock message, in publish order."""
-    msgs, _ = stock_messages_of(FeedTables(spark, tables).intraday_polls())
+    msgs, _, _ = stock_messages_of(FeedTables(spark, tables).intraday_polls())
     return msgs.drop("polled_at")
 
 
@@ -125,16 +151,24 @@ def fx_message_encode(spark: SparkSession, tables: str) -> DataFrame:
 
 @dataclass
 class IngestOutputs:
-    """Where an ingest publishes: a topic store and a reject table."""
+    """Where an ingest publishes: a topic store, or the Kafka cluster named, and a reject table."""
 
-    topics: str
+    topics: str | None
     rejects: str
+    kafka: str | None = None
 
 
 STOCK_HEADERS = ["poll_id", "position"]
 FX_HEADERS = ["poll_id"]
 
 
+def _publish(messages: DataFrame, headers: list[str], out: IngestOutputs, mode: str) -> None:
+    if out.kafka:
+        write_kafka(messages, out.kafka, order=("seq",))
+    else:
+        write_topic_store(as_log_records(messages, headers=headers), out.topics, mode)
+
+
 def publish_intraday(polls: DataFrame, out: IngestOutputs, mode: str = "overwrite") -> None:
     """Validate, skip unchanged snapshots, flatten, order, encode and publish.
 
@@ -143,16 +177,15 @@ def publish_intraday(polls: DataFrame, out: IngestOutputs, mode: str = "overwrit
     to ``out.rejects`` with their reason.  The same polls always publish the
     same messages, so a rerun in overwrite mode is idempotent.
     """
-    msgs, rejected = stock_messages_of(polls)
-    write_topic_store(as_log_records(msgs, headers=STOCK_HEADERS), out.topics, mode)
+    msgs, rejected, _ = stock_messages_of(polls)
+    _publish(msgs, STOCK_HEADERS, out, mode)
     rejected.write.mode(mode).parquet(out.rejects)
 
 
 def publish_fx(polls: DataFrame, out: IngestOutputs, mode: str = "overwrite") -> None:
     """Validate, extract and publish every FX quote on its pair's topic."""
     quotes, rejected = fx_quotes_of(polls)
-    write_topic_store(as_log_records(encode_fx_messages(quotes), headers=FX_HEADERS),
-                      out.topics, mode)
+    _publish(encode_fx_messages(quotes), FX_HEADERS, out, mode)
     rejected.write.mode(mode).parquet(out.rejects)
 
 

@@ -9,6 +9,7 @@ rows instead of adding them again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.operators.decode import split_unkeyed
 from quotelake.operators.windows import WINDOW_MINUTES, duration, fx_window_stats
 from quotelake.sinks.archive import archive_records
-from quotelake.sinks.tables import KeyedTable, LayeredTable
-from quotelake.sinks.topics import MESSAGE_ORDER, write_kafka
+from quotelake.sinks.tables import KeyedTable, LayeredTable, folders_in
+from quotelake.sinks.topics import MESSAGE_ORDER, as_log_records, write_kafka
 
 # Event-time delay after which a window is closed and late quotes are dropped.
 WATERMARK_MINUTES = 15
@@ -127,12 +128,46 @@ def start_publish(records: DataFrame, run: StreamRun, path: str | None = None,
         if bootstrap_servers:
             write_kafka(batch, bootstrap_servers)
         else:
-            gathered = batch.hint("rebalance", "topic").sortWithinPartitions("topic", *MESSAGE_ORDER)
-            write_batch_output(gathered, path, batch_id, ("topic",))
+            _store_batch(batch, path, batch_id)
 
     return _writer(records, run).foreachBatch(publish).start()
 
 
+def publish_batch(messages: DataFrame, headers: list[str], batch_id: int, path: str | None,
+                  bootstrap_servers: str | None = None) -> None:
+    """Publish one micro-batch's numbered messages, to Kafka or to the topic store at ``path``."""
+    if bootstrap_servers:
+        write_kafka(messages, bootstrap_servers, order=("seq",))
+    else:
+        _store_batch(as_log_records(messages, headers=headers), path, batch_id)
+
+
+def _store_batch(records: DataFrame, path: str, batch_id: int) -> None:
+    gathered = records.hint("rebalance", "topic").sortWithinPartitions("topic", *MESSAGE_ORDER)
+    write_batch_output(gathered, path, batch_id, ("topic",))
+
+
+def start_ingest(polls: DataFrame, ingest: Callable[[DataFrame, int, DataFrame | None], DataFrame],
+                 run: StreamRun) -> StreamingQuery:
+    """Run a batch ingest on each micro-batch, going on from where the one before stopped.
+
+    ``ingest(batch, batch_id, earlier)`` writes its outputs and returns its
+    progress: one row per symbol or topic, which the next micro-batch is given
+    as ``earlier`` (None at first).  Progress is kept beside the checkpoint's
+    own files by batch id, so a repeated micro-batch starts from the same place.
+    """
+    kept = f"{run.checkpoint}/progress"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = [int(name.split("=")[1]) for name in folders_in(spark, kept, f"{BATCH}=")]
+        last = max((i for i in done if i < batch_id), default=None)
+        earlier = None if last is None else spark.read.parquet(f"{kept}/{BATCH}={last}")
+        write_batch_output(ingest(batch, batch_id, earlier).coalesce(1), kept, batch_id)
+
+    return _writer(polls, run).foreachBatch(step).start()
+
+
 def start_on_time(quotes: DataFrame, path: str, run: StreamRun, minutes: int = WINDOW_MINUTES,
                   delay_minutes: int = WATERMARK_MINUTES) -> StreamingQuery:
     """Write the ids of the quotes that reach their window before the watermark closes it.

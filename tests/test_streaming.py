@@ -5,14 +5,15 @@ import json
 
 from pyspark.sql import functions as F
 
-from quotelake.operators import responses as R
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages, split_unkeyed
-from quotelake.operators.encode import fx_payload
-from quotelake.plans.streams import stats_table
+from quotelake.operators.encode import encode_fx_messages, fx_payload
+from quotelake.plans.polls import IngestOutputs, fx_quotes_of, stock_messages_of
+from quotelake.plans.streams import start_fx_ingest, start_intraday_ingest, stats_table
 from quotelake.plans.tables import log_rows, stocks_table
 from quotelake.schemas import FX_KEY, STOCK_KEY
 from quotelake.sinks.tables import KeyedTable
-from quotelake.sources.polls import read_intraday_polls
+from quotelake.sinks.topics import read_topic_store
+from quotelake.sources.polls import read_fx_polls, read_intraday_polls
 from quotelake.sources.topics import TopicSource
 from quotelake.streaming.jobs import (
     StreamRun,
@@ -23,7 +24,6 @@ from quotelake.streaming.jobs import (
     start_stats_upsert,
     start_upsert,
 )
-from quotelake.streaming.state import judge_snapshots, parsed_for_judging
 
 D = dt.datetime(2024, 1, 2)
 TOPICS = ["USD_and_EUR", "USD_and_RUB"]
@@ -113,38 +113,49 @@ def _snapshot(marker):
                                                                       "5. volume": "1"}}})
 
 
-def test_freshness_state_survives_a_restart(spark, scratch):
+def _sorted(df, *columns):
+    return sorted(map(tuple, df.select(*columns).collect()), key=repr)
+
+
+def test_intraday_ingest_goes_on_after_a_restart_as_one_batch_would(spark, scratch):
     # Made-up polls: snapshot markers in a fixed sequence, with a quota notice among them.
     markers = ["A", "A", None, "A", "B", "A", "C", "C"]
-    rows = [(i + 1, sym, D + dt.timedelta(minutes=i), _snapshot(m) if m else '{"Note": "busy"}')
-            for i, m in enumerate(markers) for sym in ("IBM", "AAPL")]
-    rows = [(r[0] * 10 + (sym == "AAPL"), sym, r[2], r[3]) for r, sym in
-            zip(rows, [x[1] for x in rows])]
+    rows = [(i * 2 + k, sym, D + dt.timedelta(minutes=i), _snapshot(m) if m else '{"Note": "busy"}')
+            for i, m in enumerate(markers) for k, sym in enumerate(("IBM", "AAPL"))]
     schema = "poll_id long, symbol string, polled_at timestamp, body string"
-    polls_dir = f"{scratch}/polls"
-    out = f"{scratch}/accepted"
-
-    def run():
-        polls = read_intraday_polls(spark, polls_dir, stream=True, max_files_per_trigger=1)
-        judged = judge_snapshots(parsed_for_judging(R.parse_intraday_responses(polls,
-                                                                               keep=("body",))))
-        accepted = judged.where(F.col("reason").isNull()).select("poll_id")
-        run_to_end(accepted.writeStream.format("parquet").option("path", out)
-                   .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True)
-                   .start())
-
-    half = len(rows) // 2
-    spark.createDataFrame(rows[:5], schema).coalesce(1).write.mode("append").parquet(polls_dir)
-    spark.createDataFrame(rows[5:half], schema).coalesce(1).write.mode("append").parquet(polls_dir)
-    run()
-    spark.createDataFrame(rows[half:], schema).coalesce(1).write.mode("append").parquet(polls_dir)
-    run()
-    got = sorted(r.poll_id for r in spark.read.parquet(out).collect())
-    batch = R.changed_snapshots(R.valid_intraday(R.parse_intraday_responses(
-        spark.createDataFrame(rows, schema))))
-    expected = sorted(r.poll_id for r in batch.where("accepted").collect())
-    assert got == expected
-    assert len(expected) == 8
+    out = IngestOutputs(f"{scratch}/topics", f"{scratch}/rejects")
+    for parts in ([rows[:5], rows[5:8]], [rows[8:]]):
+        for part in parts:
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/polls")
+        polls = read_intraday_polls(spark, f"{scratch}/polls", stream=True, max_files_per_trigger=1)
+        run_to_end(start_intraday_ingest(polls, out, StreamRun(f"{scratch}/ck")))
+    messages, rejected, _ = stock_messages_of(spark.createDataFrame(rows, schema))
+    got = read_topic_store(spark, out.topics, "poll_id bigint, position int")
+    assert _sorted(got, "topic", "offset", "poll_id", "position") == _sorted(
+        messages, "topic", "seq", "poll_id", "position")
+    assert messages.count() == 8
+    assert _sorted(spark.read.parquet(out.rejects), *rejected.columns) == _sorted(rejected, *rejected.columns)
+    assert rejected.count() == 8
+
+
+def test_fx_ingest_goes_on_numbering_after_a_restart(spark, scratch):
+    # Made-up polls: quotes of two pairs, with a quota notice among them.
+    def body(i):
+        return json.dumps({"Realtime Currency Exchange Rate": {
+            "1. From_Currency Code": "USD", "3. To_Currency Code": "EUR", "5. Exchange Rate": str(i),
+            "6. Last Refreshed": "2024-01-02 10:00:00"}}) if i != 3 else '{"Note": "busy"}'
+
+    rows = [(i, "USD", ("EUR", "RUB")[i % 3 == 0], D + dt.timedelta(minutes=i), body(i)) for i in range(12)]
+    schema = "poll_id long, from_currency string, to_currency string, polled_at timestamp, body string"
+    out = IngestOutputs(f"{scratch}/topics", f"{scratch}/rejects")
+    for part in (rows[:5], rows[5:8], rows[8:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/polls")
+        run_to_end(start_fx_ingest(read_fx_polls(spark, f"{scratch}/polls", stream=True), out,
+                                   StreamRun(f"{scratch}/ck")))
+    got = read_topic_store(spark, out.topics, "poll_id bigint")
+    expected = encode_fx_messages(fx_quotes_of(spark.createDataFrame(rows, schema))[0])
+    assert _sorted(got, "topic", "offset", "poll_id") == _sorted(expected, "topic", "seq", "poll_id")
+    assert [r.poll_id for r in spark.read.parquet(out.rejects).collect()] == [3]
 
 
 def test_archive_stream_neither_loses_nor_repeats_lines_across_a_restart(spark, scratch):
