@@ -25,6 +25,8 @@ from quotelake.sinks.topics import MESSAGE_ORDER, as_log_records, write_kafka
 # Event-time delay after which a window is closed and late quotes are dropped.
 WATERMARK_MINUTES = 15
 BATCH = "batch"
+# Files that a micro-batch may add to a symbol of the archive: enough tasks for the busiest symbol.
+ARCHIVE_FILES = 8
 
 
 @dataclass
@@ -112,8 +114,15 @@ def start_stats_upsert(stats: DataFrame, table: KeyedTable, run: StreamRun) -> S
 
 
 def start_archive(bars: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
-    """Append a bar stream to the line archive, one text folder per symbol."""
-    return (_writer(archive_records(bars), run).format("text").option("path", root)
+    """Append a bar stream to the line archive, one text folder per symbol.
+
+    A symbol's lines are dealt to ``ARCHIVE_FILES`` tasks at most, so a
+    micro-batch adds no more files than that to its folder, however many tasks
+    read the stream.
+    """
+    lines = archive_records(bars)
+    lines = lines.repartition("symbol", F.pmod(F.xxhash64("value"), F.lit(ARCHIVE_FILES)))
+    return (_writer(lines, run).format("text").option("path", root)
             .partitionBy("symbol").start())
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -185,6 +186,20 @@ def test_archive_stream_neither_loses_nor_repeats_lines_across_a_restart(spark,
     assert got == sorted((sym, i, i * 1.5, i) for i in range(8) for sym in ("IBM", "AAPL"))
 
 
+def test_archive_files_do_not_multiply_with_the_tasks_of_a_batch(spark, scratch):
+    from quotelake.streaming.jobs import ARCHIVE_FILES, start_archive
+
+    log = f"{scratch}/log"
+    rows = spark.range(0, 800, numPartitions=40).select(
+        F.lit("IBM").alias("symbol"), F.timestamp_seconds("id").alias("time"),
+        F.col("id").cast("float").alias("value"), F.lit(1).alias("volume"))
+    rows.write.parquet(log)
+    stream = spark.readStream.schema(rows.schema).parquet(log).repartition(40)
+    run_to_end(start_archive(stream, f"{scratch}/archive", StreamRun(f"{scratch}/ck")))
+    assert len(list(Path(f"{scratch}/archive/symbol=IBM").glob("*.txt"))) <= ARCHIVE_FILES
+    assert spark.read.text(f"{scratch}/archive").count() == 800
+
+
 def test_service_fails_as_a_whole(spark, scratch, data_root):
     import pytest
 
