@@ -30,3 +30,14 @@ def test_batch_ingest_and_upsert_commands(spark, data_root, scratch):
     expected = fx_upsert_merge(spark, tables)
     assert written.select(expected.columns).exceptAll(expected).isEmpty()
     assert written.count() == expected.count() > 0
+
+
+def test_streamed_ingest_command_publishes_what_the_batch_command_does(spark, data_root, scratch):
+    polls = ["--polls", f"{data_root}/sf0.001/fx_polls.parquet"]
+    main(["ingest-fx", *polls, "--topics-out", f"{scratch}/batch", "--rejects-out", f"{scratch}/batch-rejects"])
+    main(["ingest-fx", *polls, "--topics-out", f"{scratch}/stream", "--rejects-out", f"{scratch}/stream-rejects",
+          "--stream", "--checkpoint", f"{scratch}/ck"])
+    for columns, kind in ((("topic", "offset", "poll_id"), ""), (("poll_id", "reason"), "-rejects")):
+        batch, stream = (spark.read.parquet(f"{scratch}/{way}{kind}").select(*columns) for way in ("batch", "stream"))
+        assert batch.count() == stream.count() > 0
+        assert batch.exceptAll(stream).isEmpty()
