@@ -3,8 +3,9 @@
 Patterns find assignments, access keys and long hexadecimal strings.  Other
 long strings are candidates: a window slides over each, and its Shannon
 entropy is updated from the counts of the characters that enter and leave.  A
-window too random for its character class gives the string away, unless an
-allow-list names it.  All of it is column expressions.
+window too random for its character class gives the string away.  Parts of a
+path that an allow-list names are not measured; what stands beside them is.
+All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ ENTROPY_CLASSES = (
     EntropyClass(r"\b(?=[a-f]*[0-9])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{16,}|[0-9A-F]{16,})\b", 16, 2.9),
     EntropyClass(r"(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}", 20, 3.7),
 )
-# Identifiers that look random but open nothing: UUIDs, versioned paths, dates run together.
-ALLOWED = (r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$", r"^(?:/?[A-Za-z]+[0-9]{0,2}/)+[A-Za-z0-9]*$",
-           r"^(?:19|20)[0-9]{2}[0-9_-]*$")
+# Parts between slashes that open nothing: UUIDs, words with a version, dates run together.
+ALLOWED = (r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
+           r"^(?:[A-Z]?[a-z]+|[A-Z]+)(?:[A-Z][a-z]+){0,5}[0-9]{0,2}$", r"^(?:19|20)[0-9]{2}[0-9_-]*$")
 
 
 def spans_of(text: Column, pattern: str, kind: str) -> Column:
@@ -119,11 +120,15 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def suspect(kind: EntropyClass) -> Column:
         def random(span: Column) -> Column:
-            listed = F.lit(False)
-            for pattern in allowed:
-                listed = listed | span["found"].rlike(pattern)
+            def unlisted(part: Column) -> Column:
+                listed = F.lit(False)
+                for pattern in allowed:
+                    listed = listed | part.rlike(pattern)
+                return ~listed
+
+            left = F.array_join(F.filter(F.split(span["found"], "/"), unlisted), "/")
             known = F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-            return ~listed & ~known & (max_entropy(span["found"], kind.window) >= kind.min_bits)
+            return ~known & (max_entropy(left, kind.window) >= kind.min_bits)
 
         return F.filter(spans_of(content, kind.pattern, "entropy"), random)
 
