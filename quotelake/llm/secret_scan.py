@@ -36,8 +36,10 @@ class EntropyClass:
 
 # Random windows of these sizes lie above the limits nearly always; words and counters below.
 ENTROPY_CLASSES = (
-    EntropyClass(r"\b(?=[a-f]*[0-9])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{16,}|[0-9A-F]{16,})\b", 16, 2.9),
+    EntropyClass(r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{16,}|[0-9A-F]{16,})\b", 16, 2.9),
     EntropyClass(r"(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}", 20, 3.7),
+    EntropyClass(r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}+(?![A-Z])", 20, 3.4),
+    EntropyClass(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}+(?![a-z])", 20, 3.3),
 )
 # Parts between slashes that open nothing: UUIDs, words with a version, dates run together.
 ALLOWED = (r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
