@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
+from quotelake.llm.text import row_key
 from quotelake.session import checkpointed
 
 SHINGLE_WORDS = 4
@@ -151,10 +152,18 @@ def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one of the smallest id.
 
-    All columns stay.  Of rows that share this id, one stays.
+    All columns stay.  Different texts are told apart whatever their ids, so
+    null and repeated ids lose nothing; a null id is kept only where its group
+    has no other.  Of rows equal in id and text, one stays.
     """
-    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
-    firsts = found.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(
-        F.col("component_id").alias("_first")).distinct()
-    kept = docs.join(firsts, F.col(doc_id).eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates([doc_id])
+    texts = docs.select(F.xxhash64(text).alias("_text"), F.col(text).alias("content"))
+    groups = near_duplicates(texts, "_text", "content", shingle_words, max_bits).select(
+        "_text", F.col("component_id").alias("_group")).distinct()
+    # Nulls sort first, so the flag puts them behind all ids.
+    first = F.min(F.struct(F.col("key.id").isNull().alias("unnamed"), "key")).alias("first")
+    of_text = docs.select(row_key(doc_id, text).alias("key")).groupBy(F.col("key.text").alias("_text")).agg(first)
+    firsts = of_text.join(groups, "_text").groupBy("_group").agg(F.min("first").alias("first")).select(
+        F.col("first.key").alias("_first"))
+    rows = docs.withColumn("_row", row_key(doc_id, text))
+    kept = rows.join(firsts, F.col("_row").eqNullSafe(F.col("_first")), "left_semi")
+    return kept.dropDuplicates(["_row"]).drop("_row")

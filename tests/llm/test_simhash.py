@@ -73,3 +73,14 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 8]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids_lose_no_text(spark):
+    docs = spark.createDataFrame([
+        (None, "red apples grow on old trees"), (None, "seven ships left the harbour"), (None, "seven ships left the harbour"),
+        (1, "rain fell all night long"), (1, "the clock struck two"), (0, "the clock struck two"),
+        (7, "red apples grow on old trees"), (None, None)], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_first(docs).collect()]
+    assert len(kept) == 5
+    assert set(kept) == {(7, "red apples grow on old trees"), (None, "seven ships left the harbour"),
+                         (1, "rain fell all night long"), (0, "the clock struck two"), (None, None)}
