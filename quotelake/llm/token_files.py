@@ -115,10 +115,13 @@ class WordEncoder:
             self._known[piece] = self._known[stem] + self._known[mark]
 
     def _stem(self, piece: str) -> tuple[str, str]:
-        """A piece without the comma or full stop after its last letter, in lower case where that changes nothing."""
+        """A piece without the comma or full stop after its last letter, in lower case where that changes nothing.
+
+        Only letters are lowered: the tokenizer looks for its special tokens in the text as it is written.
+        """
         mark = piece[-1] if piece[-1] in ",." and piece[-2:-1].isalpha() else ""
         stem = piece[:-1] if mark else piece
-        return (stem.lower() if self._ignores_case and max(stem) < "\u0250" else stem), mark
+        return (stem.lower() if self._ignores_case and stem.isalpha() and max(stem) < "\u0250" else stem), mark
 
 
 @lru_cache(maxsize=1)

@@ -52,6 +52,12 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer, parts):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["<|ENDOFTEXT|>", "a <|EndOfText|>, B", "<|endoftext|>", "Don't STOP-me, Now."])
+def test_special_tokens_keep_their_case(tokenizer, text):
+    ids = np.frombuffer(next(token_files.WordEncoder(tokenizer_path()).encode([text])), "<u4")
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_odd_rows_over_several_records(spark, scratch, tokenizer, monkeypatch, plane_bits):
     rows = [(5, "b"), (5, "a"), (5, "a"), (None, "no id"), (2, None), (3, ""), (9, "many words " * 200_000)]
