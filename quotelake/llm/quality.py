@@ -117,7 +117,7 @@ def score(text: str | None, odds: np.ndarray) -> float:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   max_rows: int = MAX_TRAINING_ROWS) -> np.ndarray:
-    """The trained log-odds table, from labels outside the held-out fold."""
+    """The trained log-odds table, from labels outside the held-out fold; all zero if none can be used."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [count_features(t) for t in batch["content"]]
@@ -127,6 +127,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
     sample = training_sample(docs, labels, "quality", *HELD_OUT, max_rows, doc_id, text)
     rows = sample.mapInPandas(counted, "label int, filled binary, share binary").toPandas()
+    if (rows["label"] == 1).nunique() < 2:  # one kind alone tells nothing apart
+        return np.zeros((1 << BUCKET_BITS) + 1)
     rows = rows.sort_values(["filled", "share", "label"], ignore_index=True)  # the same order on every run
     return train([(np.frombuffer(f, np.int32), np.frombuffer(s, np.float32))
                   for f, s in zip(rows["filled"], rows["share"])], rows["label"].to_numpy())
@@ -137,9 +139,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     """``docs`` with ``score``, the chance that a document is good; replaces a column of that name.
 
     Only the text counts.  Null and empty texts get the score of a document
-    without features; without any labels every score is 0.5.
+    without features; without usable labels of both kinds every score is 0.5.
     """
-    odds = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, labels, doc_id, text, max_rows))
+    return _with_score(docs, learn_quality(docs, labels, doc_id, text, max_rows), text)
+
+
+def _with_score(docs: DataFrame, learned: np.ndarray, text: str) -> DataFrame:
+    odds = docs.sparkSession.sparkContext.broadcast(learned)
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
@@ -157,7 +163,12 @@ def quality_report(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that score below ``MIN_SCORE``; all columns stay."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("content"))
-    scored = score_quality(rows, labels, "id", "content")
-    return scored.where(F.col("score") >= MIN_SCORE).select("row.*")
+    """``docs`` without the documents that score below ``MIN_SCORE``; all columns stay.
+
+    Without usable labels of both kinds nothing is known against any document, and all stay.
+    """
+    learned = learn_quality(docs, labels, doc_id, text)
+    if not learned.any():
+        return docs
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("content"))
+    return _with_score(rows, learned, "content").where(F.col("score") >= MIN_SCORE).select("row.*")

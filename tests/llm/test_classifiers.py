@@ -47,3 +47,12 @@ def test_rejected_documents_go(spark, data_root):
     good = {r.doc_id for r in quality_scores(spark, tables).collect() if r.predicted}
     assert {r.doc_id for r in kept.collect()} == good
     assert 0 < len(good) < docs.count()
+
+
+@pytest.mark.parametrize("usable", ["false", "quality = 0", "crc32(cast(doc_id as string)) % 4 = 2"])
+def test_without_usable_labels_all_documents_stay(spark, data_root, usable):
+    tables = f"{data_root}/sf0.001"
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    assert quality.keep_good(docs, labels.where(usable)).count() == docs.count()
+    unknown = labels.selectExpr("doc_id", "cast(null as int) as quality")
+    assert quality.keep_good(docs, unknown).count() == docs.count()
