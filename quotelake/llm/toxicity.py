@@ -31,10 +31,12 @@ MIN_SCORE = 0.5
 MAX_TRAINING_ROWS = 12_000
 # Terms of the lexicon: those that most toxic texts use, if more qualify.
 MAX_TERMS = 5000
-# A term must stand in this many toxic texts, and in this share of them.
+# A term must stand in this many toxic texts.
 MIN_TEXTS = 3
-MIN_SHARE = 0.03
 MIN_RATIO = 20.0
+# What the ratio must reach at the lower end of its confidence interval, so many standard errors down.
+SURE_RATIO = 5.0
+ERRORS = 1.645
 STEMS = (4, 5, 6)
 # Words this near a pronoun are taken as addressed to someone.
 NEAR_WORDS = 5
@@ -62,7 +64,11 @@ def terms_of(word: str) -> set[str]:
 
 
 def learn_lexicon(sample: DataFrame) -> frozenset[str]:
-    """Terms whose share of toxic texts is ``MIN_RATIO`` times that of the others, from ``content`` and ``label``."""
+    """Terms whose share of toxic texts is ``MIN_RATIO`` times that of the others, from ``content`` and ``label``.
+
+    The lower confidence bound (Wilson) of a term's toxic rate guards against
+    chance.  It rests on the texts that use the term, so rare terms count too.
+    """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, texts in batch.groupby("label")["content"]:
@@ -74,7 +80,11 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     counts = sample.mapInPandas(counted, "term string, label int, n long").groupBy("term").agg(
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("other"))
-    telling = counts.where((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic))
+    n, z2 = F.col("toxic") + F.col("other"), ERRORS ** 2
+    spread = ERRORS * F.sqrt(F.col("toxic") * F.col("other") / n + z2 / 4)
+    sure = (F.col("toxic") + z2 / 2 - spread) / (n + z2)
+    telling = counts.where((F.col("toxic") >= MIN_TEXTS)
+                           & (sure * (other + 1) >= SURE_RATIO * (toxic + 1) * (1 - sure))
                            & (F.col("toxic") * (other + 1) >= MIN_RATIO * (toxic + 1) * (F.col("other") + 0.5)))
     return frozenset(r.term for r in telling.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect())
 

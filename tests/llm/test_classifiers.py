@@ -56,3 +56,12 @@ def test_without_usable_labels_all_documents_stay(spark, data_root, usable):
     assert quality.keep_good(docs, labels.where(usable)).count() == docs.count()
     unknown = labels.selectExpr("doc_id", "cast(null as int) as quality")
     assert quality.keep_good(docs, unknown).count() == docs.count()
+
+
+def test_rare_terms_enter_the_lexicon(spark):
+    # Made-up texts: "grobnik" stands for an insult that few of the toxic texts use.
+    texts = [(f"toxic{i} people " + "grobnik" * (i < 20), 1) for i in range(700)]
+    texts += [(f"plain{i} people", 0) for i in range(3000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(texts, "content string, label int"))
+    assert "grobnik" in lexicon
+    assert "people" not in lexicon
