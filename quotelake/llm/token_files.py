@@ -11,6 +11,7 @@ the records, so that a reader finds any token without unpacking the others.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -69,6 +70,14 @@ class _Units(dict):
         return self[code]
 
 
+def pieces_of(text: str) -> list[str]:
+    """A text cut at white space."""
+    # str.split() also cuts at these four separators, which tokenizers take for signs.
+    if any(sign in text for sign in "\x1c\x1d\x1e\x1f"):
+        return text.replace("\n", " ").replace("\t", " ").split(" ")
+    return text.split()
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes.
 
@@ -82,14 +91,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer, self._known = Tokenizer.from_file(path), {"": b""}
-        self._ignores_case = self._ids("ABCÉ") == self._ids("abcé")
-        self._model = self._tokenizer.model
-        self._units = _Units(self._tokenizer)
-        self._merges_words = all(self._merged(w) == self._ids(w) for w in ("tokens", "é", "ñandú", "straße"))
+        self._merge, self._units = self._tokenizer.model.tokenize, _Units(self._tokenizer)
+        self._merges_words = all(self._merged(w.lower()) == self._ids(w) for w in ("Tokens", "É", "ñandú", "Straße"))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts[at:at + TEXTS_AT_ONCE]]
+            split = [pieces_of(text) for text in texts[at:at + TEXTS_AT_ONCE]]
             self._learn(set().union(*split).difference(self._known))
             for pieces in split:
                 yield b"".join(map(self._known.__getitem__, pieces))
@@ -101,27 +108,28 @@ class WordEncoder:
 
     def _merged(self, word: str) -> bytes:
         """The ids of one word of lower-case letters, which needs no normalising or splitting."""
-        found = self._model.tokenize(word.translate(self._units))
-        return array("I", [token.id for token in found]).tobytes()
+        return array("I", [token.id for token in self._merge(word.translate(self._units))]).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
-        stems = {piece: self._stem(piece) for piece in pieces}
-        for stem in {stem for stem, _ in stems.values()}.difference(self._known):
-            plain = self._merges_words and stem.isalpha() and stem.islower() and max(stem) < "\u0250"
-            self._known[stem] = self._merged(stem) if plain else self._ids(stem)
-        for piece, (stem, mark) in stems.items():
-            if mark and mark not in self._known:
-                self._known[mark] = self._ids(mark)
-            self._known[piece] = self._known[stem] + self._known[mark]
-
-    def _stem(self, piece: str) -> tuple[str, str]:
-        """A piece without the comma or full stop after its last letter, in lower case where that changes nothing.
-
-        Only letters are lowered: the tokenizer looks for its special tokens in the text as it is written.
+        """Remember the ids of each piece.
+
+        A word of Latin letters goes straight through the merges, and the signs
+        after it are a unit of their own.  Everything else, also letters that
+        grow in lower case, is left to the whole tokenizer.
         """
-        mark = piece[-1] if piece[-1] in ",." and piece[-2:-1].isalpha() else ""
-        stem = piece[:-1] if mark else piece
-        return (stem.lower() if self._ignores_case and stem.isalpha() and max(stem) < "\u0250" else stem), mark
+        known = self._known
+        for piece in pieces:
+            stem = piece.rstrip(string.punctuation)
+            word = stem.lower()
+            if not (self._merges_words and word.isalpha() and max(word) < "\u0250"):
+                known[piece] = self._ids(piece)
+                continue
+            if word not in known:
+                known[word] = self._merged(word)
+            signs = piece[len(stem):]
+            if signs not in known:
+                known[signs] = self._ids(signs)
+            known[piece] = known[word] + known[signs]
 
 
 @lru_cache(maxsize=1)

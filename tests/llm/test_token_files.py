@@ -52,7 +52,8 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer, parts):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("text", ["<|ENDOFTEXT|>", "a <|EndOfText|>, B", "<|endoftext|>", "Don't STOP-me, Now."])
+@pytest.mark.parametrize("text", ["<|ENDOFTEXT|>", "a <|EndOfText|>, B", "<|endoftext|>", "Don't STOP-me, Now.",
+                                  "TARİHİ.", "İ, İ. aİ%% İa", "word%%% \x1c%. a\x1fb"])
 def test_special_tokens_keep_their_case(tokenizer, text):
     ids = np.frombuffer(next(token_files.WordEncoder(tokenizer_path()).encode([text])), "<u4")
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
