@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import boilerplate, chat, decontamination, mixing, quality, secret_scan, simhash, token_files
-from quotelake.llm import toxicity, vectors
+from quotelake.llm import boilerplate, chat, decontamination, fill_in_middle, filter_audit, mixing, packing, quality
+from quotelake.llm import secret_scan, simhash, token_files, toxicity, vectors
 from quotelake.session import new_run_dir
 from quotelake.sources.tables import read_table
 
@@ -91,3 +91,24 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents in groups of near-duplicates by SimHash."""
     return simhash.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def middle_last_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents rearranged for fill-in-the-middle: cuts, and digests of the output and of the text rebuilt from it."""
+    moved = fill_in_middle.rearrange(read_table(spark, tables, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        sha256(F.col("output")).alias("output_sha256"), sha256(restored).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each quality filter removes of each source, at every step of every order."""
+    return filter_audit.audit_filters(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as packed training sequences; then where each piece went, as read back."""
+    path = new_run_dir(spark, "sequences")
+    packing.write_sequences(read_table(spark, tables, "documents"), path, tokenizer_path())
+    return packing.read_pieces(spark, path).withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
