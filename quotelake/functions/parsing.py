@@ -33,18 +33,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sole_json_object(text: Column | str, schema: T.DataType) -> Column:
+def sole_json_object(text: Column | str, schema: T.MapType | T.StructType) -> Column:
     """``text`` read by ``schema`` when it is exactly one JSON object, else NULL.
 
-    White space may surround the object.  Inside brackets, whatever else
-    follows it makes the text malformed or a longer array.  Truncated bodies,
-    HTML pages, broken encodings, single quotes and NaN are refused.
+    White space may surround the object.  Truncated bodies, HTML pages, broken
+    encodings, single quotes, NaN and text after the object are refused.  The
+    text is read as the first of two array elements; the second holds its hash.
+    Text that ends the array early or adds elements keeps the hash from being
+    read in that place.  A struct ``schema`` must begin with a string field.
     """
     t = _col(text)
-    read = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    check = F.xxhash64(t).cast("string")
+    name = schema.fieldNames()[0] if isinstance(schema, T.StructType) else "check"
+    pair = F.concat(F.lit("["), t, F.lit(f',{{"{name}":"'), check, F.lit('"}]'))
+    read = F.from_json(pair, T.ArrayType(schema), STRICT_JSON)
     # Filtering names the parsed array, which keeps it from being parsed once per use.
-    single = F.filter(F.array(read), lambda found: F.size(found) == 1)
-    return F.when(F.is_valid_utf8(t), F.get(F.get(single, F.lit(0)), F.lit(0)))
+    whole = F.filter(F.array(read), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))[name] == check))
+    return F.when(F.is_valid_utf8(t), F.get(F.get(whole, F.lit(0)), F.lit(0)))
 
 
 def json_field_map(text: Column | str) -> Column:
@@ -79,9 +84,10 @@ def to_utc_timestamp(text: Column | str) -> Column:
 
 
 def to_float32(text: Column | str) -> Column:
-    """Decimal text as a 32-bit float, else NULL."""
+    """Decimal text as a 32-bit float, else NULL; numbers beyond its range give NULL."""
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("float"))
+    number = t.try_cast("float")
+    return F.when(t.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def to_int32(text: Column | str) -> Column:

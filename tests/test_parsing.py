@@ -40,8 +40,8 @@ def test_time_does_not_depend_on_session_zone(spark):
 
 def test_float_reads_numbers_and_quoted_numbers_only(spark):
     got = _one_column(spark, ["141.5", "1.5e3", "-2", ".5", "n/a", "", "-", "None", "NaN",
-                              "Infinity", "0x10", "1,000", None], to_float32)
-    assert got == [141.5, 1500.0, -2.0, 0.5] + [None] * 9
+                              "Infinity", "0x10", "1,000", None, "1e39", "-4e38"], to_float32)
+    assert got == [141.5, 1500.0, -2.0, 0.5] + [None] * 11
 
 
 def test_int_rejects_fraction_exponent_and_overflow(spark):
@@ -65,7 +65,8 @@ def test_field_map_of_objects_only(spark):
 
 # Made up to test what counts as one whole object.
 NOT_ONE_OBJECT = ['{"a":1} x}', '{"a":1}}', '{"a":1}{"b":2}', "{'a':1}", '{"a":1},{"b":2}', '[{"a":1}]', '{"a":NaN}',
-                  "null", "", " ", None, '{"a":1']
+                  "null", "", " ", None, '{"a":1', '{"a":1}]', '{"a":1}] x', '{"a":1}],[{"b":2}', '{"a":1},{"check":"1"}]',
+                  '{"a":1},', '{"a":[1', '{"a":"', '{"a":1}],"check":[{"b":2}', '{"a":{"b":1}', '{"a":1} 2', '"a"', "1"]
 
 
 def test_only_one_whole_object_is_read(spark):
@@ -77,3 +78,18 @@ def test_only_one_whole_object_is_read(spark):
 def test_a_trailing_line_break_spoils_times_and_numbers(spark):
     for text, read in (("2024-01-01 10:00:00\n", to_utc_timestamp), ("1.5\n", to_float32), ("7\n", to_int32)):
         assert _one_column(spark, [text], read) == [None]
+
+
+def test_responses_and_archive_lines_with_text_after_the_object_are_refused(spark):
+    from quotelake.operators.responses import parse_fx_responses
+    from quotelake.sources.archive import parse_archive_lines
+
+    # Made-up bodies and lines: a whole object, then ones with text after it.
+    quote = '{"Realtime Currency Exchange Rate":{"5. Exchange Rate":"1.5"}}'
+    bodies = spark.createDataFrame([(i, "USD", "EUR", quote + tail) for i, tail in enumerate(["", "]", "] x", "],[{}"])],
+                                   "poll_id long, from_currency string, to_currency string, body string")
+    parsed = parse_fx_responses(bodies.withColumn("polled_at", F.timestamp_seconds("poll_id"))).orderBy("poll_id")
+    assert [(r.parsed, r.rate_text) for r in parsed.collect()] == [(True, "1.5")] + [(False, None)] * 3
+    lines = spark.createDataFrame([("IBM", line) for line in (
+        '{"value":1.5,"volume":2}', '{"value":1.5,"volume":2}]', '{"value":1e39,"volume":2}')], "symbol string, line string")
+    assert [(r.value, r.volume) for r in parse_archive_lines(lines).collect()] == [(1.5, 2), (None, None), (None, 2)]
