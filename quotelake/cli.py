@@ -10,6 +10,7 @@ Commands run the feed's jobs with explicit sources, sinks and options, under
 * ``stats``: FX window statistics of a topic log, upserted into a table.
 * ``archive``: the decoded stock stream appended to the line archive.
 * ``archive-read``: one symbol's archived bars.
+* ``relay``: the registered topics republished, as a batch or a stream.
 * ``service``: raw stocks, raw FX and statistics together; fails as a whole.
 """
 
@@ -19,7 +20,6 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-
 # Session defaults of the command line; any ``--conf`` overrides them.  Keyed
 # stream state goes to RocksDB so that it spills to disk instead of the heap.
 SESSION_DEFAULTS = {
@@ -63,25 +63,29 @@ def _source(args):
                        max_offsets_per_trigger=getattr(args, "max_offsets_per_trigger", None))
 
 
-def _topics(spark, args, feed: str) -> list[str]:
+def _topics(spark, args, *feeds: str):
+    """The topics named on the command line, or the registry's of these feeds."""
     from quotelake import schemas
-    from quotelake.sources.topics import subscribed_topics
+    from quotelake.sources.topics import feed_registry
 
     if args.topics:
         return args.topics.split(",")
-    return subscribed_topics(spark.read.schema(schemas.TOPIC_REGISTRY).parquet(args.registry), feed)
+    return feed_registry(spark.read.schema(schemas.TOPIC_REGISTRY).parquet(args.registry), *feeds)
 
 
-def cmd_job(spark, args) -> None:
-    from quotelake.plans import archive, decoding, polls, stats, streams, tables, topics
+def find_job(name: str):
+    """A bundled job by name."""
+    from quotelake.plans import archive, decoding, health, polls, stats, streams, studies, tables, topics
 
-    for module in (topics, decoding, polls, stats, tables, archive, streams):
-        job = getattr(module, args.name, None)
-        if callable(job):
-            df = job(spark, args.tables)
-            break
-    else:
-        raise SystemExit(f"unknown job {args.name}")
+    for module in (topics, decoding, polls, stats, tables, archive, streams, studies, health):
+        job = getattr(module, name, None)
+        if callable(job) and job.__module__ == module.__name__:
+            return job
+    raise SystemExit(f"unknown job {name}")
+
+
+def cmd_job(spark, args) -> None:
+    df = find_job(args.name)(spark, args.tables)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     else:
@@ -107,30 +111,21 @@ def cmd_upsert(spark, args) -> None:
     from quotelake.operators.decode import decode_fx_messages, decode_stock_messages
     from quotelake.plans.decoding import unkeyed_fx, unkeyed_stock
     from quotelake.plans.tables import currencies_table, log_rows, stocks_table, stored_rows
-    from quotelake.schemas import CURRENCIES, FX_KEY, STOCK_KEY, STOCKS
+    from quotelake.schemas import CURRENCIES, STOCKS
     from quotelake.streaming.jobs import StreamRun, run_to_end, start_from, start_upsert
 
     stock = args.feed == "stock"
-    if args.layered:
-        from quotelake.plans.tables import layered_currencies_table, layered_stocks_table
+    table = (stocks_table if stock else currencies_table)(args.table)
+    if args.stored:
+        table.seed(stored_rows(spark.read.schema(STOCKS if stock else CURRENCIES).parquet(args.stored)))
 
-        table = (layered_stocks_table if stock else layered_currencies_table)(args.table)
-    else:
-        table = (stocks_table if stock else currencies_table)(args.table)
-    if args.stored and not table.exists(spark):
-        table.create(stored_rows(spark.read.schema(STOCKS if stock else CURRENCIES)
-                                 .parquet(args.stored)))
     def build(log, trigger):
         decoded = log_rows((decode_stock_messages if stock else decode_fx_messages)(log))
-        return start_upsert(decoded, table, STOCK_KEY if stock else FX_KEY,
-                            unkeyed_stock if stock else unkeyed_fx, args.quarantine,
-                            StreamRun(args.checkpoint, trigger),
-                            compact_every=args.compact_every if args.layered else 0)
+        return start_upsert(decoded, table, unkeyed_stock if stock else unkeyed_fx, args.quarantine,
+                            StreamRun(args.checkpoint, trigger))
 
     run_to_end(start_from(_source(args), spark, _topics(spark, args, args.feed), build,
                           args.checkpoint, _trigger(args)))
-    if args.layered:
-        table.compact(spark)
 
 
 def cmd_stats(spark, args) -> None:
@@ -180,9 +175,15 @@ def cmd_archive_read(spark, args) -> None:
 def cmd_relay(spark, args) -> None:
     from quotelake.plans.topics import relay_records
     from quotelake.sinks.topics import write_kafka, write_topic_store
+    from quotelake.streaming.jobs import StreamRun, run_to_end, start_from, start_publish
+
+    subscribed = _topics(spark, args)
+    if args.stream:
+        def build(log, trigger):
+            return start_publish(relay_records(log), StreamRun(args.checkpoint, trigger), args.out, args.kafka_out)
 
-    subscribed = _topics(spark, args, "stock") + _topics(spark, args, "fx") \
-        if not args.topics else args.topics.split(",")
+        run_to_end(start_from(_source(args), spark, subscribed, build, args.checkpoint, _trigger(args)))
+        return
     records = relay_records(_source(args).read(spark, subscribed))
     if args.kafka_out:
         write_kafka(records, args.kafka_out)
@@ -191,10 +192,18 @@ def cmd_relay(spark, args) -> None:
 
 
 def cmd_service(spark, args) -> None:
-    from quotelake.plans.common import FeedTables
+    from quotelake import schemas
+    from quotelake.plans.common import FX_FEED, STOCK_FEED, FeedTables
+    from quotelake.sources.topics import feed_registry, select_topics
     from quotelake.streaming.service import FeedService
 
-    service = FeedService(FeedTables(spark, args.tables), args.root, _source(args), _trigger(args))
+    tables = FeedTables(spark, args.tables)
+    registry = (spark.read.schema(schemas.TOPIC_REGISTRY).parquet(args.registry) if args.registry
+                else tables.registry())
+    if args.topics:
+        registry = select_topics(registry, args.topics.split(","))
+    service = FeedService(tables, args.root, _source(args), _trigger(args),
+                          (feed_registry(registry, STOCK_FEED), feed_registry(registry, FX_FEED)))
     service.start()
     service.await_all()
 
@@ -205,8 +214,8 @@ def _log_options(p) -> None:
     p.add_argument("--registry", help="topic registry parquet (feed_topics)")
     p.add_argument("--topics", help="comma-separated topics, instead of the registry")
     p.add_argument("--starting-offsets", default="earliest",
-                   help="earliest or latest; for a file log, latest skips the files present "
-                        "when the query first starts")
+                   help="earliest, latest or a JSON offset map; the stream of a file log skips the "
+                        "files present when it first starts from latest")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--max-offsets-per-trigger", type=int, default=None,
                    help="bound a Kafka micro-batch")
@@ -244,10 +253,6 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--stored", help="stored table to start from (parquet)")
     p.add_argument("--quarantine", required=True)
-    p.add_argument("--layered", action="store_true",
-                   help="append micro-batches as change sets and compact periodically")
-    p.add_argument("--compact-every", type=int, default=30,
-                   help="micro-batches between compactions of a layered table")
     _log_options(p)
 
     p = sub.add_parser("stats", help="FX window statistics of a topic log")
@@ -269,6 +274,7 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("relay", help="republish the registered topics, keyed by topic")
     p.add_argument("--out", help="topic store folder")
     p.add_argument("--kafka-out", help="Kafka bootstrap servers to publish to")
+    p.add_argument("--stream", action="store_true", help="as a checkpointed stream")
     _log_options(p)
 
     p = sub.add_parser("service", help="raw stocks, raw FX and statistics together")

@@ -96,46 +96,40 @@ def decode_fx_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ])
 
 
-def _failures(log: DataFrame, feed: str, keys: tuple[str, ...], typed) -> DataFrame:
+def decode_failures(log: DataFrame) -> DataFrame:
+    """Records whose decoding leaves a payload field NULL, and why.
+
+    ``log`` names the ``feed`` (``stock`` or ``fx``) of each record, which
+    decides the keys expected.  ``not_json`` when the payload is not one JSON
+    object; otherwise ``missing`` lists expected keys that are absent and
+    ``bad`` those present but JSON null or unreadable.  Payloads are parsed
+    once.  One row per record: landing copies, being exact copies, collapse.
+    """
     fields = F.col("_fields")
-    columns = typed(fields)
-    empty = F.array().cast("array<string>")
-    missing = F.array_compact(F.array(*[
-        F.when(~F.map_contains_key(fields, F.lit(k)), F.lit(k)) for k in keys]))
-    bad = F.array_compact(F.array(*[
-        F.when(F.map_contains_key(fields, F.lit(k)) & columns[k].isNull(), F.lit(k)) for k in keys]))
-    any_null = reduce(lambda a, b: a | b, [columns[k].isNull() for k in keys])
-    judged = computed_once(_with_fields(log, list(RECORD_ID)), [
-        *[F.col(c) for c in RECORD_ID],
+
+    def per_feed(keys, typed):
+        missing = F.array_compact(F.array(*[
+            F.when(~F.map_contains_key(fields, F.lit(k)), F.lit(k)) for k in keys]))
+        bad = F.array_compact(F.array(*[
+            F.when(F.map_contains_key(fields, F.lit(k)) & typed[k].isNull(), F.lit(k)) for k in keys]))
+        failed = reduce(lambda a, b: a | b, [typed[k].isNull() for k in keys])
+        return F.struct(F.array_sort(missing).alias("missing"), F.array_sort(bad).alias("bad"), failed.alias("failed"))
+
+    stock = per_feed(STOCK_PAYLOAD_KEYS, _stock_columns(fields))
+    fx = per_feed(FX_PAYLOAD_KEYS, _fx_columns(fields))
+    judged = computed_once(_with_fields(log, [*RECORD_ID, "feed"]), [
+        *[F.col(c) for c in (*RECORD_ID, "feed")],
         fields.isNull().alias("not_json"),
-        F.array_sort(missing).alias("missing"),
-        F.array_sort(bad).alias("bad"),
-        any_null.alias("failed"),
+        F.when(F.col("feed") == "stock", stock).otherwise(fx).alias("found"),
     ])
-    not_json = F.col("not_json")
-    return (judged.where("failed")
-            .select(*RECORD_ID, F.lit(feed).alias("feed"), not_json,
-                    F.when(not_json, empty).otherwise(F.col("missing")).alias("missing"),
-                    F.when(not_json, empty).otherwise(F.col("bad")).alias("bad"))
+    empty, not_json = F.array().cast("array<string>"), F.col("not_json")
+    return (judged.where("found.failed")
+            .select(*RECORD_ID, "feed", not_json,
+                    F.when(not_json, empty).otherwise(F.col("found.missing")).alias("missing"),
+                    F.when(not_json, empty).otherwise(F.col("found.bad")).alias("bad"))
             .distinct())
 
 
-def stock_decode_failures(log: DataFrame) -> DataFrame:
-    """Stock records whose decoding leaves a payload field NULL, and why.
-
-    ``not_json`` when the payload is not one JSON object; otherwise
-    ``missing`` lists expected keys that are absent and ``bad`` those present
-    but JSON null or unreadable.  One row per record: landing copies, being
-    exact copies, collapse into one.
-    """
-    return _failures(log, "stock", STOCK_PAYLOAD_KEYS, _stock_columns)
-
-
-def fx_decode_failures(log: DataFrame) -> DataFrame:
-    """FX records whose decoding leaves a payload field NULL, and why."""
-    return _failures(log, "fx", FX_PAYLOAD_KEYS, _fx_columns)
-
-
 def first_null_reason(key_columns: list[str]) -> Column:
     """Name of the first NULL column among ``key_columns``."""
     reason = None
@@ -168,69 +162,21 @@ def unkeyed_report(unkeyed: DataFrame, feed: str, key_columns: list[str],
             .distinct())
 
 
-def _feed_fields(log: DataFrame, stock_topics: list[str], fx_topics: list[str]) -> DataFrame:
-    """Records of either feed with ``_fields`` and ``_is_stock``, each computed once."""
-    from quotelake.sources.topics import in_list
-
-    subscribed = log.where(in_list("topic", list(stock_topics) + list(fx_topics)))
-    return subscribed.select(*RECORD_ID, json_field_map(_payload_text(subscribed)).alias("_fields"),
-                             in_list("topic", list(stock_topics)).alias("_is_stock"))
-
-
-def log_failures(log: DataFrame, stock_topics: list[str], fx_topics: list[str]) -> DataFrame:
-    """Decode failures of both feeds in one pass over the log.
-
-    Each record's payload is parsed once; the feed of its topic decides which
-    keys are expected.
-    """
-    fields = F.col("_fields")
-    is_stock = F.col("_is_stock")
-    stock, fx = _stock_columns(fields), _fx_columns(fields)
-
-    def per_feed(keys, typed):
-        missing = F.array_compact(F.array(*[
-            F.when(~F.map_contains_key(fields, F.lit(k)), F.lit(k)) for k in keys]))
-        bad = F.array_compact(F.array(*[
-            F.when(F.map_contains_key(fields, F.lit(k)) & typed[k].isNull(), F.lit(k))
-            for k in keys]))
-        failed = reduce(lambda a, b: a | b, [typed[k].isNull() for k in keys])
-        return F.array_sort(missing), F.array_sort(bad), failed
-
-    s_missing, s_bad, s_failed = per_feed(STOCK_PAYLOAD_KEYS, stock)
-    f_missing, f_bad, f_failed = per_feed(FX_PAYLOAD_KEYS, fx)
-    judged = computed_once(_feed_fields(log, stock_topics, fx_topics), [
-        *[F.col(c) for c in RECORD_ID],
-        F.when(is_stock, F.lit("stock")).otherwise(F.lit("fx")).alias("feed"),
-        fields.isNull().alias("not_json"),
-        F.when(is_stock, s_missing).otherwise(f_missing).alias("missing"),
-        F.when(is_stock, s_bad).otherwise(f_bad).alias("bad"),
-        F.when(is_stock, s_failed).otherwise(f_failed).alias("failed"),
-    ])
-    empty = F.array().cast("array<string>")
-    not_json = F.col("not_json")
-    return (judged.where("failed")
-            .select(*RECORD_ID, "feed", not_json,
-                    F.when(not_json, empty).otherwise(F.col("missing")).alias("missing"),
-                    F.when(not_json, empty).otherwise(F.col("bad")).alias("bad"))
-            .distinct())
-
-
-def log_unkeyed(log: DataFrame, stock_topics: list[str], fx_topics: list[str]) -> DataFrame:
+def unkeyed_records(log: DataFrame) -> DataFrame:
     """The quarantine of both feeds in one pass: records whose table key has a NULL.
 
-    ``reason`` is the first NULL key column: ``time`` for stock; ``time``,
-    ``from_currency``, ``to_currency`` in that order for FX.
+    ``log`` names the ``feed`` of each record.  ``reason`` is the first NULL
+    key column: ``time`` for stock; ``time``, ``from_currency``,
+    ``to_currency`` in that order for FX.
     """
     fields = F.col("_fields")
-    is_stock = F.col("_is_stock")
     stock, fx = _stock_columns(fields), _fx_columns(fields)
     stock_reason = F.when(stock[STOCK_TIME].isNull(), F.lit("time"))
     fx_reason = (F.when(fx[FX_TIME].isNull(), F.lit("time"))
                  .when(fx[FX_FROM].isNull(), F.lit("from_currency"))
                  .when(fx[FX_TO].isNull(), F.lit("to_currency")))
-    judged = computed_once(_feed_fields(log, stock_topics, fx_topics), [
-        *[F.col(c) for c in RECORD_ID],
-        F.when(is_stock, F.lit("stock")).otherwise(F.lit("fx")).alias("feed"),
-        F.when(is_stock, stock_reason).otherwise(fx_reason).alias("reason"),
+    judged = computed_once(_with_fields(log, [*RECORD_ID, "feed"]), [
+        *[F.col(c) for c in (*RECORD_ID, "feed")],
+        F.when(F.col("feed") == "stock", stock_reason).otherwise(fx_reason).alias("reason"),
     ])
     return judged.where(F.col("reason").isNotNull()).distinct()

@@ -32,7 +32,8 @@ from quotelake.schemas import (
     RESPONSE_ENVELOPE,
 )
 
-POLL_ORDER = ["polled_at", "poll_id"]
+# The marker settles the order of different snapshots under one poll id.
+POLL_ORDER = ["polled_at", "poll_id", "marker"]
 
 
 def _parse_bodies(polls: DataFrame, keep: list[str], document) -> DataFrame:

@@ -8,7 +8,7 @@ from quotelake import schemas
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages
 from quotelake.session import use_utc
 from quotelake.sources.tables import read_table, table_path
-from quotelake.sources.topics import feed_registry, select_topics, subscribed_topics
+from quotelake.sources.topics import feed_registry, select_topics
 
 STOCK_FEED = "stock"
 FX_FEED = "fx"
@@ -20,7 +20,6 @@ class FeedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = use_utc(spark)
         self.root = root
-        self._topics: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -31,19 +30,17 @@ class FeedTables:
     def log(self) -> DataFrame:
         return read_table(self.spark, self.root, "feed_messages", schemas.TOPIC_LOG)
 
-    def topics(self, feed: str) -> list[str]:
-        """Registered topics of a feed by name, for sources that subscribe to a list."""
-        if feed not in self._topics:
-            self._topics[feed] = subscribed_topics(self.registry(), feed)
-        return self._topics[feed]
+    def topics(self, *feeds: str) -> DataFrame:
+        """Registered topics of the feeds named, of all where none is."""
+        return feed_registry(self.registry(), *feeds)
 
     def feed_log(self, feed: str) -> DataFrame:
         """Records of the feed's registered topics, landing copies included."""
-        return select_topics(self.log(), feed_registry(self.registry(), feed))
+        return select_topics(self.log(), self.topics(feed))
 
     def subscribed_log(self) -> DataFrame:
-        """Records of all registered topics, landing copies included."""
-        return select_topics(self.log(), self.registry().where("topic IS NOT NULL"))
+        """Records of all registered topics with their ``feed``, landing copies included."""
+        return self.log().join(self.registry().select("topic", "feed").distinct(), "topic")
 
     def stock_bars(self) -> DataFrame:
         return decode_stock_messages(self.feed_log(STOCK_FEED))

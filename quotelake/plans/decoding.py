@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators.decode import log_failures, log_unkeyed, split_unkeyed, unkeyed_report
+from quotelake.operators import decode
+from quotelake.operators.decode import split_unkeyed, unkeyed_report
 from quotelake.plans.common import FX_FEED, STOCK_FEED, FeedTables
 from quotelake.schemas import FX_KEY, STOCK_KEY
 
@@ -25,8 +26,7 @@ def fx_decode(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Records of either feed whose decoding leaves a payload field NULL; one log scan."""
-    t = FeedTables(spark, tables)
-    return log_failures(t.log(), t.topics(STOCK_FEED), t.topics(FX_FEED))
+    return decode.decode_failures(FeedTables(spark, tables).subscribed_log())
 
 
 def unkeyed_stock(bars: DataFrame) -> DataFrame:
@@ -41,5 +41,4 @@ def unkeyed_fx(quotes: DataFrame) -> DataFrame:
 
 def unkeyed_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The quarantine: decoded records whose table key has a NULL, with the reason."""
-    t = FeedTables(spark, tables)
-    return log_unkeyed(t.log(), t.topics(STOCK_FEED), t.topics(FX_FEED))
+    return decode.unkeyed_records(FeedTables(spark, tables).subscribed_log())

@@ -16,8 +16,9 @@ from quotelake.operators.encode import (
 )
 from quotelake.operators.windows import fx_window_stats
 from quotelake.plans.common import FeedTables
+from quotelake.plans.tables import merged
 from quotelake.schemas import FX_KEY, STOCK_KEY
-from quotelake.session import new_run_dir
+from quotelake.session import kept, new_run_dir
 from quotelake.sinks.topics import as_log_records, read_topic_store, write_kafka, write_topic_store
 
 POLL_COLUMNS = ["poll_id", "symbol", "polled_at", "marker"]
@@ -65,88 +66,80 @@ def rejected_fx(spark: SparkSession, tables: str) -> DataFrame:
     return R.rejected_fx(R.parse_fx_responses(FeedTables(spark, tables).fx_polls()))
 
 
-def accepted_snapshots(polls: DataFrame, earlier: DataFrame | None = None,
-                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(accepted, rejected, progress)`` of intraday polls; ``accepted`` has the bars and ``seq_base``.
+def judged_snapshots(parsed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Valid intraday responses with ``n_bars`` and whether each is ``accepted``, as a changed snapshot.
 
-    ``progress`` holds each symbol's last valid ``marker`` and the number of
-    bars ``published``.  Given as ``earlier`` with the polls that follow, it
-    makes them go on from there.  The parsed polls are written once to the
-    shared folder; freshness and numbering read their narrow columns alone,
-    and the bars are read once, for the polls accepted.
+    ``earlier`` holds each symbol's last ``marker`` and the number of bars
+    ``published`` before these polls, as ``snapshot_progress`` returns them.  It
+    enters as one accepted row per symbol before all polls, without ``bars``.
     """
-    spark = polls.sparkSession
-    parsed = R.parse_intraday_responses(polls)
-    parsed = parsed.select("*", R.intraday_reason(parsed).alias("reason"),
-                           F.size("bars").cast("long").alias("n_bars"),
-                           F.monotonically_increasing_id().alias("row"))
-    path = new_run_dir(spark, "parsed_polls")
-    parsed.write.parquet(path)
-    parsed = spark.read.schema(parsed.schema).parquet(path)
-
-    narrow = ["row", "poll_id", "symbol", "polled_at", "marker", "notice", "n_bars"]
-    valid = parsed.where(F.col("reason").isNull()).select(*narrow)
+    valid = R.valid_intraday(parsed).withColumn("n_bars", F.size("bars").cast("long"))
     if earlier is not None:
-        # One row per symbol, before all polls, stands for what was published earlier.
         valid = valid.unionByName(earlier.select(
             "symbol", "marker", F.timestamp_seconds(F.lit(0)).alias("polled_at"),
             F.col("published").alias("n_bars")), allowMissingColumns=True)
-    judged = R.changed_snapshots(valid).withColumn("accepted", F.col("accepted") | F.col("row").isNull())
-    numbered = snapshot_publish_base(judged.where("accepted"), "n_bars").select("row", "seq_base")
-    accepted = parsed.select("row", *POLL_COLUMNS, "bars").join(numbered, "row").drop("row")
-    unchanged = judged.where(~F.col("accepted")).withColumn("reason", F.lit("unchanged"))
-    rejects = ["poll_id", "symbol", "polled_at", "reason", "notice"]
-    rejected = parsed.where(F.col("reason").isNotNull()).select(*rejects).union(unchanged.select(*rejects))
-    progress = judged.groupBy("symbol").agg(
-        F.max_by("marker", F.struct("polled_at", "poll_id")).alias("marker"),
+    return R.changed_snapshots(valid).withColumn("accepted", F.col("accepted") | F.col("bars").isNull())
+
+
+def snapshot_progress(judged: DataFrame) -> DataFrame:
+    """Per symbol the last valid ``marker`` and the number of bars ``published`` so far."""
+    return judged.groupBy("symbol").agg(
+        F.max_by("marker", F.struct(*R.POLL_ORDER)).alias("marker"),
         F.sum(F.when(F.col("accepted"), F.col("n_bars")).otherwise(0)).alias("published"))
-    return accepted, rejected, progress
+
+
+def accepted_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """The bars of accepted snapshots, numbered oldest first within their poll."""
+    judged = R.changed_snapshots(R.valid_intraday(_parsed_intraday(spark, tables)))
+    return R.flatten_bars(judged.where("accepted"))
 
 
 def intraday_flatten(spark: SparkSession, tables: str) -> DataFrame:
     """One row per bar of each accepted snapshot, typed."""
-    accepted, _, _ = accepted_snapshots(FeedTables(spark, tables).intraday_polls())
-    return R.flatten_bars(accepted).select("poll_id", "bar_key", "symbol", "time", "value",
-                                           "volume")
+    return accepted_bars(spark, tables).select("poll_id", "bar_key", "symbol", "time", "value", "volume")
 
 
 def intraday_ordered(spark: SparkSession, tables: str) -> DataFrame:
     """Bars of accepted snapshots numbered oldest first within their poll."""
-    accepted, _, _ = accepted_snapshots(FeedTables(spark, tables).intraday_polls())
-    return R.flatten_bars(accepted).select("poll_id", "position", "bar_key", "symbol", "time",
-                                           "value", "volume")
+    return accepted_bars(spark, tables).select("poll_id", "position", "bar_key", "symbol", "time",
+                                               "value", "volume")
 
 
-def fx_quotes_of(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(quotes, rejected)`` of FX polls."""
-    parsed = R.parse_fx_responses(polls)
+def fx_quotes_of(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(quotes, rejected)`` of parsed FX responses."""
     return R.extract_fx_quotes(R.valid_fx(parsed)), R.rejected_fx(parsed)
 
 
+def _fx_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    return fx_quotes_of(R.parse_fx_responses(FeedTables(spark, tables).fx_polls()))[0]
+
+
 def fx_quote_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Codes, rate and refresh time of each FX response carrying a quote."""
-    quotes, _ = fx_quotes_of(FeedTables(spark, tables).fx_polls())
-    return quotes.select("poll_id", "polled_at", "from_currency", "to_currency", "time",
-                         "exchange_rate")
+    return _fx_quotes(spark, tables).select("poll_id", "polled_at", "from_currency", "to_currency", "time",
+                                            "exchange_rate")
 
 
-def stock_messages_of(polls: DataFrame, earlier: DataFrame | None = None,
+def stock_messages_of(parsed: DataFrame, earlier: DataFrame | None = None,
                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(messages, rejected, progress)``: the intraday ingest up to publishing."""
-    accepted, rejected, progress = accepted_snapshots(polls, earlier)
-    return encode_stock_messages(R.flatten_bars(accepted, keep=("seq_base",))), rejected, progress
+    """``(messages, rejected, progress)`` of parsed intraday responses: the ingest up to publishing.
+
+    Given ``earlier`` progress, messages are numbered on from there.
+    """
+    judged = judged_snapshots(parsed, earlier)
+    numbered = snapshot_publish_base(judged.where("accepted"), "n_bars").where("bars IS NOT NULL")
+    messages = encode_stock_messages(R.flatten_bars(numbered, keep=("seq_base",)))
+    return messages, R.rejected_intraday(parsed, judged), snapshot_progress(judged)
 
 
 def stock_message_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Each ordered bar of an accepted snapshot as a stock message, in publish order."""
-    msgs, _, _ = stock_messages_of(FeedTables(spark, tables).intraday_polls())
-    return msgs.drop("polled_at")
+    return stock_messages_of(_parsed_intraday(spark, tables))[0].drop("polled_at")
 
 
 def fx_message_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Each extracted FX quote as a message on the topic of its requested pair."""
-    quotes, _ = fx_quotes_of(FeedTables(spark, tables).fx_polls())
-    return encode_fx_messages(quotes).drop("polled_at")
+    return encode_fx_messages(_fx_quotes(spark, tables)).drop("polled_at")
 
 
 @dataclass
@@ -177,16 +170,18 @@ def publish_intraday(polls: DataFrame, out: IngestOutputs, mode: str = "overwrit
     to ``out.rejects`` with their reason.  The same polls always publish the
     same messages, so a rerun in overwrite mode is idempotent.
     """
-    msgs, rejected, _ = stock_messages_of(polls)
-    _publish(msgs, STOCK_HEADERS, out, mode)
-    rejected.write.mode(mode).parquet(out.rejects)
+    with kept(R.parse_intraday_responses(polls)) as parsed:
+        msgs, rejected, _ = stock_messages_of(parsed)
+        _publish(msgs, STOCK_HEADERS, out, mode)
+        rejected.write.mode(mode).parquet(out.rejects)
 
 
 def publish_fx(polls: DataFrame, out: IngestOutputs, mode: str = "overwrite") -> None:
     """Validate, extract and publish every FX quote on its pair's topic."""
-    quotes, rejected = fx_quotes_of(polls)
-    _publish(encode_fx_messages(quotes), FX_HEADERS, out, mode)
-    rejected.write.mode(mode).parquet(out.rejects)
+    with kept(R.parse_fx_responses(polls)) as parsed:
+        quotes, rejected = fx_quotes_of(parsed)
+        _publish(encode_fx_messages(quotes), FX_HEADERS, out, mode)
+        rejected.write.mode(mode).parquet(out.rejects)
 
 
 def read_published(spark: SparkSession, topics: str, headers: str) -> DataFrame:
@@ -220,15 +215,10 @@ def fx_poll_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def polls_to_stock_table(spark: SparkSession, tables: str) -> DataFrame:
     """Raw intraday polls to the keyed stocks table, through the published topics."""
-    from quotelake.plans.tables import stocks_table
-
     out = _outputs(spark, "polls_to_stock_table")
     publish_intraday(FeedTables(spark, tables).intraday_polls(), out)
     bars = decode_stock_messages(read_published(spark, out.topics, "poll_id bigint, position int"))
-    keyed, _ = split_unkeyed(bars, STOCK_KEY)
-    table = stocks_table(out.topics.rsplit("/", 1)[0] + "/stocks")
-    table.create(keyed.withColumn("write_rank", F.lit(1)))
-    return table.read(spark).select("symbol", "time", "value", "volume")
+    return merged(STOCK_KEY, ("value", "volume"), bars)
 
 
 def polls_to_fx_stats(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,42 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.operators.decode import split_unkeyed
+from quotelake.operators.latest import latest_per_key
 from quotelake.operators.windows import stock_window_stats as window_stats_of_bars
 from quotelake.plans.common import FeedTables
-from quotelake.plans.decoding import unkeyed_fx, unkeyed_stock
-from quotelake.schemas import FX_KEY, STOCK_KEY
-from quotelake.session import new_run_dir
-from quotelake.sinks.tables import LOG_RANK, STORED_RANK, KeyedTable, LayeredTable
+from quotelake.schemas import CURRENCIES, FX_KEY, STOCK_KEY, STOCKS
+from quotelake.sinks.tables import KeyedTable
 
 # Write order of a stored row or log record: stored rows first, then the log
 # by append time, partition and offset.
 WRITE_ORDER = ("write_rank", "timestamp", "partition", "offset")
+WRITE_COLUMNS = (StructType().add("write_rank", "integer").add("timestamp", "timestamp")
+                 .add("partition", "integer").add("offset", "long"))
+# Write rank of rows of a stored table, which lose to every log write.
+STORED_RANK = 0
+LOG_RANK = 1
 
 
 def stocks_table(path: str) -> KeyedTable:
     """The stocks table: close and volume per ``(symbol, time)``."""
-    return KeyedTable(path, keys=STOCK_KEY, values=("value", "volume"), order=WRITE_ORDER)
+    return KeyedTable(path, StructType(STOCKS.fields + WRITE_COLUMNS.fields), STOCK_KEY, WRITE_ORDER)
 
 
 def currencies_table(path: str) -> KeyedTable:
     """The currencies table: rate per ``(from_currency, to_currency, time)``."""
-    return KeyedTable(path, keys=FX_KEY, values=("exchange_rate",), order=WRITE_ORDER)
-
-
-def layered_stocks_table(path: str) -> LayeredTable:
-    """The stocks table for frequent upserts: base plus per-batch change sets."""
-    return LayeredTable(path, keys=STOCK_KEY, values=("value", "volume"), order=WRITE_ORDER)
-
-
-def layered_currencies_table(path: str) -> LayeredTable:
-    """The currencies table for frequent upserts: base plus per-batch change sets."""
-    return LayeredTable(path, keys=FX_KEY, values=("exchange_rate",), order=WRITE_ORDER)
+    return KeyedTable(path, StructType(CURRENCIES.fields + WRITE_COLUMNS.fields), FX_KEY, WRITE_ORDER)
 
 
 def stored_rows(stored: DataFrame) -> DataFrame:
-    """A stored table snapshot with the write order of rows older than any log record."""
+    """Rows of a stored table with the write order of rows older than any log record."""
     return stored.select("*", F.lit(STORED_RANK).alias("write_rank"),
                          F.lit(None).cast("timestamp").alias("timestamp"),
                          F.lit(None).cast("int").alias("partition"),
@@ -51,59 +46,42 @@ def log_rows(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("write_rank", F.lit(LOG_RANK))
 
 
-def merge_log(table: KeyedTable, decoded: DataFrame, key: tuple[str, ...], report,
-              quarantine: str) -> None:
-    """Quarantine NULL-key rows, then upsert the rest into ``table``.
+def merged(key: tuple[str, ...], values: tuple[str, ...], decoded: DataFrame,
+           stored: DataFrame | None = None) -> DataFrame:
+    """The last write per key over decoded log rows and, where given, a stored table.
 
-    The decoded batch feeds both writes, so it is persisted while they run
-    (a lost block is recomputed from the log).
+    Rows whose key has a NULL are left out.  One aggregation, which keeps one
+    row per key of each task before the shuffle.
     """
-    decoded = decoded.persist()
-    try:
-        report(decoded).write.mode("append").parquet(quarantine)
-        keyed, _ = split_unkeyed(decoded, key)
-        table.merge(log_rows(keyed))
-    finally:
-        decoded.unpersist()
+    rows = log_rows(decoded).select(*key, *values, *WRITE_ORDER)
+    if stored is not None:
+        rows = rows.unionByName(stored_rows(stored))
+    keyed, _ = split_unkeyed(rows, key)
+    return latest_per_key(keyed, key, list(WRITE_ORDER), list(values))
 
 
 def stock_upsert_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The stored stocks table with the whole decoded log merged in as one batch."""
     t = FeedTables(spark, tables)
-    run = new_run_dir(spark, "stock_upsert_merge")
-    table = stocks_table(f"{run}/stocks")
-    table.create(stored_rows(t.stored_bars()))
-    merge_log(table, t.stock_bars(), STOCK_KEY, unkeyed_stock, f"{run}/quarantine")
-    return table.read(spark).select("symbol", "time", "value", "volume")
+    return merged(STOCK_KEY, ("value", "volume"), t.stock_bars(), t.stored_bars())
 
 
 def fx_upsert_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The stored currencies table with the whole decoded log merged in as one batch."""
     t = FeedTables(spark, tables)
-    run = new_run_dir(spark, "fx_upsert_merge")
-    table = currencies_table(f"{run}/currencies")
-    table.create(stored_rows(t.stored_rates()))
-    merge_log(table, t.fx_quotes(), FX_KEY, unkeyed_fx, f"{run}/quarantine")
-    return table.read(spark).select("from_currency", "to_currency", "time", "exchange_rate")
+    return merged(FX_KEY, ("exchange_rate",), t.fx_quotes(), t.stored_rates())
 
 
 def stock_table_rebuild(spark: SparkSession, tables: str) -> DataFrame:
     """Batch layer: the stocks table rebuilt from the whole log, no stored table."""
-    keyed, _ = split_unkeyed(FeedTables(spark, tables).stock_bars(), STOCK_KEY)
-    table = stocks_table(new_run_dir(spark, "stock_table_rebuild") + "/stocks")
-    table.create(log_rows(keyed))
-    return table.read(spark).select("symbol", "time", "value", "volume")
+    return merged(STOCK_KEY, ("value", "volume"), FeedTables(spark, tables).stock_bars())
 
 
 def fx_table_rebuild(spark: SparkSession, tables: str) -> DataFrame:
     """Batch layer: the currencies table rebuilt from the whole log, no stored table."""
-    keyed, _ = split_unkeyed(FeedTables(spark, tables).fx_quotes(), FX_KEY)
-    table = currencies_table(new_run_dir(spark, "fx_table_rebuild") + "/currencies")
-    table.create(log_rows(keyed))
-    return table.read(spark).select("from_currency", "to_currency", "time", "exchange_rate")
+    return merged(FX_KEY, ("exchange_rate",), FeedTables(spark, tables).fx_quotes())
 
 
 def stock_window_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per symbol and 15-minute window of the merged stocks table: high, low, change."""
-    merged = stock_upsert_merge(spark, tables)
-    return window_stats_of_bars(merged)
+    return window_stats_of_bars(stock_upsert_merge(spark, tables))

@@ -1,24 +1,15 @@
-"""Keyed tables with last-write-wins upserts on plain Parquet.
-
-A keyed table is a folder of versions, each holding whole days of the table.
-Each row keeps the write-order columns of the write that produced it, so
-merging is order-aware: a replayed or reordered batch cannot undo a later
-write, and merging the same batch twice changes nothing.
-
-A merge reads only the days the batch touches, keeps the last write per key
-over those rows and the batch, and writes these days to a new folder.  Only
-then is the version committed, by one small file that names its days; readers
-take each day from its latest committed version.  A merge that stops halfway
-leaves the table as it was, and a DataFrame read before a merge keeps its
-files.  Superseded versions stay until storage housekeeping removes them
-(``superseded`` lists them).  A table needs a single writer, as any file table
-without a transaction log does.
+"""Keyed tables with last-write-wins upserts: appended Parquet, resolved when read.
+
+Each write is kept as it came, in a folder of its batch id, with the columns
+that give its place in the write order.  Reading takes the last write per key.
+A replayed, repeated or reordered batch therefore changes nothing, a write
+costs its own size, and a stopped one leaves no rows behind.  Filters on key
+columns reach the files.  To start afresh from a table that has grown long,
+save what ``read`` returns and seed a new table with it.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,215 +19,52 @@ from pyspark.sql.types import StructType
 from quotelake.operators.decode import has_null
 from quotelake.operators.latest import latest_per_key
 
-DAY = "day"
-# Write rank of rows that came from a stored snapshot of the table rather
-# than from the log: they lose to every log write.
-STORED_RANK = 0
-LOG_RANK = 1
+BATCH = "batch"
+# Batch id of the rows a table starts from.
+SEED = -1
 
-# One row per day of a committed version; a ``whole`` version replaces all before it.
-COMMITS = "version long, folder string, whole boolean, day string, columns string"
 
+def write_batch_output(df: DataFrame, path: str, batch_id: int,
+                       partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows under ``batch=<id>``, replacing any earlier attempt."""
+    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH, *partition_by).parquet(path))
 
-def folders_in(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names below ``path`` that start with ``prefix``; none where the path does not exist."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    return sorted(n for n in names if n.startswith(prefix))
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 @dataclass
 class KeyedTable:
-    """A keyed table at ``path``.
+    """A keyed table at ``path``, written by one stream or one series of numbered batches.
 
-    ``keys`` is the primary key, ``time`` the key column whose day partitions
-    the table, ``values`` the other stored columns and ``order`` the
-    write-order columns, most significant first.
+    ``keys`` is the primary key and ``order`` the write-order columns of
+    ``schema``, most significant first.
     """
 
     path: str
+    schema: StructType
     keys: tuple[str, ...]
-    values: tuple[str, ...]
     order: tuple[str, ...]
-    time: str = "time"
-
-    @property
-    def columns(self) -> list[str]:
-        return [*self.keys, *self.values, *self.order]
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.path}/commits"
-
-    def _layout(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.columns).withColumn(DAY, F.to_date(F.col(self.time)))
-
-    def _write(self, rows: DataFrame) -> str:
-        """Write rows to a new version folder, gathered by day and sorted by key; returns its name.
-
-        Adaptive execution splits a large day over several tasks and joins
-        small ones, so files do not multiply with the tasks before.
-        """
-        folder = f"version-{uuid.uuid4().hex}"
-        (self._layout(rows).hint("rebalance", DAY).sortWithinPartitions(DAY, *self.keys)
-         .write.partitionBy(DAY).parquet(f"{self.path}/{folder}"))
-        return folder
-
-    def _state(self, spark: SparkSession) -> tuple[int, dict[str, str], StructType | None]:
-        """The last committed version, the folder that holds each day now, and the table's columns."""
-        if not self.exists(spark):
-            return 0, {}, None
-        days = spark.read.schema(COMMITS).parquet(self.commits_path).groupBy("day").agg(
-            F.max("version").alias("version"), F.max_by("folder", "version").alias("folder"),
-            F.max_by("columns", "version").alias("columns"),
-            F.coalesce(F.max(F.when(F.col("whole"), F.col("version"))), F.lit(0)).alias("base")).collect()
-        last, base = max(days, key=lambda r: r.version), max(r.base for r in days)
-        current = {r.day: r.folder for r in days if r.day is not None and r.version >= base}
-        return last.version, current, StructType.fromJson(json.loads(last["columns"]))
-
-    def _commit(self, spark: SparkSession, folder: str, schema: StructType, version: int, whole: bool) -> None:
-        """Make a written version visible, by one file that appears at once."""
-        days = [n[len(DAY) + 1:] for n in folders_in(spark, f"{self.path}/{folder}", f"{DAY}=")]
-        (spark.createDataFrame([(version, folder, whole, day, schema.json()) for day in days or [None]], COMMITS)
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
-
-    def _read_days(self, spark: SparkSession, days: dict[str, str], schema: StructType) -> DataFrame:
-        if not days:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(
-            *[f"{self.path}/{folder}/{DAY}={day}" for day, folder in sorted(days.items())])
-
-    def create(self, rows: DataFrame) -> None:
-        """Replace the table with the last write per key of ``rows``."""
-        keyed = rows.where(~has_null(self.keys))
-        table = latest_per_key(keyed, self.keys, list(self.order), [*self.values, *self.order])
-        version = self._state(rows.sparkSession)[0] + 1
-        self._commit(rows.sparkSession, self._write(table), table.select(*self.columns).schema, version, whole=True)
-
-    def exists(self, spark: SparkSession) -> bool:
-        """True once a version has been committed."""
-        return bool(folders_in(spark, self.commits_path, "part-"))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as committed now; later merges do not change what is read."""
-        _, current, schema = self._state(spark)
-        if schema is None:
-            raise ValueError(f"no table has been written at {self.path}")
-        return self._read_days(spark, current, schema)
-
-    def superseded(self, spark: SparkSession) -> list[str]:
-        """Version folders that no day is read from any more, those of stopped merges included."""
-        return sorted(set(folders_in(spark, self.path, "version-")) - set(self._state(spark)[1].values()))
-
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert ``batch``; rows with a NULL key are skipped (quarantine them first).
-
-        The batch is read twice, for the touched days and for the merge:
-        callers persist it where it is costly to compute.
-        """
-        spark = batch.sparkSession
-        keyed = batch.where(~has_null(self.keys)).select(*self.columns)
-        days = {str(r[DAY]) for r in self._layout(keyed).select(DAY).distinct().collect()}
-        if not days:
-            return
-        version, current, schema = self._state(spark)
-        touched = {day: folder for day, folder in current.items() if day in days}
-        rows = self._read_days(spark, touched, schema).unionByName(keyed) if touched else keyed
-        merged = latest_per_key(rows, self.keys, list(self.order), [*self.values, *self.order])
-        self._commit(spark, self._write(merged), schema or keyed.schema, version + 1, whole=False)
-
-
-COMPACTED = "_compacted"
-CHANGE_BATCH = "change_batch"
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch; rows with a NULL key are left out (quarantine them first)."""
+        keyed = rows.where(~has_null(self.keys)).select(*self.schema.names)
+        write_batch_output(keyed.hint("rebalance", self.keys[0]).sortWithinPartitions(*self.keys),
+                           self.path, batch_id)
 
-@dataclass
-class LayeredTable:
-    """A keyed table for frequent upserts: a compacted base plus change sets.
-
-    Each micro-batch appends only its own rows, under ``changes/`` in a folder
-    of its batch id, so a batch costs its own size rather than a rewrite of
-    the days it touches.  Reads resolve the last write per key over the base
-    and the pending change sets (write order is stored with every row, so the
-    result is exact and replays change nothing).  ``compact`` folds pending
-    change sets into the base with a day-partition merge and records, by
-    appending a marker row, which batches the base now holds.
-    """
-
-    path: str
-    keys: tuple[str, ...]
-    values: tuple[str, ...]
-    order: tuple[str, ...]
-    time: str = "time"
-
-    @property
-    def base(self) -> KeyedTable:
-        return KeyedTable(f"{self.path}/base", self.keys, self.values, self.order, self.time)
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
-
-    def _has_changes(self, spark: SparkSession) -> bool:
-        return bool(folders_in(spark, self.changes_path, f"{CHANGE_BATCH}="))
-
-    def create(self, rows: DataFrame) -> None:
-        self.base.create(rows)
-
-    def exists(self, spark: SparkSession) -> bool:
-        return self.base.exists(spark) or self._has_changes(spark)
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch's keyed rows as change set ``batch_id`` (replacing a retry's)."""
-        rows = self.base._layout(batch.where(~has_null(self.keys)))
-        (rows.withColumn(CHANGE_BATCH, F.lit(batch_id).cast("long"))
-         .sortWithinPartitions(DAY, *self.keys)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(CHANGE_BATCH, DAY).parquet(self.changes_path))
-
-    def compacted_through(self, spark: SparkSession) -> int | None:
-        """The highest batch id already folded into the base, if any."""
-        marker = f"{self.path}/{COMPACTED}"
-        if not folders_in(spark, marker, "part-"):
-            return None
-        return spark.read.schema("through long").parquet(marker).agg(F.max("through")).first()[0]
-
-    def pending(self, spark: SparkSession) -> DataFrame | None:
-        """Change sets not yet in the base, or None."""
-        if not self._has_changes(spark):
-            return None
-        changes = spark.read.parquet(self.changes_path)
-        done = self.compacted_through(spark)
-        if done is not None:
-            changes = changes.where(F.col(CHANGE_BATCH) > F.lit(done))
-        return changes.drop(CHANGE_BATCH, DAY)
+    def seed(self, rows: DataFrame) -> None:
+        """The rows that the table starts from, unless it was started before."""
+        if not path_exists(rows.sparkSession, f"{self.path}/{BATCH}={SEED}"):
+            self.append(rows, SEED)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table: last write per key over the base and the pending change sets."""
-        pending = self.pending(spark)
-        if pending is None:
-            return self.base.read(spark)
-        if not self.base.exists(spark):
-            rows = pending
-        else:
-            rows = self.base.read(spark).select(*self.base.columns).unionByName(pending)
-        return latest_per_key(rows, self.keys, list(self.order), [*self.values, *self.order])
-
-    def compact(self, spark: SparkSession) -> None:
-        """Fold pending change sets into the base, rewriting only the days they touch."""
-        if not self._has_changes(spark):
-            return
-        changes = spark.read.parquet(self.changes_path)
-        done = self.compacted_through(spark)
-        if done is not None:
-            changes = changes.where(F.col(CHANGE_BATCH) > F.lit(done))
-        through = changes.agg(F.max(CHANGE_BATCH).alias("m")).first().m
-        if through is None:
-            return
-        self.base.merge(changes.where(F.col(CHANGE_BATCH) <= F.lit(through)).drop(CHANGE_BATCH, DAY))
-        (spark.createDataFrame([(int(through),)], "through long")
-         .write.mode("append").parquet(f"{self.path}/{COMPACTED}"))
+        """One row per key, of its last write; no rows where nothing has been written."""
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        writes = spark.read.schema(self.schema).parquet(self.path)
+        values = [c for c in self.schema.names if c not in self.keys]
+        return latest_per_key(writes, self.keys, list(self.order), values).select(*self.schema.names)

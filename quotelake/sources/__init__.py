@@ -3,12 +3,7 @@
 from quotelake.sources.archive import read_archive
 from quotelake.sources.polls import read_fx_polls, read_intraday_polls
 from quotelake.sources.tables import read_table
-from quotelake.sources.topics import (
-    TopicSource,
-    read_topic_log,
-    select_topics,
-    subscribed_topics,
-)
+from quotelake.sources.topics import TopicSource, read_topic_log, select_topics
 
 __all__ = [
     "TopicSource",
@@ -18,5 +13,4 @@ __all__ = [
     "read_table",
     "read_topic_log",
     "select_topics",
-    "subscribed_topics",
 ]

@@ -8,6 +8,7 @@ log, used for replays and tests).  Either can be read as a batch or a stream.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,40 +17,38 @@ from pyspark.sql import functions as F
 from quotelake.schemas import TOPIC_LOG
 
 
-def feed_registry(registry: DataFrame, feed: str) -> DataFrame:
-    """Topic names of one feed (``stock`` or ``fx``) in the registry.
+def feed_registry(registry: DataFrame, *feeds: str) -> DataFrame:
+    """Topic names of the feeds named (``stock``, ``fx``) in the registry, of all where none is.
 
-    A repeated name changes neither an ``IN`` filter nor a semi-join, so no
-    shuffle is spent removing repeats here.
+    A repeated name does not change a semi-join, so no shuffle is spent
+    removing repeats here.
     """
-    return registry.where(F.col("feed") == feed).select("topic").where(F.col("topic").isNotNull())
-
-
-def subscribed_topics(registry: DataFrame, feed: str) -> list[str]:
-    """Topic names of one feed as a list, which a Kafka subscription needs; a registry has a row per topic."""
-    return sorted({r.topic for r in feed_registry(registry, feed).collect()})
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def in_list(column: str, values: list[str]):
-    """``column IN (values)`` as one SQL expression, built without a call per value."""
-    if not values:
-        return F.lit(False)
-    return F.expr(f"`{column}` IN ({', '.join(_sql_string(v) for v in values)})")
+    named = registry.where(F.col("feed").isin(*feeds)) if feeds else registry
+    return named.select("topic").where(F.col("topic").isNotNull())
 
 
 def select_topics(log: DataFrame, topics: list[str] | DataFrame) -> DataFrame:
     """Rows of the log whose topic is subscribed, exact and case-sensitive.
 
-    A list becomes an ``IN`` filter that reaches the scan; a DataFrame of
-    topic names (a very large subscription) becomes a left-semi join.
+    ``topics`` is a DataFrame with a ``topic`` column, such as the registry's,
+    or a short list of names.
     """
     if isinstance(topics, DataFrame):
         return log.join(topics.select("topic").distinct(), "topic", "left_semi")
-    return log.where(in_list("topic", list(topics)))
+    return log.where(F.col("topic").isin(*topics)) if topics else log.where(F.lit(False))
+
+
+def topic_names(topics: list[str] | DataFrame) -> str:
+    """Topic names as a Kafka subscription takes them; a registry has a row per topic."""
+    names = {r.topic for r in topics.collect()} if isinstance(topics, DataFrame) else set(topics)
+    return ",".join(sorted(names))
+
+
+def offset_table(spark: SparkSession, offsets: str) -> DataFrame:
+    """``topic, partition, start_offset`` of a JSON offset map: ``{"topic": {"0": 23}}``."""
+    rows = [(topic, int(partition), offset) for topic, partitions in json.loads(offsets).items()
+            for partition, offset in partitions.items()]
+    return spark.createDataFrame(rows, "topic string, partition int, start_offset long")
 
 
 def records_from(log: DataFrame, start: str | dt.datetime | DataFrame) -> DataFrame:
@@ -78,11 +77,11 @@ class TopicSource:
     ``format`` is ``"files"`` (parquet with the log's columns) or ``"kafka"``.
     ``max_files_per_trigger`` / ``max_offsets_per_trigger`` bound a
     micro-batch, which also bounds what keyed state functions hold at once.
-    ``starting_offsets`` is ``"earliest"`` or ``"latest"`` (Kafka offsets, or
-    a JSON offset map).  A file log has no offsets of its own: ``latest``
-    there means the files present when the query first starts are skipped
-    (see ``streaming.jobs.start_from``).  A restarted stream resumes from its
-    checkpoint either way.
+    ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a JSON offset map
+    (``{"topic": {"0": 23}}``).  For the stream of a file log ``latest`` means
+    that the files present when the query first starts are skipped (see
+    ``streaming.jobs.start_from``); an offset map is for batch reads and Kafka.
+    A restarted stream resumes from its checkpoint either way.
     """
 
     path: str | None = None
@@ -93,23 +92,28 @@ class TopicSource:
     max_offsets_per_trigger: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, topics: list[str],
+    def read(self, spark: SparkSession, topics: list[str] | DataFrame,
              start: str | dt.datetime | DataFrame | None = None) -> DataFrame:
-        """Batch read of the subscribed topics.
+        """Batch read of the subscribed topics from ``start`` on.
 
-        Of a file log, from ``start`` (see ``records_from``; the default is the
-        whole log); Kafka applies ``starting_offsets`` itself.
+        ``start`` is what ``records_from`` takes, or a JSON offset map; by
+        default the source's ``starting_offsets``.
         """
-        if self.format == "kafka":
-            return (spark.read.format("kafka")
-                    .option("kafka.bootstrap.servers", self.bootstrap_servers)
-                    .option("subscribe", ",".join(topics))
-                    .option("startingOffsets", self.starting_offsets)
-                    .options(**self.options).load())
-        return records_from(select_topics(spark.read.schema(TOPIC_LOG).parquet(self.path), topics),
-                            start or "earliest")
-
-    def read_stream(self, spark: SparkSession, topics: list[str],
+        start = self.starting_offsets if start is None else start
+        if isinstance(start, str) and start.lstrip().startswith("{"):
+            start = offset_table(spark, start)
+        if self.format != "kafka":
+            return records_from(select_topics(spark.read.schema(TOPIC_LOG).parquet(self.path), topics), start)
+        reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
+                  .option("subscribe", topic_names(topics)))
+        if isinstance(start, dt.datetime):
+            # The broker finds the offsets of a time itself; later topics than that give nothing.
+            reader = (reader.option("startingTimestamp", str(int(start.timestamp() * 1000)))
+                      .option("startingOffsetsByTimestampStrategy", "latest"))
+            start = "earliest"
+        return records_from(reader.options(**self.options).load(), start)
+
+    def read_stream(self, spark: SparkSession, topics: list[str] | DataFrame,
                     primed: bool | None = None) -> DataFrame:
         """Streaming read of the subscribed topics.
 
@@ -121,7 +125,7 @@ class TopicSource:
         if self.format == "kafka":
             reader = (spark.readStream.format("kafka")
                       .option("kafka.bootstrap.servers", self.bootstrap_servers)
-                      .option("subscribe", ",".join(topics))
+                      .option("subscribe", topic_names(topics))
                       .option("startingOffsets", self.starting_offsets)
                       .option("failOnDataLoss", "true"))
             if self.max_offsets_per_trigger:

@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.decode import split_unkeyed
 from quotelake.operators.windows import WINDOW_MINUTES, duration, fx_window_stats
 from quotelake.sinks.archive import archive_records
-from quotelake.sinks.tables import KeyedTable, LayeredTable, folders_in
+from quotelake.session import kept
+from quotelake.sinks.tables import BATCH, KeyedTable, path_exists, write_batch_output
 from quotelake.sinks.topics import MESSAGE_ORDER, as_log_records, write_kafka
 
 # Event-time delay after which a window is closed and late quotes are dropped.
 WATERMARK_MINUTES = 15
-BATCH = "batch"
 # Files that a micro-batch may add to a symbol of the archive: enough tasks for the busiest symbol.
 ARCHIVE_FILES = 8
 
@@ -49,43 +48,22 @@ def _writer(stream: DataFrame, run: StreamRun, mode: str = "append"):
     return w.queryName(run.name) if run.name else w
 
 
-def write_batch_output(df: DataFrame, path: str, batch_id: int,
-                       partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch=<id>``, replacing any earlier attempt."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH, *partition_by).parquet(path))
-
-
 def start_file_sink(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append a stream to parquet files (exactly once through the sink's log)."""
     return _writer(stream, run).format("parquet").option("path", path).start()
 
 
-def start_upsert(decoded: DataFrame, table: KeyedTable | LayeredTable, key: tuple[str, ...],
-                 report, quarantine: str, run: StreamRun,
-                 compact_every: int = 0) -> StreamingQuery:
+def start_upsert(decoded: DataFrame, table: KeyedTable, report, quarantine: str,
+                 run: StreamRun) -> StreamingQuery:
     """Upsert each micro-batch into ``table``; NULL-key rows go to ``quarantine``.
 
-    ``decoded`` carries the table's write-order columns.  Because stored rows
-    keep their write order, replays and batch boundaries change nothing.  A
-    ``KeyedTable`` merges every batch into its day partitions; a
-    ``LayeredTable`` appends the batch as a change set and, every
-    ``compact_every`` batches (never when 0), folds change sets into its base.
+    ``decoded`` carries the table's write-order columns, so replays and batch
+    boundaries change nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch_output(report(batch), quarantine, batch_id)
-            keyed, _ = split_unkeyed(batch, key)
-            if isinstance(table, LayeredTable):
-                table.append(keyed, batch_id)
-                if compact_every and (batch_id + 1) % compact_every == 0:
-                    table.compact(batch.sparkSession)
-            else:
-                table.merge(keyed)
-        finally:
-            batch.unpersist()
+        with kept(batch) as rows:
+            write_batch_output(report(rows), quarantine, batch_id)
+            table.append(rows, batch_id)
 
     return _writer(decoded, run).foreachBatch(merge).start()
 
@@ -104,11 +82,7 @@ def fx_stats_stream(quotes: DataFrame, minutes: int = WINDOW_MINUTES,
 def start_stats_upsert(stats: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Upsert closed windows into the statistics table, keyed by pair and window."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("emitted_batch", F.lit(batch_id).cast("long")).persist()
-        try:
-            table.merge(batch)
-        finally:
-            batch.unpersist()
+        table.append(batch.withColumn("emitted_batch", F.lit(batch_id).cast("long")), batch_id)
 
     return _writer(stats, run).foreachBatch(merge).start()
 
@@ -156,25 +130,25 @@ def _store_batch(records: DataFrame, path: str, batch_id: int) -> None:
     write_batch_output(gathered, path, batch_id, ("topic",))
 
 
-def start_ingest(polls: DataFrame, ingest: Callable[[DataFrame, int, DataFrame | None], DataFrame],
+def start_ingest(parsed: DataFrame, ingest: Callable[[DataFrame, int, DataFrame | None], DataFrame],
                  run: StreamRun) -> StreamingQuery:
     """Run a batch ingest on each micro-batch, going on from where the one before stopped.
 
     ``ingest(batch, batch_id, earlier)`` writes its outputs and returns its
     progress: one row per symbol or topic, which the next micro-batch is given
     as ``earlier`` (None at first).  Progress is kept beside the checkpoint's
-    own files by batch id, so a repeated micro-batch starts from the same place.
+    own files, in two folders that take turns: a repeated micro-batch starts
+    from the same place, and their number does not grow.
     """
-    kept = f"{run.checkpoint}/progress"
+    progress = f"{run.checkpoint}/progress"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = [int(name.split("=")[1]) for name in folders_in(spark, kept, f"{BATCH}=")]
-        last = max((i for i in done if i < batch_id), default=None)
-        earlier = None if last is None else spark.read.parquet(f"{kept}/{BATCH}={last}")
-        write_batch_output(ingest(batch, batch_id, earlier).coalesce(1), kept, batch_id)
+        earlier = batch.sparkSession.read.parquet(f"{progress}/{(batch_id - 1) % 2}") if batch_id else None
+        with kept(batch) as rows:
+            (ingest(rows, batch_id, earlier).hint("rebalance")
+             .write.mode("overwrite").parquet(f"{progress}/{batch_id % 2}"))
 
-    return _writer(polls, run).foreachBatch(step).start()
+    return _writer(parsed, run).foreachBatch(step).start()
 
 
 def start_on_time(quotes: DataFrame, path: str, run: StreamRun, minutes: int = WINDOW_MINUTES,
@@ -208,15 +182,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH)
 
 
-def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
-    """True once a query has committed offsets under ``checkpoint``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "/offsets")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
-def start_from(source, spark: SparkSession, topics: list[str], build, checkpoint: str,
+def start_from(source, spark: SparkSession, topics: list[str] | DataFrame, build, checkpoint: str,
                trigger: dict) -> StreamingQuery:
     """Start ``build(stream, trigger)`` on ``source``, honouring its starting offsets.
 
@@ -229,6 +195,6 @@ def start_from(source, spark: SparkSession, topics: list[str], build, checkpoint
     """
     if source.format == "kafka" or source.starting_offsets != "latest":
         return build(source.read_stream(spark, topics), trigger)
-    if not checkpoint_started(spark, checkpoint):
+    if not path_exists(spark, f"{checkpoint}/offsets"):
         run_to_end(build(source.read_stream(spark, topics, primed=True), {"availableNow": True}))
     return build(source.read_stream(spark, topics, primed=False), trigger)

@@ -7,6 +7,8 @@ error, the others are stopped and the error is raised.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages, split_unkeyed
 from quotelake.plans.common import FX_FEED, STOCK_FEED, FeedTables
 from quotelake.plans.decoding import unkeyed_fx, unkeyed_stock
-from quotelake.plans.tables import (
-    layered_currencies_table,
-    layered_stocks_table,
-    log_rows,
-    stored_rows,
-)
-from quotelake.schemas import FX_KEY, STOCK_KEY
+from quotelake.plans.tables import currencies_table, log_rows, stocks_table, stored_rows
+from quotelake.schemas import FX_KEY
 from quotelake.sources.topics import TopicSource
 from quotelake.streaming.jobs import (
     StreamRun,
@@ -31,29 +28,24 @@ from quotelake.streaming.jobs import (
 )
 
 
-# Micro-batches between compactions of the service's keyed tables.
-COMPACT_EVERY = 30
-
-
 class FeedService:
     """Starts, watches and stops the three queries of the feed.
 
-    The keyed tables are layered: every micro-batch appends its rows as a
-    change set, and every ``compact_every`` batches (and when the service
-    stops) change sets are folded into the day partitions they touch.
+    ``topics`` names the topics to follow instead of the registry's, as
+    ``(stock topics, FX topics)``.
     """
 
-    def __init__(self, tables: FeedTables, root: str, source: TopicSource,
-                 trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
+    def __init__(self, tables: FeedTables, root: str, source: TopicSource, trigger: dict | None = None,
+                 topics: tuple[DataFrame | list[str], DataFrame | list[str]] | None = None):
         from quotelake.plans.streams import stats_table
 
         self.t = tables
         self.root = root
         self.source = source
         self.trigger = trigger or {"availableNow": True}
-        self.compact_every = compact_every
-        self.stocks = layered_stocks_table(f"{root}/stocks")
-        self.currencies = layered_currencies_table(f"{root}/currencies")
+        self.topics = topics or (tables.topics(STOCK_FEED), tables.topics(FX_FEED))
+        self.stocks = stocks_table(f"{root}/stocks")
+        self.currencies = currencies_table(f"{root}/currencies")
         self.stats = stats_table(f"{root}/currencies_stats")
         self.queries: list[StreamingQuery] = []
 
@@ -62,22 +54,17 @@ class FeedService:
 
     def start(self) -> list[StreamingQuery]:
         spark = self.t.spark
-        if not self.stocks.exists(spark):
-            self.stocks.create(stored_rows(self.t.stored_bars()))
-        if not self.currencies.exists(spark):
-            self.currencies.create(stored_rows(self.t.stored_rates()))
-        stock_topics, fx_topics = self.t.topics(STOCK_FEED), self.t.topics(FX_FEED)
+        self.stocks.seed(stored_rows(self.t.stored_bars()))
+        self.currencies.seed(stored_rows(self.t.stored_rates()))
+        stock_topics, fx_topics = self.topics
 
         def stocks(log, trigger):
-            return start_upsert(log_rows(decode_stock_messages(log)), self.stocks, STOCK_KEY,
-                                unkeyed_stock, f"{self.root}/quarantine/stocks",
-                                self._run("stocks", trigger), compact_every=self.compact_every)
+            return start_upsert(log_rows(decode_stock_messages(log)), self.stocks, unkeyed_stock,
+                                f"{self.root}/quarantine/stocks", self._run("stocks", trigger))
 
         def currencies(log, trigger):
-            return start_upsert(log_rows(decode_fx_messages(log)), self.currencies, FX_KEY,
-                                unkeyed_fx, f"{self.root}/quarantine/currencies",
-                                self._run("currencies", trigger),
-                                compact_every=self.compact_every)
+            return start_upsert(log_rows(decode_fx_messages(log)), self.currencies, unkeyed_fx,
+                                f"{self.root}/quarantine/currencies", self._run("currencies", trigger))
 
         def stats(log, trigger):
             quotes = split_unkeyed(decode_fx_messages(log), FX_KEY)[0]
@@ -113,12 +100,6 @@ class FeedService:
                         self.stop()
                         raise error
                     pending.remove(q)
-        self.compact()
-
-    def compact(self) -> None:
-        """Fold the keyed tables' pending change sets into their bases."""
-        self.stocks.compact(self.t.spark)
-        self.currencies.compact(self.t.spark)
 
     def stop(self) -> None:
         for q in self.queries:
@@ -127,14 +108,7 @@ class FeedService:
 
     def table_counts(self) -> DataFrame:
         """Rows held by each of the service's tables."""
-        spark = self.t.spark
-        parts = []
-        for name, table in (("stocks", self.stocks), ("currencies", self.currencies),
-                            ("currencies_stats", self.stats)):
-            if table.exists(spark):
-                parts.append(table.read(spark).agg(F.count(F.lit(1)).alias("rows"))
-                             .select(F.lit(name).alias("table"), "rows"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        named = (("stocks", self.stocks), ("currencies", self.currencies), ("currencies_stats", self.stats))
+        return reduce(DataFrame.unionByName, [
+            table.read(self.t.spark).agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"))
+            for name, table in named])

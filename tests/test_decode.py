@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from quotelake.operators.decode import (
+    decode_failures,
     decode_fx_messages,
     decode_stock_messages,
-    fx_decode_failures,
     split_unkeyed,
-    stock_decode_failures,
     unkeyed_report,
 )
 
@@ -55,7 +56,7 @@ def test_stock_failures_name_missing_and_bad_keys(spark):
         '{"Value": "n/a", "Volume": 1}',
     ])
     got = {r.offset: (r.feed, r.not_json, r.missing, r.bad)
-           for r in stock_decode_failures(log.unionByName(log)).collect()}
+           for r in decode_failures(log.unionByName(log).withColumn("feed", F.lit("stock"))).collect()}
     assert got == {1: ("stock", True, [], []),
                    2: ("stock", False, ["Volume"], ["Value"]),
                    3: ("stock", False, ["Timestamp"], ["Value"])}
@@ -71,7 +72,7 @@ def test_fx_codes_are_kept_as_sent(spark):
            .select("from_currency", "to_currency", "time", "exchange_rate").collect()]
     assert got[0] == ("usd", " EUR", dt.datetime(2024, 1, 2, 10, 0, 3), 0.0)
     assert got[1][:2] == ("USD", "") and got[1][2] is None
-    failures = fx_decode_failures(log).collect()
+    failures = decode_failures(log.withColumn("feed", F.lit("fx"))).collect()
     assert [(r.offset, r.missing, r.bad) for r in failures] == [(1, ["Last Refreshed"], [])]
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.decode import decode_fx_messages, decode_stock_messages, split_unkeyed
 from quotelake.operators.encode import encode_fx_messages, fx_payload
+from quotelake.operators.responses import parse_fx_responses, parse_intraday_responses
+from quotelake.plans.decoding import unkeyed_stock
 from quotelake.plans.polls import IngestOutputs, fx_quotes_of, stock_messages_of
 from quotelake.plans.streams import start_fx_ingest, start_intraday_ingest, stats_table
 from quotelake.plans.tables import log_rows, stocks_table
-from quotelake.schemas import FX_KEY, STOCK_KEY
+from quotelake.schemas import FX_KEY
 from quotelake.sinks.tables import KeyedTable
 from quotelake.sinks.topics import read_topic_store
 from quotelake.sources.polls import read_fx_polls, read_intraday_polls
@@ -97,8 +99,7 @@ def test_stock_upsert_stream_resumes_after_a_stop(spark, scratch):
     def run():
         stream = log_rows(decode_stock_messages(
             TopicSource(path=log, max_files_per_trigger=1).read_stream(spark, ["IBM"])))
-        run_to_end(start_upsert(stream, table, STOCK_KEY, lambda df: df.limit(0),
-                                f"{scratch}/quarantine", StreamRun(f"{scratch}/ck")))
+        run_to_end(start_upsert(stream, table, unkeyed_stock, f"{scratch}/quarantine", StreamRun(f"{scratch}/ck")))
 
     spark.createDataFrame(rows[:3], schema).coalesce(1).write.mode("append").parquet(log)
     run()
@@ -130,11 +131,13 @@ def test_intraday_ingest_goes_on_after_a_restart_as_one_batch_would(spark, scrat
             spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/polls")
         polls = read_intraday_polls(spark, f"{scratch}/polls", stream=True, max_files_per_trigger=1)
         run_to_end(start_intraday_ingest(polls, out, StreamRun(f"{scratch}/ck")))
-    messages, rejected, _ = stock_messages_of(spark.createDataFrame(rows, schema))
+    messages, rejected, _ = stock_messages_of(parse_intraday_responses(spark.createDataFrame(rows, schema)))
     got = read_topic_store(spark, out.topics, "poll_id bigint, position int")
     assert _sorted(got, "topic", "offset", "poll_id", "position") == _sorted(
         messages, "topic", "seq", "poll_id", "position")
     assert messages.count() == 8
+    # Progress does not pile up with the micro-batches.
+    assert len(list(Path(f"{scratch}/ck/progress").iterdir())) == 2
     assert _sorted(spark.read.parquet(out.rejects), *rejected.columns) == _sorted(rejected, *rejected.columns)
     assert rejected.count() == 8
 
@@ -154,7 +157,7 @@ def test_fx_ingest_goes_on_numbering_after_a_restart(spark, scratch):
         run_to_end(start_fx_ingest(read_fx_polls(spark, f"{scratch}/polls", stream=True), out,
                                    StreamRun(f"{scratch}/ck")))
     got = read_topic_store(spark, out.topics, "poll_id bigint")
-    expected = encode_fx_messages(fx_quotes_of(spark.createDataFrame(rows, schema))[0])
+    expected = encode_fx_messages(fx_quotes_of(parse_fx_responses(spark.createDataFrame(rows, schema)))[0])
     assert _sorted(got, "topic", "offset", "poll_id") == _sorted(expected, "topic", "seq", "poll_id")
     assert [r.poll_id for r in spark.read.parquet(out.rejects).collect()] == [3]
 
@@ -207,14 +210,13 @@ def test_service_fails_as_a_whole(spark, scratch, data_root):
     from quotelake.streaming.service import FeedService
 
     class Broken(KeyedTable):
-        def merge(self, batch):
+        def append(self, rows, batch_id):
             raise RuntimeError("statistics table is not writable")
 
     tables = FeedTables(spark, f"{data_root}/sf0.001")
     service = FeedService(tables, f"{scratch}/svc",
                           TopicSource(path=tables.path("feed_messages")))
-    service.stats = Broken(service.stats.path, service.stats.keys, service.stats.values,
-                           service.stats.order, service.stats.time)
+    service.stats = Broken(**vars(service.stats))
     service.start()
     with pytest.raises(Exception, match="not writable"):
         service.await_all()
@@ -290,7 +292,7 @@ def test_file_log_started_from_latest_skips_present_files(spark, scratch):
     assert sorted(r.volume for r in spark.read.parquet(f"{scratch}/out").collect()) == [4, 5, 6]
 
 
-def test_service_over_many_batches_with_compaction_matches_batch_jobs(spark, scratch, data_root):
+def test_service_over_many_batches_matches_batch_jobs(spark, scratch, data_root):
     from quotelake.plans.common import FeedTables
     from quotelake.plans.tables import fx_upsert_merge, stock_upsert_merge
     from quotelake.sources.replay import stage_replay
@@ -300,11 +302,9 @@ def test_service_over_many_batches_with_compaction_matches_batch_jobs(spark, scr
     tables = FeedTables(spark, tables_dir)
     stage_replay(tables.log(), "timestamp", f"{scratch}/replay", 5)
     service = FeedService(tables, f"{scratch}/svc",
-                          TopicSource(path=f"{scratch}/replay", max_files_per_trigger=1),
-                          compact_every=2)
+                          TopicSource(path=f"{scratch}/replay", max_files_per_trigger=1))
     service.start()
     service.await_all()
-    assert service.stocks.pending(spark).count() == 0
 
     def rows(df, cols):
         return sorted(tuple(r) for r in df.select(*cols).collect())
@@ -315,5 +315,3 @@ def test_service_over_many_batches_with_compaction_matches_batch_jobs(spark, scr
         stock_upsert_merge(spark, tables_dir), stock_cols)
     assert rows(service.currencies.read(spark), fx_cols) == rows(
         fx_upsert_merge(spark, tables_dir), fx_cols)
-    compactions = spark.read.parquet(f"{scratch}/svc/stocks/_compacted").count()
-    assert compactions >= 2

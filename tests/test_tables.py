@@ -1,9 +1,9 @@
-"""Keyed tables: last write wins, replays change nothing, untouched days stay."""
+"""Keyed tables: last write wins, replays and stopped writes change nothing."""
 
 import datetime as dt
-import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.plans.tables import log_rows, stocks_table, stored_rows
 
@@ -21,90 +21,57 @@ def _table_rows(spark, table):
 def test_revised_bar_replaces_stored_row_and_replay_changes_nothing(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
     stored = spark.createDataFrame([("IBM", D1, 140.25, 100), ("IBM", D2, 1.0, 1)], STOCKS)
-    table.create(stored_rows(stored))
+    table.seed(stored_rows(stored))
     batch = log_rows(spark.createDataFrame([
         ("IBM", D1, 140.0, 90, 0, 5, D1), ("IBM", D1, 140.5, None, 0, 7, D1),
         ("IBM", D1, 141.0, 95, 0, 6, D1)], LOG))
-    table.merge(batch)
+    table.append(batch, 0)
     after = _table_rows(spark, table)
     assert after == [("IBM", D1, 140.5, None), ("IBM", D2, 1.0, 1)]
-    table.merge(batch)
-    assert _table_rows(spark, table) == after
+    for batch_id in (0, 1):
+        table.append(batch, batch_id)
+        assert _table_rows(spark, table) == after
 
 
 def test_older_batch_replayed_late_cannot_undo_a_newer_write(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
     new = log_rows(spark.createDataFrame([("IBM", D1, 2.0, 2, 0, 9, D1)], LOG))
     old = log_rows(spark.createDataFrame([("IBM", D1, 1.0, 1, 0, 3, D1)], LOG))
-    table.merge(new)
-    table.merge(old)
+    table.append(new, 0)
+    table.append(old, 1)
     assert _table_rows(spark, table) == [("IBM", D1, 2.0, 2)]
 
 
 def test_null_key_rows_are_not_stored(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
-    table.merge(log_rows(spark.createDataFrame(
-        [("IBM", None, 1.0, 1, 0, 1, D1), ("IBM", D1, 2.0, 2, 0, 2, D1)], LOG)))
+    table.append(log_rows(spark.createDataFrame(
+        [("IBM", None, 1.0, 1, 0, 1, D1), ("IBM", D1, 2.0, 2, 0, 2, D1)], LOG)), 0)
     assert _table_rows(spark, table) == [("IBM", D1, 2.0, 2)]
 
 
-def test_merge_reads_only_touched_days(spark, scratch):
+def test_stopped_write_leaves_no_rows_and_can_be_repeated(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
-    table.create(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)], STOCKS)))
-    _, before, _ = table._state(spark)
-    # The untouched day's files are moved away: a merge that read them would fail.
-    os.rename(f"{table.path}/{before['2024-01-03']}/day=2024-01-03", f"{scratch}/aside")
-    table.merge(log_rows(spark.createDataFrame([("IBM", D1, 2.0, 2, 0, 1, D1)], LOG)))
-    os.rename(f"{scratch}/aside", f"{table.path}/{before['2024-01-03']}/day=2024-01-03")
+    table.seed(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)], STOCKS)))
+    batch = log_rows(spark.createDataFrame([("IBM", D1, 2.0, 2, 0, 1, D1)], LOG))
+    # Made-up failure: the last of several tasks stops the write.
+    broken = batch.unionByName(batch.withColumn("volume", F.raise_error(F.lit("stopped")).cast("int")))
+    with pytest.raises(Exception, match="stopped"):
+        table.append(broken, 0)
+    assert _table_rows(spark, table) == [("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)]
+    table.append(batch, 0)
     assert _table_rows(spark, table) == [("IBM", D1, 2.0, 2), ("IBM", D2, 1.0, 1)]
 
 
-def test_merge_stopped_before_its_commit_loses_nothing(spark, scratch, monkeypatch):
+def test_a_table_is_seeded_once(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
-    table.create(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)], STOCKS)))
-    batch = log_rows(spark.createDataFrame([("IBM", D1, 2.0, 2, 0, 1, D1)], LOG))
-    snapshot = table.read(spark)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(type(table), "_commit", lambda *a, **k: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            table.merge(batch)
-    assert _table_rows(spark, table) == [("IBM", D1, 1.0, 1), ("IBM", D2, 1.0, 1)]
-    assert len(table.superseded(spark)) == 1
-    table.merge(batch)
-    assert _table_rows(spark, table) == [("IBM", D1, 2.0, 2), ("IBM", D2, 1.0, 1)]
-    assert sorted(r.value for r in snapshot.collect()) == [1.0, 1.0]
+    assert _table_rows(spark, table) == []
+    table.seed(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1)], STOCKS)))
+    table.seed(stored_rows(spark.createDataFrame([("IBM", D1, 5.0, 5)], STOCKS)))
+    assert _table_rows(spark, table) == [("IBM", D1, 1.0, 1)]
 
 
-def test_created_from_no_rows_is_an_empty_table(spark, scratch):
+def test_key_filters_reach_the_files(spark, scratch):
     table = stocks_table(f"{scratch}/stocks")
-    assert not table.exists(spark)
-    table.create(stored_rows(spark.createDataFrame([], STOCKS)))
-    assert table.exists(spark) and _table_rows(spark, table) == []
-
-
-def test_layered_table_reads_like_merges_and_compacts_to_the_same_rows(spark, scratch):
-    from quotelake.plans.tables import layered_stocks_table
-
-    layered = layered_stocks_table(f"{scratch}/layered")
-    merged = stocks_table(f"{scratch}/merged")
-    stored = stored_rows(spark.createDataFrame([("IBM", D1, 140.25, 100), ("IBM", D2, 1.0, 1)],
-                                               STOCKS))
-    layered.create(stored)
-    merged.create(stored)
-    batches = [
-        [("IBM", D1, 140.0, 90, 0, 5, D1), ("AAPL", D1, 3.0, 3, 0, 1, D1)],
-        [("IBM", D1, 140.5, None, 0, 7, D1), ("IBM", None, 9.0, 9, 0, 8, D1)],
-        [("IBM", D1, 139.0, 1, 0, 6, D1)],
-    ]
-    for i, rows in enumerate(batches):
-        batch = log_rows(spark.createDataFrame(rows, LOG))
-        layered.append(batch, i)
-        merged.merge(batch)
-        assert _table_rows(spark, layered) == _table_rows(spark, merged)
-    layered.append(log_rows(spark.createDataFrame(batches[0], LOG)), 0)
-    assert _table_rows(spark, layered) == _table_rows(spark, merged)
-    layered.compact(spark)
-    assert layered.pending(spark).count() == 0
-    assert _table_rows(spark, layered) == _table_rows(spark, merged)
-    assert sorted(tuple(r) for r in layered.base.read(spark).select(
-        "symbol", "time", "value", "volume").collect()) == _table_rows(spark, merged)
+    table.seed(stored_rows(spark.createDataFrame([("IBM", D1, 1.0, 1)], STOCKS)))
+    one = table.read(spark).where(F.col("symbol") == "IBM")
+    assert "EqualTo(symbol,IBM)" in one._jdf.queryExecution().toString()
