@@ -52,8 +52,10 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Blank lines stay.  A null text stays null.  Repeated rows are treated
     alike; other columns are not read.
     """
-    stands = docs.select(row_key(doc_id, text).alias("key"), F.col(site).cast("string").alias("site"),
-                         F.posexplode(lines_of(text)).alias("at", "content"))
+    # The key is computed before the lines part, once a row.
+    texts = docs.select(row_key(doc_id, text).alias("key"), F.col(site).cast("string").alias("site"),
+                        lines_of(text).alias("lines"))
+    stands = texts.select("key", "site", F.posexplode("lines").alias("at", "content"))
     stands = checkpointed(stands.where(F.trim(F.regexp_replace("content", r"\s+", "")) != "").select(
         "key", "site", "at", _line_hash("content").alias("line")))
     shared = shared_lines(stands.select("line", "site"), min_sites)
@@ -62,7 +64,13 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     whole_rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("content"),
                              row_key(doc_id, text).alias("row"))
     lines = F.split("content", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")
+
+    def without_removed(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    # As an element of an array, the lines are split once, not for every line.
+    kept = F.transform(F.array(lines), without_removed)[0]
     joined = whole_rows.join(removed, F.col("row").eqNullSafe(F.col("key")), "left")
     return joined.select(
         F.col("id").alias(doc_id), F.when(F.col("removed").isNull(), F.col("content")).otherwise(kept).alias(text),

@@ -50,18 +50,27 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has ``conversation``, ``message`` (its place), ``seq``, ``kind``
     (``start``, ``delta``, ``edit`` or ``regenerate``), ``role`` and ``text``.
     An edit replaces what its message held; a regenerate event does too, and
-    also removes every later message begun before it.  Null roles and texts
-    are empty; a message takes the latest role that its events name.
+    also removes every later message begun before it.  What still arrives for
+    a removed message is dropped, until a start or regenerate event opens it
+    again.  Null roles and texts are empty; a message takes the latest role
+    that its events name.
     """
     message = Window.partitionBy("conversation", "message")
-    upto = (Window.partitionBy("conversation").orderBy("message")
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    regenerated = F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).over(upto)
-    rewritten = F.max(F.when(F.col("kind") == "edit", F.col("seq"))).over(message)
-    named = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(message)
-    live = events.select("conversation", "message", "seq", "text", regenerated.alias("_from"), rewritten.alias("_edited"),
-                         named.alias("_role")).where(
-        F.col("seq") >= F.greatest(F.coalesce("_from", "seq"), F.coalesce("_edited", "seq")))
+    before = (Window.partitionBy("conversation").orderBy("message")
+              .rangeBetween(Window.unboundedPreceding, -1))
+
+    def last(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("seq")))
+
+    opens = F.col("kind").isin("start", "regenerate") | (F.col("seq") == F.min("seq").over(message))
+    marked = events.select(
+        "conversation", "message", "seq", "text", opens.alias("_opens"), last("regenerate").over(before).alias("_removed"),
+        F.greatest(last("regenerate").over(message), last("edit").over(message)).alias("_rewritten"),
+        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(message).alias("_role"))
+    after_removal = F.coalesce(F.col("seq") > F.col("_removed"), F.lit(True))
+    opened = F.min(F.when(F.col("_opens") & after_removal, F.col("seq"))).over(message)
+    live = marked.withColumn("_opened", opened).where(
+        F.col("_opened").isNotNull() & (F.col("seq") >= F.greatest("_opened", "_rewritten")))
     messages = live.groupBy("conversation", "message").agg(
         F.coalesce(F.first("_role"), F.lit("")).alias("role"),
         F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))

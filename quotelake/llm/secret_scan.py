@@ -37,7 +37,8 @@ class EntropyClass:
 # Random windows of these sizes lie above the limits nearly always; words and counters below.
 ENTROPY_CLASSES = (
     EntropyClass(r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{16,}|[0-9A-F]{16,})\b", 16, 2.9),
-    EntropyClass(r"(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}", 20, 3.7),
+    EntropyClass(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+                 r"[A-Za-z0-9+/_-]{20,}", 20, 3.7),
     EntropyClass(r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}+(?![A-Z])", 20, 3.4),
     EntropyClass(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}+(?![a-z])", 20, 3.3),
 )
@@ -78,15 +79,13 @@ def max_entropy(text: Column, window: int) -> Column:
     ``log2(window) - sum(c * log2(c)) / window``; only the terms of the
     character that enters and the one that leaves change.
     """
-    chars = F.split(text, "")
-
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
     def count(part: Column, char: Column) -> Column:
         return F.size(part) - F.size(F.array_remove(part, char))
 
-    def step(state: Column, i: Column) -> Column:
+    def step(chars: Column, state: Column, i: Column) -> Column:
         held = F.slice(chars, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
         new, old = F.get(chars, i - 1), F.get(chars, i - window - 1)
         same = F.when(i > window, (new == old).cast("int")).otherwise(0)
@@ -98,8 +97,14 @@ def max_entropy(text: Column, window: int) -> Column:
             i >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
     start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(chars), F.lit(1))), start, step,
-                       lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+
+    def slide(chars: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(chars), F.lit(1))), start,
+                           lambda state, i: step(chars, state, i),
+                           lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+
+    # As an element of an array, the characters are split once, not at every step.
+    return F.transform(F.array(F.split(text, "")), slide)[0]
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -114,8 +119,9 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     content = F.col("content")
     # Group 2 of each match decides; what a failing match covers is not searched again.
     values = F.regexp_extract_all(content, F.lit(ASSIGN), F.lit(2))
-    assigned = F.filter(spans_of(content, ASSIGN, "assign"),
-                        lambda s, i: F.length(F.get(values, i)) >= MIN_ASSIGNED)
+    pairs = F.zip_with(spans_of(content, ASSIGN, "assign"), values,
+                       lambda span, value: F.struct(span.alias("span"), F.length(value).alias("length")))
+    assigned = F.filter(pairs, lambda p: p["length"] >= MIN_ASSIGNED)["span"]
     based = docs.select(F.col(doc_id).alias("id"), whole(text).alias("content")).select(
         "id", "content", F.concat(assigned, spans_of(content, ACCESS, "access"),
                                   spans_of(content, HEX, "hex")).alias("base"))

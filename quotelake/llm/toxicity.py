@@ -29,8 +29,6 @@ HELD_OUT = (5, 0)
 MIN_SCORE = 0.5
 # Labelled documents that training may use; the trees see only their features.
 MAX_TRAINING_ROWS = 12_000
-# Terms of the lexicon: those that most toxic texts use, if more qualify.
-MAX_TERMS = 5000
 # A term must stand in this many toxic texts.
 MIN_TEXTS = 3
 MIN_RATIO = 20.0
@@ -68,6 +66,7 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
 
     The lower confidence bound (Wilson) of a term's toxic rate guards against
     chance.  It rests on the texts that use the term, so rare terms count too.
+    All terms that pass are kept; the bounded sample bounds their number.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,7 +85,7 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     telling = counts.where((F.col("toxic") >= MIN_TEXTS)
                            & (sure * (other + 1) >= SURE_RATIO * (toxic + 1) * (1 - sure))
                            & (F.col("toxic") * (other + 1) >= MIN_RATIO * (toxic + 1) * (F.col("other") + 0.5)))
-    return frozenset(r.term for r in telling.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect())
+    return frozenset(r.term for r in telling.select("term").collect())
 
 
 def text_features(text: str | None, lexicon: frozenset[str], known: dict[str, bool]) -> tuple[float, ...]:
@@ -103,7 +102,7 @@ def text_features(text: str | None, lexicon: frozenset[str], known: dict[str, bo
     plain = text.encode("ascii", "ignore")
     capitals = len(plain) - len(plain.translate(None, string.ascii_uppercase.encode()))
     marks = len(plain) - len(plain.translate(None, string.punctuation.encode()))
-    return (len(hits) / len(words), float(min(len(hits), 20)), addressed / len(words), capitals / letters,
+    return (len(hits) / len(words), float(len(hits)), addressed / len(words), capitals / letters,
             marks / letters, len(_DISGUISED.findall(text)) / len(words))
 
 

@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found with one-bit codes after a random rotation.
 
 Each unit vector is rotated at random and reduced to the signs of its
-components.  With one stored factor, the signs estimate the inner product with
-any other vector without bias, and the error has a known spread.  Only pairs
-whose estimate is within the error of the threshold are computed exactly.
+components, which are stored with one correction factor.  They estimate the
+inner product with any other vector without bias, and the error has a known
+spread.  Only pairs whose estimate, with that error, may reach the threshold are
+computed exactly.  Blocks of vectors meet with their codes, so that no list of
+pairs is ever written, however many near copies a group has.
 """
 
 from __future__ import annotations
@@ -33,24 +35,50 @@ def rotation(dims: int, seed: int = SEED) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def encode(units: np.ndarray, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rotated unit vectors, their signs (+1 or -1) and the correction factors.
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one length, scaled to length one in double precision."""
+    units = np.stack(vectors.to_numpy()).astype(np.float64)
+    units /= np.abs(units).max(axis=1, keepdims=True)  # squares of extreme values would leave the range
+    return units / np.linalg.norm(units, axis=1, keepdims=True)
+
+
+def rotated(units: np.ndarray, seed: int = SEED) -> np.ndarray:
+    return (units @ rotation(units.shape[1], seed)).astype(np.float32)
+
+
+def encode(units: np.ndarray, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """One-bit codes of unit vectors, eight components a byte, and their correction factors.
 
     The factor is the inner product of a vector with its own code, of length
     one; dividing by it removes the estimate's bias.
     """
-    rotated = (units @ rotation(units.shape[1], seed)).astype(np.float32)
-    signs = np.where(rotated >= 0, np.float32(1), np.float32(-1))
-    return rotated, signs, np.abs(rotated).sum(axis=1) / np.sqrt(units.shape[1])
+    turned = rotated(units, seed)
+    return np.packbits(turned >= 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(units.shape[1])
+
 
+def with_codes(vectors: DataFrame) -> DataFrame:
+    """Adds ``code`` and ``factor`` to rows whose ``vector`` is usable."""
+    @F.pandas_udf("code binary, factor float")
+    def coded(batch: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"code": None, "factor": np.float32(0)}, index=batch.index)
+        for _, same in batch.groupby(batch.map(len)):
+            codes, factors = encode(unit_rows(same))
+            out.loc[same.index, "code"] = pd.Series([c.tobytes() for c in codes], same.index)
+            out.loc[same.index, "factor"] = factors
+        return out
 
-def near_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float,
+    return vectors.withColumn("_coded", coded("vector")).select("*", "_coded.*").drop("_coded")
+
+
+def near_pairs(codes: np.ndarray, factor: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float,
                seed: int = SEED) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of unit vectors whose inner product reaches ``min_cosine``."""
+    """Index pairs of unit vectors whose inner product reaches ``min_cosine``.
+
+    ``codes`` and ``factor`` are those of ``left``, as :func:`encode` gives them.
+    """
     dims = left.shape[1]
-    _, signs, factor = encode(left, seed)
-    rotated = encode(right, seed)[0]
-    estimate = (signs @ rotated.T) / (factor[:, None] * np.float32(np.sqrt(dims)))
+    signs = np.unpackbits(codes, axis=1, count=dims).astype(np.float32) * 2 - 1
+    estimate = (signs @ rotated(right, seed).T) / (factor[:, None] * np.float32(np.sqrt(dims)))
     spread = np.sqrt((1 - min(min_cosine, 1) ** 2) * np.maximum(1 - factor ** 2, 0) / max(dims - 1, 1)) / factor
     a, b = np.nonzero(estimate >= (min_cosine - ERRORS * spread - 1e-5)[:, None])
     for i in range(0, len(a), EXACT_PAIRS):
@@ -81,17 +109,17 @@ def component_roots(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def compare_blocks(part: pd.DataFrame, min_cosine: float = MIN_COSINE) -> pd.DataFrame:
     """Links between two blocks, or within one: per linked vector ``a`` its count and a root ``b``.
 
-    ``part`` has ``vec_id``, ``vector``, ``times`` and ``second``, which marks the
-    second block.  Linking each vector to its root connects what all pairs
+    ``part`` has ``vec_id``, ``vector``, ``code``, ``factor``, ``times`` and
+    ``second``, which marks the second block.  Linking each vector to its root connects what all pairs
     would, with no more rows than vectors.
     """
-    units = np.stack(part["vector"].to_numpy()).astype(np.float64)
-    units /= np.abs(units).max(axis=1, keepdims=True)  # squares of extreme values would leave the range
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units, factor = unit_rows(part["vector"]), part["factor"].to_numpy()
+    codes = np.stack([np.frombuffer(c, np.uint8) for c in part["code"]])
     ids, times, second = (part[c].to_numpy() for c in ("vec_id", "times", "second"))
     left = np.flatnonzero(~second)
     right = np.flatnonzero(second) if second.any() else left
-    pairs = [(left[x], right[y]) for x, y in near_pairs(units[left], units[right], min_cosine)]
+    pairs = [(left[x], right[y]) for x, y in
+             near_pairs(codes[left], factor[left], units[left], units[right], min_cosine)]
     x, y = (np.concatenate([p[i] for p in pairs] or [np.zeros(0, int)]) for i in (0, 1))
     if right is left:
         x, y = x[x < y], y[x < y]
@@ -109,7 +137,7 @@ def _block_pairs(vectors: DataFrame) -> DataFrame:
         "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         *groups, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "vec_id", "vector", "times", (F.col("block") > F.col("other")).alias("second"))
+        "vec_id", "vector", "code", "factor", "times", (F.col("block") > F.col("other")).alias("second"))
 
 
 def link_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "embedding",
@@ -126,9 +154,8 @@ def link_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "e
     rows = embeddings.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"),
                              F.col(label).alias("label"))
     usable = _usable(F.col("vector")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
-    classes = checkpointed(rows.where(F.coalesce(usable, F.lit(False))).groupBy("label", "vector").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("times"))
-        .withColumn("dims", F.size("vector")))
+    classes = checkpointed(with_codes(rows.where(F.coalesce(usable, F.lit(False))).groupBy("label", "vector").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("times"), F.size("vector").alias("dims"))))
     found = checkpointed(
         _block_pairs(classes).groupBy("label", "dims", "low", "high")
         .applyInPandas(lambda part: compare_blocks(part, min_cosine), "a long, b long, links long"))

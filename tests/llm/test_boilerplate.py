@@ -37,3 +37,10 @@ def test_many_sites_near_the_threshold_and_odd_rows(spark):
     got = boilerplate.remove_shared_lines(docs, min_sites=500)
     assert sorted(map(tuple, got.collect()), key=str) == expected(rows, 500)
     assert boilerplate.remove_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_a_text_of_very_many_shared_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(200_000))
+    docs = spark.createDataFrame([(1, text, "a"), (2, text + "\nown", "b")], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in boilerplate.remove_shared_lines(docs, min_sites=2).collect()}
+    assert got == {1: ("", 200_000), 2: ("own", 200_000)}

@@ -29,6 +29,16 @@ def test_deltas_edits_and_regenerations(spark):
     assert folded(spark, rows[:0]) == {}
 
 
+def test_late_deltas_of_discarded_messages_vanish(spark):
+    # Made up for the test: message 3 is discarded, still receives text, and is begun anew in one conversation.
+    rows = [(c, *e) for c in (1, 2) for e in (
+        (1, 1, "start", "user", "Hi"), (2, 2, "start", "assistant", "Hello"), (3, 3, "start", "user", "How"),
+        (2, 4, "regenerate", None, "Good day"), (3, 5, "delta", None, " are you"))]
+    rows += [(2, 3, 6, "start", "user", "Bye"), (2, 3, 7, "delta", None, "!")]
+    assert folded(spark, rows) == {1: [("user", "Hi"), ("assistant", "Good day")],
+                                   2: [("user", "Hi"), ("assistant", "Good day"), ("user", "Bye!")]}
+
+
 # Control strings made up for the test, whole and in parts.
 PARTS = st.sampled_from(["<", "\\", "/s>", "s>", "|im_start|>", "|im_end|>", "|newline|>", "[", "/INST]", "INST]",
                          "\n", " ", "é", "𝄞", "a", "$1"])
