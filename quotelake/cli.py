@@ -75,9 +75,22 @@ def _topics(spark, args, *feeds: str):
 
 def find_job(name: str):
     """A bundled job by name."""
-    from quotelake.plans import archive, decoding, health, polls, stats, streams, studies, tables, topics
+    from quotelake.plans import (
+        archive,
+        decoding,
+        fx_reports,
+        health,
+        polls,
+        stats,
+        stock_reports,
+        streams,
+        studies,
+        tables,
+        topics,
+    )
 
-    for module in (topics, decoding, polls, stats, tables, archive, streams, studies, health):
+    for module in (topics, decoding, polls, stats, tables, archive, streams, studies, health, fx_reports,
+                   stock_reports):
         job = getattr(module, name, None)
         if callable(job) and job.__module__ == module.__name__:
             return job

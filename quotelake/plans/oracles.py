@@ -454,7 +454,80 @@ RELAYED_TOPICS_SQL = """
 SELECT topic, topic AS key, value, "partition" AS source_partition, "offset" AS source_offset
 FROM feed_messages WHERE topic IN (SELECT topic FROM feed_topics)"""
 
+FX_DAY_STATS_SLIDING_SQL = f"""
+WITH {KEYED_QUOTES},
+each AS (
+  SELECT keyed.*, time_bucket(INTERVAL 15 MINUTE, time, TIMESTAMP '1970-01-01')
+                  - INTERVAL 15 MINUTE * i AS start_time
+  FROM keyed, range(96) AS back(i)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY start_time, from_currency, to_currency
+                               ORDER BY time, "timestamp", "partition", "offset") AS r_open,
+            row_number() OVER (PARTITION BY start_time, from_currency, to_currency
+                               ORDER BY time DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) AS r_close
+  FROM each),
+day AS (
+  SELECT start_time, from_currency, to_currency, max(exchange_rate) AS max_exchange_rate,
+         min(exchange_rate) AS min_exchange_rate, count(*) AS quotes,
+         max(CASE WHEN r_open = 1 THEN exchange_rate END) AS opening,
+         max(CASE WHEN r_close = 1 THEN exchange_rate END) AS closing
+  FROM ranked GROUP BY ALL)
+SELECT start_time, start_time + INTERVAL 24 HOUR AS end_time, from_currency, to_currency,
+       max_exchange_rate, min_exchange_rate, {CHANGE} AS change, quotes
+FROM day"""
+
+FX_QUOTE_SESSIONS_SQL = f"""
+WITH {KEYED_QUOTES},
+steps AS (
+  SELECT *, CASE WHEN time - lag(time) OVER pair > INTERVAL 15 MINUTE THEN 1 ELSE 0 END AS begins
+  FROM keyed WINDOW pair AS (PARTITION BY from_currency, to_currency ORDER BY time)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY from_currency, to_currency ORDER BY time) AS session FROM steps)
+SELECT from_currency, to_currency, min(time) AS start_time, max(time) AS end_time, count(*) AS quotes
+FROM numbered GROUP BY from_currency, to_currency, session"""
+
+FX_CROSS_RATES_SQL = f"""
+WITH {KEYED_QUOTES},
+rates AS (SELECT start_time, from_currency AS f, to_currency AS t, closing AS rate FROM w WHERE closing > 0)
+SELECT ab.start_time, ab.f AS from_currency, ab.t AS via_currency, bc.t AS to_currency, ac.rate AS direct_rate,
+       CAST(ab.rate AS DOUBLE) * CAST(bc.rate AS DOUBLE) AS cross_rate,
+       CAST(ab.rate AS DOUBLE) * CAST(bc.rate AS DOUBLE) > CAST(ac.rate AS DOUBLE) AS better
+FROM rates ab JOIN rates bc ON bc.start_time = ab.start_time AND bc.f = ab.t
+JOIN rates ac ON ac.start_time = ab.start_time AND ac.f = ab.f AND ac.t = bc.t
+WHERE ab.f <> ab.t AND bc.f <> bc.t AND ac.f <> ac.t"""
+
+STOCK_VOLUME_REPORT_SQL = f"""
+WITH bars AS ({STOCK_UPSERT_MERGE_SQL})
+SELECT symbol, CAST(time AS DATE) AS day, CAST(hour(time) AS INTEGER) AS hour, count(*) AS bars,
+       CAST(sum(volume) AS BIGINT) AS volume, sum(CAST(value AS DOUBLE) * volume) AS turnover
+FROM bars
+GROUP BY GROUPING SETS ((symbol, CAST(time AS DATE), CAST(hour(time) AS INTEGER)), (symbol, CAST(time AS DATE)),
+                        (symbol), (CAST(time AS DATE), CAST(hour(time) AS INTEGER)), (CAST(time AS DATE)), ())"""
+
+STOCK_DAY_MOVERS_SQL = f"""
+WITH bars AS ({STOCK_UPSERT_MERGE_SQL}),
+ends AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, CAST(time AS DATE) ORDER BY time) AS first,
+            row_number() OVER (PARTITION BY symbol, CAST(time AS DATE) ORDER BY time DESC) AS last
+  FROM bars),
+daily AS (
+  SELECT symbol, CAST(time AS DATE) AS day, max(CASE WHEN first = 1 THEN value END) AS opening,
+         max(CASE WHEN last = 1 THEN value END) AS closing
+  FROM ends GROUP BY ALL),
+moved AS (
+  SELECT *, CAST(closing AS DOUBLE) / CAST(opening AS DOUBLE) - 1 AS change FROM daily WHERE opening <> 0),
+ranked AS (
+  SELECT day, CASE WHEN change > 0 THEN 'up' ELSE 'down' END AS direction, symbol, opening, closing, change,
+         row_number() OVER (PARTITION BY day, change > 0 ORDER BY abs(change) DESC, symbol) AS rank
+  FROM moved WHERE isfinite(change) AND change <> 0)
+SELECT * FROM ranked WHERE rank <= 10"""
+
 ORACLES = {
+    "fx_day_stats_sliding": FX_DAY_STATS_SLIDING_SQL,
+    "fx_quote_sessions": FX_QUOTE_SESSIONS_SQL,
+    "fx_cross_rates": FX_CROSS_RATES_SQL,
+    "stock_volume_report": STOCK_VOLUME_REPORT_SQL,
+    "stock_day_movers": STOCK_DAY_MOVERS_SQL,
     "stock_decode": STOCK_DECODE_SQL,
     "stock_decode_stream": STOCK_DECODE_SQL,
     "fx_decode": FX_DECODE_SQL,
