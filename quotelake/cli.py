@@ -80,6 +80,7 @@ def find_job(name: str):
         decoding,
         fx_reports,
         health,
+        live_values,
         polls,
         stats,
         stock_reports,
@@ -90,7 +91,7 @@ def find_job(name: str):
     )
 
     for module in (topics, decoding, polls, stats, tables, archive, streams, studies, health, fx_reports,
-                   stock_reports):
+                   stock_reports, live_values):
         job = getattr(module, name, None)
         if callable(job) and job.__module__ == module.__name__:
             return job

@@ -522,7 +522,26 @@ ranked AS (
   FROM moved WHERE isfinite(change) AND change <> 0)
 SELECT * FROM ranked WHERE rank <= 10"""
 
+STOCK_VALUE_STREAM_SQL = f"""
+WITH {STOCK_BARS}, {FX_QUOTES},
+followed AS (SELECT * FROM (VALUES ('EUR'), ('RUB')) AS c(to_currency)),
+bars AS (SELECT stock_bars.*, to_currency FROM stock_bars, followed WHERE time IS NOT NULL),
+quotes AS (
+  SELECT DISTINCT to_currency, exchange_rate, "timestamp" AS quoted_at, "partition" AS p, "offset" AS o, topic
+  FROM fx_quotes WHERE from_currency = 'USD' AND to_currency IN ('EUR', 'RUB') AND exchange_rate > 0),
+found AS (
+  SELECT m."timestamp" AS published_at, m.to_currency, exchange_rate, quoted_at
+  FROM (SELECT DISTINCT "timestamp", to_currency FROM bars) m
+  JOIN quotes q ON q.to_currency = m.to_currency AND quoted_at < m."timestamp"
+               AND quoted_at >= m."timestamp" - INTERVAL 15 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY m."timestamp", m.to_currency
+                             ORDER BY quoted_at DESC, p DESC, o DESC, topic DESC) = 1)
+SELECT symbol, time, "partition", "offset", b."timestamp" AS published_at, b.to_currency, value, exchange_rate,
+       quoted_at, CAST(value AS DOUBLE) * CAST(exchange_rate AS DOUBLE) AS converted
+FROM bars b LEFT JOIN found f ON f.published_at = b."timestamp" AND f.to_currency = b.to_currency"""
+
 ORACLES = {
+    "stock_value_stream": STOCK_VALUE_STREAM_SQL,
     "fx_day_stats_sliding": FX_DAY_STATS_SLIDING_SQL,
     "fx_quote_sessions": FX_QUOTE_SESSIONS_SQL,
     "fx_cross_rates": FX_CROSS_RATES_SQL,

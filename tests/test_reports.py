@@ -1,13 +1,16 @@
 """Reports on quotes and bars: edges of sessions, error of the quantiles, how plans grow."""
 
 import datetime as dt
+import json
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quotelake.plans import fx_reports, stock_reports
+from quotelake.plans import fx_reports, live_values, stock_reports
 from quotelake.plans.stats import keyed_quotes
+from quotelake.schemas import TOPIC_LOG
 from quotelake.streaming.jobs import StreamRun, run_to_end, start_file_sink
 
 D = dt.datetime(2024, 1, 2)
@@ -94,3 +97,32 @@ def test_cross_rates_of_made_up_rates(spark):
 def test_movers_are_limited_before_the_shuffle(spark, data_root):
     plan = stock_reports.stock_day_movers(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_values_do_not_depend_on_where_micro_batches_end(spark, scratch):
+    # Records made up for the test, appended at these seconds; two bars share a moment with quotes.
+    def record(second, offset, topic, payload):
+        at = D + dt.timedelta(seconds=second)
+        return (topic, 0, offset, at, 0, None, json.dumps(payload).encode(), "fx" if "_and_" in topic else "stock")
+
+    def quote(second, offset, rate):
+        return record(second, offset, "USD_and_EUR", {
+            "From Currency Code": "USD", "To Currency Code": "EUR", "Exchange Rate": rate, "Last Refreshed": "2024-01-02"})
+
+    def bar(second, offset):
+        return record(second, offset, "IBM", {"Timestamp": "2024-01-02", "Value": 2.0, "Volume": 1})
+
+    rows = [bar(0, 0), quote(10, 0, 1.0), quote(20, 1, 3.0), bar(20, 1), quote(20, 2, 4.0), bar(21, 2),
+            bar(920, 3), bar(921, 4)]
+    schema = TOPIC_LOG.fields + [StructField("feed", StringType())]
+    log = spark.createDataFrame(rows, StructType(schema))
+    want = [(0, None), (1, 2.0), (2, 8.0), (3, 8.0), (4, None)]
+    quotes = live_values.usable_quotes(log, "USD", ("EUR",))
+    valued = live_values.value_as_published(log, quotes, ("EUR",)).collect()
+    assert sorted((r.offset, r.converted) for r in valued) == want
+    for i in range(0, len(rows), 3):
+        spark.createDataFrame(rows[i:i + 3], log.schema).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/log")
+        run_to_end(live_values.start_valuation(stream, f"{scratch}/values", StreamRun(f"{scratch}/ck"),
+                                               currencies=("EUR",)))
+    assert sorted((r.offset, r.converted) for r in spark.read.parquet(f"{scratch}/values").collect()) == want
