@@ -1,8 +1,15 @@
 """The command line runs jobs with explicit sources and sinks."""
 
+import json
+
 import pyarrow.parquet as pq
+import pytest
 
-from quotelake.cli import main, parser
+from quotelake.cli import find_job, main, parser
+from quotelake.plans.decoding import fx_decode, stock_decode, unkeyed_messages
+from quotelake.plans.oracles import ORACLES
+from quotelake.plans.stats import fx_stats_batch
+from quotelake.plans.streams import stats_table
 from quotelake.plans.tables import currencies_table, fx_upsert_merge
 
 
@@ -41,3 +48,61 @@ def test_streamed_ingest_command_publishes_what_the_batch_command_does(spark, da
         batch, stream = (spark.read.parquet(f"{scratch}/{way}{kind}").select(*columns) for way in ("batch", "stream"))
         assert batch.count() == stream.count() > 0
         assert batch.exceptAll(stream).isEmpty()
+
+
+def _log(tables):
+    return ["--log", f"{tables}/feed_messages.parquet", "--registry", f"{tables}/feed_topics.parquet"]
+
+
+def test_every_job_is_found_by_name():
+    assert all(find_job(name).__name__ == name for name in [*ORACLES, "fx_rate_quantiles", "feed_service_run"])
+    with pytest.raises(SystemExit):
+        find_job("FeedTables")
+
+
+def test_upsert_keeps_refused_rows_in_its_quarantine(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    main(["upsert", "--feed", "stock", "--table", f"{scratch}/stocks", "--quarantine", f"{scratch}/q", *_log(tables),
+          "--checkpoint", f"{scratch}/ck"])
+    refused = spark.read.parquet(f"{scratch}/q").drop("batch")
+    expected = unkeyed_messages(spark, tables).where("feed = 'stock'").select(refused.columns)
+    assert refused.count() == expected.count() > 0
+    assert refused.exceptAll(expected).isEmpty()
+
+
+def test_stats_command(spark, data_root, scratch):
+    main(["stats", "--table", f"{scratch}/stats", *_log(f"{data_root}/sf0.001"), "--checkpoint", f"{scratch}/ck"])
+    written = stats_table(f"{scratch}/stats").read(spark).drop("emitted_batch")
+    closed = fx_stats_batch(spark, f"{data_root}/sf0.001")
+    assert 0 < written.count() <= closed.count()
+    assert written.exceptAll(closed).isEmpty()
+
+
+def test_archive_commands_write_and_read_one_symbol(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    main(["archive", "--root", f"{scratch}/archive", *_log(tables), "--checkpoint", f"{scratch}/ck"])
+    bars = stock_decode(spark, tables)
+    symbol = bars.first().symbol
+    main(["archive-read", "--root", f"{scratch}/archive", "--symbol", symbol, "--output", f"{scratch}/one"])
+    assert pq.read_table(f"{scratch}/one").num_rows == bars.where(bars.symbol == symbol).count() > 0
+
+
+def test_relay_honours_start_offsets_and_streams(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    main(["relay", "--out", f"{scratch}/all", *_log(tables)])
+    relayed = spark.read.parquet(f"{scratch}/all")
+    topic, partition, offset = relayed.select("topic", "partition", "offset").orderBy("offset", ascending=False).first()
+    main(["relay", "--out", f"{scratch}/from", *_log(tables),
+          "--starting-offsets", json.dumps({topic: {str(partition): offset}})])
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/from").select("topic", "offset").collect()} == {(topic, offset)}
+    main(["relay", "--out", f"{scratch}/stream", *_log(tables), "--stream", "--checkpoint", f"{scratch}/ck"])
+    assert spark.read.parquet(f"{scratch}/stream").count() == relayed.count() > 0
+
+
+def test_service_command_follows_the_topics_named(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    topic = fx_decode(spark, tables).where("time IS NOT NULL").first().topic
+    main(["service", "--tables", tables, "--root", f"{scratch}/svc", "--topics", topic, *_log(tables)])
+    followed = spark.read.parquet(f"{scratch}/svc/currencies").where("batch >= 0")
+    assert followed.count() > 0
+    assert spark.read.parquet(f"{scratch}/svc/stocks").where("batch >= 0").count() == 0
