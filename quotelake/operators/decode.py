@@ -105,28 +105,27 @@ def decode_failures(log: DataFrame) -> DataFrame:
     ``bad`` those present but JSON null or unreadable.  Payloads are parsed
     once.  One row per record: landing copies, being exact copies, collapse.
     """
-    fields = F.col("_fields")
+    fields, is_stock = F.col("_fields"), F.col("feed") == "stock"
 
-    def per_feed(keys, typed):
-        missing = F.array_compact(F.array(*[
-            F.when(~F.map_contains_key(fields, F.lit(k)), F.lit(k)) for k in keys]))
-        bad = F.array_compact(F.array(*[
-            F.when(F.map_contains_key(fields, F.lit(k)) & typed[k].isNull(), F.lit(k)) for k in keys]))
-        failed = reduce(lambda a, b: a | b, [typed[k].isNull() for k in keys])
-        return F.struct(F.array_sort(missing).alias("missing"), F.array_sort(bad).alias("bad"), failed.alias("failed"))
+    def unread(columns: dict[str, Column], keys: tuple[str, ...]) -> Column:
+        return F.array(*[columns[k].isNull() for k in keys])
 
-    stock = per_feed(STOCK_PAYLOAD_KEYS, _stock_columns(fields))
-    fx = per_feed(FX_PAYLOAD_KEYS, _fx_columns(fields))
     judged = computed_once(_with_fields(log, [*RECORD_ID, "feed"]), [
-        *[F.col(c) for c in (*RECORD_ID, "feed")],
-        fields.isNull().alias("not_json"),
-        F.when(F.col("feed") == "stock", stock).otherwise(fx).alias("found"),
+        *[F.col(c) for c in (*RECORD_ID, "feed", "_fields")],
+        F.when(is_stock, unread(_stock_columns(fields), STOCK_PAYLOAD_KEYS))
+        .otherwise(unread(_fx_columns(fields), FX_PAYLOAD_KEYS)).alias("unread"),
     ])
-    empty, not_json = F.array().cast("array<string>"), F.col("not_json")
-    return (judged.where("found.failed")
-            .select(*RECORD_ID, "feed", not_json,
-                    F.when(not_json, empty).otherwise(F.col("found.missing")).alias("missing"),
-                    F.when(not_json, empty).otherwise(F.col("found.bad")).alias("bad"))
+    # Only the few records that fail are looked at key by key.
+    keys = F.when(is_stock, F.array(*map(F.lit, STOCK_PAYLOAD_KEYS))).otherwise(F.array(*map(F.lit, FX_PAYLOAD_KEYS)))
+    has = F.coalesce(fields, F.create_map().cast("map<string,string>"))
+    missing = F.filter(keys, lambda k: ~F.array_contains(F.map_keys(has), k))
+    bad = F.filter(keys, lambda k, i: F.array_contains(F.map_keys(has), k) & F.get("unread", i))
+    not_json = fields.isNull()
+    empty = F.array().cast("array<string>")
+    return (judged.where(F.array_contains("unread", True))
+            .select(*RECORD_ID, "feed", not_json.alias("not_json"),
+                    F.when(not_json, empty).otherwise(F.array_sort(missing)).alias("missing"),
+                    F.array_sort(bad).alias("bad"))
             .distinct())
 
 
