@@ -16,20 +16,19 @@ from quotelake.functions import sole_json_object, to_float32, to_int32, to_utc_t
 from quotelake.operators.once import computed_once
 from quotelake.operators.sequence import DEFAULT_BUCKET_SECONDS, previous_value
 from quotelake.schemas import (
+    BAR_TEXTS,
     FX_BODY,
     FX_FROM_CODE,
     FX_QUOTE,
     FX_RATE,
     FX_REFRESHED,
     FX_TO_CODE,
-    INTRADAY_BODY,
-    INTRADAY_CLOSE,
     INTRADAY_MARKER,
     INTRADAY_META,
     INTRADAY_SERIES,
-    INTRADAY_VOLUME,
     NOTICE_FIELDS,
     RESPONSE_ENVELOPE,
+    intraday_body,
 )
 
 # The marker settles the order of different snapshots under one poll id.
@@ -54,19 +53,20 @@ def _notice() -> Column:
     return F.coalesce(*[F.col("_env").getField(n) for n in NOTICE_FIELDS])
 
 
-def parse_intraday_responses(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_intraday_responses(polls: DataFrame, keep: tuple[str, ...] = (),
+                             texts: dict[str, str] = BAR_TEXTS) -> DataFrame:
     """Envelope plus ``parsed``, ``marker``, ``bars`` and ``notice`` (and ``keep``).
 
-    ``bars`` maps each bar key, as sent, to its close and volume texts; it is
-    NULL when the series is absent or not an object and empty when the object
+    ``bars`` maps each bar key, as sent, to its ``texts``, by default close and
+    volume; it is NULL when the series is absent or not an object and empty when the object
     is.  Nothing is trimmed or case-folded.
     """
     cols = ["poll_id", "symbol", "polled_at", *keep]
-    staged = _parse_bodies(polls, cols, INTRADAY_BODY).withColumn("parsed", _parsed_flag())
+    staged = _parse_bodies(polls, cols, intraday_body(texts)).withColumn("parsed", _parsed_flag())
     doc = F.col("_doc")
     series = doc.getField(INTRADAY_SERIES)
     bars = F.transform_values(series, lambda _, v: F.struct(
-        v.getField(INTRADAY_CLOSE).alias("close"), v.getField(INTRADAY_VOLUME).alias("volume")))
+        *[v.getField(field).alias(name) for name, field in texts.items()]))
     parsed = F.col("parsed")
     return computed_once(staged, [
         F.col("poll_id"), F.col("symbol"), F.col("polled_at"),
@@ -120,14 +120,14 @@ def rejected_intraday(parsed: DataFrame, judged: DataFrame) -> DataFrame:
     return invalid.unionByName(unchanged)
 
 
-def flatten_bars(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_bars(accepted: DataFrame, keep: tuple[str, ...] = (), prices: tuple[str, ...] = ()) -> DataFrame:
     """One row per bar of each accepted snapshot, numbered oldest first.
 
     ``position`` is the 0-based rank of the bar key within its poll, by key
     text; for well-formed keys that is time order, whatever order the body
-    lists them in.  ``time``, ``value`` (close) and ``volume`` are typed;
-    open, high and low are dropped.  ``keep`` names poll columns to carry
-    along.  Per-row work: no shuffle.
+    lists them in.  ``time``, ``value`` (close) and ``volume`` are typed, and so
+    are further ``prices`` that the responses were parsed with.  ``keep`` names
+    poll columns to carry along.  Per-row work: no shuffle.
     """
     entries = F.array_sort(F.map_entries(F.col("bars")))
     exploded = accepted.select(
@@ -141,6 +141,7 @@ def flatten_bars(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         to_utc_timestamp(F.col("entry.key")).alias("time"),
         to_float32(F.col("entry.value.close")).alias("value"),
         to_int32(F.col("entry.value.volume")).alias("volume"),
+        *[to_float32(F.col(f"entry.value.{price}")).alias(price) for price in prices],
         "polled_at", *keep,
     )
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators.latest import latest_per_key
 from quotelake.plans.common import FeedTables
+from quotelake.plans.tables import stock_table_rebuild
+from quotelake.schemas import STOCK_KEY
 from quotelake.session import new_run_dir
 from quotelake.sinks.archive import write_archive
 from quotelake.sources.archive import parse_archive_lines, read_archive, read_archive_lines
@@ -57,3 +60,27 @@ def archive_compact(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "archive_compact")
     compact_archive(FeedTables(spark, tables).bar_archive(), f"{run}/archive", f"{run}/rejected")
     return parse_archive_lines(read_archive_lines(spark, f"{run}/archive"))
+
+
+def archived_bars(lines: DataFrame) -> DataFrame:
+    """The archive's bars, one per symbol and time.
+
+    Lines carry no write order, but a bar's volume only grows while the bar
+    forms: the line with the greatest volume counts, then the greatest value.
+    """
+    return latest_per_key(parse_archive_lines(lines).where("time IS NOT NULL"), STOCK_KEY,
+                          ["volume", "value"], ["value", "volume"])
+
+
+def served_bars(batch: DataFrame, speed: DataFrame) -> DataFrame:
+    """All bars of both views with the ``layer`` they come from; the speed view wins, NULLs included."""
+    both = batch.withColumn("layer", F.lit("batch")).unionByName(speed.withColumn("layer", F.lit("speed")))
+    return latest_per_key(both, STOCK_KEY, ["layer"], ["value", "volume", "layer"])
+
+
+def stock_history_serve(spark: SparkSession, tables: str) -> DataFrame:
+    """The complete bar history: the archive, overlaid with the bars of the topic log."""
+    run = new_run_dir(spark, "stock_history_serve")
+    archived_bars(FeedTables(spark, tables).bar_archive()).write.parquet(f"{run}/batch")
+    served_bars(spark.read.parquet(f"{run}/batch"), stock_table_rebuild(spark, tables)).write.parquet(f"{run}/served")
+    return spark.read.parquet(f"{run}/served")

@@ -540,7 +540,67 @@ SELECT symbol, time, "partition", "offset", b."timestamp" AS published_at, b.to_
        quoted_at, CAST(value AS DOUBLE) * CAST(exchange_rate AS DOUBLE) AS converted
 FROM bars b LEFT JOIN found f ON f.published_at = b."timestamp" AND f.to_currency = b.to_currency"""
 
+CANDLE_FIELD = "json_extract_string(j, '$.\"Time Series (5min)\".\"' || bar_key || '\".\"{}\"')"
+
+POLLS_TO_DAILY_CANDLES_SQL = f"""
+WITH {INTRADAY_BARS},
+priced AS (
+  SELECT b.*, {float32(CANDLE_FIELD.format('1. open'))} AS open, {float32(CANDLE_FIELD.format('2. high'))} AS high,
+         {float32(CANDLE_FIELD.format('3. low'))} AS low
+  FROM bars b JOIN (SELECT poll_id, j FROM intraday_changed) USING (poll_id) WHERE time IS NOT NULL),
+last_bars AS ({latest('priced', 'symbol, time', 'open, high, low, value, volume',
+                      'polled_at DESC, poll_id DESC, position DESC')}),
+ends AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, CAST(time AS DATE) ORDER BY time) AS first,
+            row_number() OVER (PARTITION BY symbol, CAST(time AS DATE) ORDER BY time DESC) AS last
+  FROM last_bars)
+SELECT symbol, CAST(time AS DATE) AS day, max(CASE WHEN first = 1 THEN open END) AS open, max(high) AS high,
+       min(low) AS low, max(CASE WHEN last = 1 THEN value END) AS close, CAST(sum(volume) AS BIGINT) AS volume,
+       count(*) AS bars
+FROM ends GROUP BY ALL"""
+
+STOCK_HISTORY_SERVE_SQL = f"""
+WITH speed AS ({STOCK_TABLE_REBUILD_SQL}),
+batch AS (
+  SELECT * FROM ({ARCHIVE_COMPACT_SQL})
+  QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY volume DESC NULLS LAST, value DESC NULLS LAST) = 1)
+SELECT *, 'speed' AS layer FROM speed
+UNION ALL
+SELECT *, 'batch' FROM batch WHERE (symbol, time) NOT IN (SELECT (symbol, time) FROM speed)"""
+
+STOCK_TREND_AVERAGES_SQL = f"""
+WITH RECURSIVE bars AS ({STOCK_UPSERT_MERGE_SQL}),
+numbered AS (
+  SELECT *, coalesce(value > 0 AND isfinite(value), false) AS usable,
+         row_number() OVER (PARTITION BY symbol ORDER BY time) AS n FROM bars),
+averaged AS (
+  SELECT symbol, time, value, n, CASE WHEN usable THEN CAST(value AS DOUBLE) END AS fast,
+         CASE WHEN usable THEN CAST(value AS DOUBLE) END AS slow
+  FROM numbered WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.time, b.value, b.n,
+         CASE WHEN usable THEN coalesce(b.value * 2::DOUBLE / 13 + fast * 11::DOUBLE / 13, b.value) ELSE fast END,
+         CASE WHEN usable THEN coalesce(b.value * 2::DOUBLE / 27 + slow * 25::DOUBLE / 27, b.value) ELSE slow END
+  FROM averaged a JOIN numbered b ON b.symbol = a.symbol AND b.n = a.n + 1)
+SELECT symbol, time, value, fast, slow FROM averaged"""
+
+STOCK_CORRELATIONS_SQL = f"""
+WITH bars AS (SELECT symbol, time, CAST(value AS DOUBLE) AS value FROM ({STOCK_UPSERT_MERGE_SQL})
+              WHERE value > 0 AND isfinite(value)),
+returns AS (
+  SELECT b.symbol, b.time, b.value / e.value - 1 AS change
+  FROM bars b JOIN bars e ON e.symbol = b.symbol AND e.time = b.time - INTERVAL 5 MINUTE)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS shared,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+            THEN corr(a.change, b.change) END AS correlation
+FROM returns a JOIN returns b ON a.time = b.time AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 2"""
+
 ORACLES = {
+    "polls_to_daily_candles": POLLS_TO_DAILY_CANDLES_SQL,
+    "stock_history_serve": STOCK_HISTORY_SERVE_SQL,
+    "stock_trend_averages": STOCK_TREND_AVERAGES_SQL,
+    "stock_correlations": STOCK_CORRELATIONS_SQL,
     "stock_value_stream": STOCK_VALUE_STREAM_SQL,
     "fx_day_stats_sliding": FX_DAY_STATS_SLIDING_SQL,
     "fx_quote_sessions": FX_QUOTE_SESSIONS_SQL,

@@ -14,10 +14,11 @@ from quotelake.operators.encode import (
     encode_stock_messages,
     snapshot_publish_base,
 )
+from quotelake.operators.latest import latest_per_key
 from quotelake.operators.windows import fx_window_stats
 from quotelake.plans.common import FeedTables
 from quotelake.plans.tables import merged
-from quotelake.schemas import FX_KEY, STOCK_KEY
+from quotelake.schemas import CANDLE_TEXTS, FX_KEY, STOCK_KEY
 from quotelake.session import kept, new_run_dir
 from quotelake.sinks.topics import as_log_records, read_topic_store, write_kafka, write_topic_store
 
@@ -221,6 +222,38 @@ def polls_to_stock_table(spark: SparkSession, tables: str) -> DataFrame:
     return merged(STOCK_KEY, ("value", "volume"), bars)
 
 
+CANDLE_PRICES = ("open", "high", "low")
+
+
+def daily_candles(bars: DataFrame) -> DataFrame:
+    """One candle per symbol and UTC day from flattened bars with ``CANDLE_PRICES``.
+
+    A bar published more than once counts as it was last published.  The first
+    and last bar of the day give open and close, NULLs included; high, low and
+    volume leave NULLs out.
+    """
+    latest = latest_per_key(bars.where("time IS NOT NULL"), STOCK_KEY, ["polled_at", "poll_id", "position"],
+                            [*CANDLE_PRICES, "value", "volume"])
+    return latest.groupBy("symbol", F.to_date("time").alias("day")).agg(
+        F.min_by("open", "time").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("value", "time").alias("close"), F.sum("volume").alias("volume"), F.count("*").alias("bars"))
+
+
+def write_daily_candles(polls: DataFrame, candles: str, rejects: str) -> None:
+    """Write the candles of raw intraday polls, and the polls not accepted with their reason."""
+    with kept(R.parse_intraday_responses(polls, texts=CANDLE_TEXTS)) as parsed:
+        judged = R.changed_snapshots(R.valid_intraday(parsed))
+        daily_candles(R.flatten_bars(judged.where("accepted"), prices=CANDLE_PRICES)).write.parquet(candles)
+        R.rejected_intraday(parsed, judged).write.parquet(rejects)
+
+
+def polls_to_daily_candles(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw intraday polls to one candle per stock and day."""
+    run = new_run_dir(spark, "polls_to_daily_candles")
+    write_daily_candles(FeedTables(spark, tables).intraday_polls(), f"{run}/candles", f"{run}/rejected")
+    return spark.read.parquet(f"{run}/candles")
+
+
 def polls_to_fx_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Raw FX polls to per-pair window statistics, through the published topics."""
     out = _outputs(spark, "polls_to_fx_stats")

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 INTRADAY_META = "Meta Data"
 INTRADAY_MARKER = "3. Last Refreshed"
 INTRADAY_SERIES = "Time Series (5min)"
+INTRADAY_OPEN, INTRADAY_HIGH, INTRADAY_LOW = "1. open", "2. high", "3. low"
 INTRADAY_CLOSE = "4. close"
 INTRADAY_VOLUME = "5. volume"
 FX_QUOTE = "Realtime Currency Exchange Rate"
@@ -45,15 +46,19 @@ FX_PAYLOAD = T.StructType([
 RESPONSE_ENVELOPE = T.StructType(
     [T.StructField(name, T.StringType()) for name in NOTICE_FIELDS])
 
-BAR_FIELDS = T.StructType([
-    T.StructField(INTRADAY_CLOSE, T.StringType()),
-    T.StructField(INTRADAY_VOLUME, T.StringType()),
-])
+# The texts read from each bar of a series, by the name they get.
+BAR_TEXTS = {"close": INTRADAY_CLOSE, "volume": INTRADAY_VOLUME}
+CANDLE_TEXTS = {"open": INTRADAY_OPEN, "high": INTRADAY_HIGH, "low": INTRADAY_LOW, **BAR_TEXTS}
+
+
+def intraday_body(texts: dict[str, str]) -> T.StructType:
+    """An intraday response with these texts in each of its bars."""
+    bar = T.StructType([T.StructField(field, T.StringType()) for field in texts.values()])
+    return T.StructType([
+        T.StructField(INTRADAY_META, T.StructType([T.StructField(INTRADAY_MARKER, T.StringType())])),
+        T.StructField(INTRADAY_SERIES, T.MapType(T.StringType(), bar)),
+    ])
 
-INTRADAY_BODY = T.StructType([
-    T.StructField(INTRADAY_META, T.StructType([T.StructField(INTRADAY_MARKER, T.StringType())])),
-    T.StructField(INTRADAY_SERIES, T.MapType(T.StringType(), BAR_FIELDS)),
-])
 
 FX_BODY = T.StructType([
     T.StructField(FX_QUOTE, T.StructType([
