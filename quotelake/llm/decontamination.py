@@ -58,16 +58,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     words = docs.select(row_key(doc_id, text).alias("key"), words_of(text).alias("words"))
-    hits = None
-    for width in sorted(sizes) or [window]:
-        at = words.select("key", "words", F.posexplode("words").alias("start", "_word"))
-        at = at.select("key", "start", F.slice("words", F.col("start") + 1, width).alias("here"))
-        found = (at.withColumn("hash", F.xxhash64("here"))
-                 .join(windows.where(F.col("width") == width), "hash")
-                 .where(F.col("here") == F.col("window_words"))
-                 .select("key", F.struct("start", (F.col("start") + width).alias("end")).alias("span"),
-                         "items"))
-        hits = found if hits is None else hits.union(found)
+    at = words.select("key", "words", F.posexplode("words").alias("start", "_word"))
+    # Near the end of a text, a wide slice is cut short and repeats a narrower one.
+    here = F.explode(F.array(*[F.slice("words", F.col("start") + 1, width) for width in sorted(sizes) or [window]]))
+    hits = (at.select("key", "start", here.alias("here")).withColumn("hash", F.xxhash64("here"))
+            .join(windows, "hash").where(F.col("here") == F.col("window_words"))
+            .select("key", F.struct("start", (F.col("start") + F.size("here")).alias("end")).alias("span"), "items"))
     return hits.groupBy("key").agg(
         F.array_sort(F.collect_set("span")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))

@@ -51,7 +51,8 @@ def small(spark):
     docs = spark.createDataFrame([
         (1, f"Before. {PASSAGE.upper()}, after", "a"), (1, f"Before. {PASSAGE.upper()}, after", "b"),
         (2, "Short ITEM here", "c"), (3, None, "d"), (4, "", "e"), (None, f"x {PASSAGE}", None),
-        (5, "one two three four five six seven eight nine", "f"), (6, "word " * 30_000, "g")],
+        (5, "one two three four five six seven eight nine", "f"), (6, "word " * 30_000, "g"),
+        (7, "ends in a short item", "h")],
         "doc_id long, text string, n_words string")
     bench = spark.createDataFrame([(7, PASSAGE), (8, "short item"), (8, "short item"), (9, None), (10, "!?")],
                                   "item_id long, text string")
@@ -84,6 +85,12 @@ def test_large_benchmarks_are_joined_without_broadcast(spark, monkeypatch):
     assert sorted(map(str, dec.contamination_report(docs, bench).collect())) == want
 
 
+def test_items_of_several_lengths_need_one_pass_over_the_texts(spark):
+    docs, bench = small(spark)
+    plan = dec.find_leaks(docs, bench)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode(") == 1
+
+
 def test_empty_tables(spark):
     docs, bench = small(spark)
     assert dec.contamination_report(docs.limit(0), bench).count() == 0
