@@ -57,7 +57,8 @@ def stock_day_movers(spark: SparkSession, tables: str) -> DataFrame:
 
 def stock_trend_averages(spark: SparkSession, tables: str) -> DataFrame:
     """A fast and a slow moving average beside every close of the merged stocks table."""
-    bars = stock_upsert_merge(spark, tables).select("symbol", "time", "value")
+    # Numbering and carrying read the bars several times; the log is decoded once.
+    bars = checkpointed(stock_upsert_merge(spark, tables).select("symbol", "time", "value"))
     return exponential_averages(bars, "symbol", "time", "value", TREND_SPANS)
 
 
