stock_value_stream: decode each message once per micro-batch

Symptom: every micro-batch decoded its stock messages three times and its FX messages three times, and shuffled each bar once per currency.
Evidence: over 2 million messages the three decodes of the stock messages were the slowest stages of each micro-batch; 5561 CPU seconds a GB, 229 MB shuffled, 37 Generate nodes in the plans.
Fix: take the moments to look up from the records without decoding them, keep the decoded quotes while a micro-batch is valued, and join bars to their moment before they are repeated per currency.
Effect: at 1 GB of input CPU 2141 -> 1257 s, shuffle 2.85 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 24.61 -> 9.02 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9873 -> 5136 s, shuffle 16.86 -> 12.28 GB, spill 0.90 -> 0.58 GB, read 135.62 -> 54.26 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2104 -> 1183 s, shuffle 2.85 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 24.98 -> 9.00 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,7 +11,7 @@ from quotelake.operators.decode import decode_fx_messages, decode_stock_messages
 from quotelake.plans.common import FX_FEED, STOCK_FEED, FeedTables
 from quotelake.plans.streams import REPLAY_SLICES
 from quotelake.plans.studies import FOLLOWED_CURRENCIES, HOME_CURRENCY
-from quotelake.session import new_run_dir
+from quotelake.session import kept, new_run_dir
 from quotelake.sources.replay import replay
 from quotelake.sources.topics import TopicSource
 from quotelake.streaming.jobs import StreamRun, read_batches, run_to_end, start_ingest, write_batch_output
@@ -23,18 +23,20 @@ RECORD = ["partition", "offset", "topic"]
 
 def usable_quotes(records: DataFrame, home: str, currencies: tuple[str, ...],
                   earlier: DataFrame | None = None) -> DataFrame:
-    """The last quote to each currency at each moment: ``to_currency``, ``quoted_at`` and ``quote``.
+    """The quotes to each currency with a finite rate above 0: ``to_currency``, ``quoted_at`` and ``quote``.
 
-    Quotes have a finite rate above 0.  ``earlier`` ones, in the same shape,
-    take part.
+    ``earlier`` ones, in the same shape, are added.
     """
     quotes = decode_fx_messages(records.where(F.col("feed") == FX_FEED))
     usable = quotes.where((F.col("from_currency") == home) & F.col("to_currency").isin(*currencies)
                           & (F.col("exchange_rate") > 0)).select(
         "to_currency", F.col("timestamp").alias("quoted_at"), F.struct(*RECORD, "exchange_rate").alias("quote"))
-    if earlier is not None:
-        usable = usable.unionByName(earlier)
-    return usable.groupBy("to_currency", "quoted_at").agg(F.max("quote").alias("quote"))
+    return usable if earlier is None else usable.unionByName(earlier)
+
+
+def last_of_each_moment(quotes: DataFrame) -> DataFrame:
+    """Of the quotes to a currency that were appended at the same moment, the last one."""
+    return quotes.groupBy("to_currency", "quoted_at").agg(F.max("quote").alias("quote"))
 
 
 def value_as_published(records: DataFrame, quotes: DataFrame, currencies: tuple[str, ...],
@@ -42,18 +44,22 @@ def value_as_published(records: DataFrame, quotes: DataFrame, currencies: tuple[
     """Each bar once per currency, at the last quote appended before it, by ``minutes`` at most.
 
     Bars without such a quote stay, without a value.  Quotes are looked up for
-    the distinct moments at which bars were published.
+    the distinct moments at which stock records were appended, which are known
+    without decoding them; each bar then meets its moment once per currency.
     """
-    each = F.explode(F.array(*map(F.lit, currencies))).alias("to_currency")
-    bars = decode_stock_messages(records.where(F.col("feed") == STOCK_FEED)).where("time IS NOT NULL").select(
-        "symbol", "time", "partition", "offset", F.col("timestamp").alias("published_at"), "value", each)
+    stock = records.where(F.col("feed") == STOCK_FEED)
+    bars = decode_stock_messages(stock).where("time IS NOT NULL").withColumnRenamed("timestamp", "appended_at")
+    moments = stock.select(F.col("timestamp").alias("published_at")).distinct().select(
+        F.explode(F.array(*map(F.lit, currencies))).alias("to_currency"), "published_at")
     # A quote counts from the microsecond after it on: bars appended with it do not know it.
-    facts = quotes.select("to_currency", (F.col("quoted_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("published_at"),
-                          F.struct("quoted_at", "quote.exchange_rate").alias("known"))
-    known = latest_known(bars.select("to_currency", "published_at").distinct(), facts,
-                         "to_currency", "published_at", "known")
+    facts = last_of_each_moment(quotes).select(
+        "to_currency", (F.col("quoted_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("published_at"),
+        F.struct("quoted_at", "quote.exchange_rate").alias("known"))
     recent = F.col("known.quoted_at") >= F.col("published_at") - F.expr(f"INTERVAL {minutes} MINUTES")
-    valued = bars.join(known.where(recent), ["to_currency", "published_at"], "left")
+    known = latest_known(moments, facts, "to_currency", "published_at", "known").withColumn(
+        "known", F.when(recent, F.col("known")))
+    # The moments grow with the bars and the currencies: too many to broadcast.
+    valued = bars.join(known.hint("merge"), F.col("appended_at").eqNullSafe(F.col("published_at")))
     return valued.select(
         "symbol", "time", "partition", "offset", "published_at", "to_currency", "value",
         "known.exchange_rate", "known.quoted_at",
@@ -71,11 +77,15 @@ def start_valuation(records: DataFrame, path: str, run: StreamRun, home: str = H
     latest = Window.partitionBy("to_currency").orderBy(F.desc("quoted_at"))
 
     def value(batch: DataFrame, batch_id: int, earlier: DataFrame | None) -> DataFrame:
-        quotes = usable_quotes(batch, home, currencies, earlier)
-        write_batch_output(value_as_published(batch, quotes, currencies), path, batch_id)
-        return quotes.withColumn("age", F.row_number().over(latest)).where("age <= 2").drop("age")
-
-    return start_ingest(records, value, run)
+        with kept(usable_quotes(batch, home, currencies, earlier)) as quotes:
+            last_two = (last_of_each_moment(quotes).withColumn("age", F.row_number().over(latest))
+                        .where("age <= 2").drop("age"))
+            # Fetching these few rows first fills what is kept, so that the valuation does not read the batch again.
+            progress = batch.sparkSession.createDataFrame(last_two.toArrow(), last_two.schema)
+            write_batch_output(value_as_published(batch, quotes, currencies), path, batch_id)
+        return progress
+
+    return start_ingest(records.select(*RECORD, "timestamp", "value", "feed"), value, run)
 
 
 def stock_value_stream(spark: SparkSession, tables: str) -> DataFrame:

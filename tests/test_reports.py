@@ -126,3 +126,20 @@ def test_values_do_not_depend_on_where_micro_batches_end(spark, scratch):
         run_to_end(live_values.start_valuation(stream, f"{scratch}/values", StreamRun(f"{scratch}/ck"),
                                                currencies=("EUR",)))
     assert sorted((r.offset, r.converted) for r in spark.read.parquet(f"{scratch}/values").collect()) == want
+
+
+def test_valuation_decodes_stock_messages_once(spark):
+    # Records made up for the test: a bar, one appended at an unknown time, and one that cannot be read.
+    bar = json.dumps({"Timestamp": "2024-01-02", "Value": 2.0, "Volume": 1}).encode()
+    rows = [("IBM", 0, 0, D, bar, "stock"), ("IBM", 0, 1, None, bar, "stock"), ("IBM", 0, 2, D, b"{", "stock")]
+    log = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, timestamp timestamp, value binary, feed string")
+    quotes = spark.createDataFrame(
+        [("EUR", at, (0, 0, "USD_and_EUR", 1.5)) for at in (D - dt.timedelta(minutes=1), None)],
+        "to_currency string, quoted_at timestamp,"
+        " quote struct<partition: int, offset: long, topic: string, exchange_rate: float>")
+    valued = live_values.value_as_published(log, quotes, ("EUR", "RUB"))
+    assert sorted((r.offset, r.to_currency, r.converted) for r in valued.collect()) == [
+        (0, "EUR", 3.0), (0, "RUB", None), (1, "EUR", None), (1, "RUB", None)]
+    plan = valued._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("from_json" in line for line in plan.splitlines()) == 1
