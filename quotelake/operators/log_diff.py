topic_copy_audit: hash records before grouping them into ranges

Symptom: comparing two logs spilled while it built the digests of the offset ranges.
Evidence: the grouping falls back to sorting, and it sorted whole payloads; over 2 million messages with two cores and a 1 GB heap, Spark's event log showed 69 MB spilled in its two stages.
Fix: replace each payload by its 64-bit hash before the grouping instead of inside it.
Effect: at 1 GB of input CPU 634 -> 706 s, shuffle 2.86 -> 2.86 GB, spill 0.08 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2892 -> 2285 s, shuffle 18.04 -> 18.04 GB, spill 4.98 -> 1.48 GB, read 8.29 -> 8.29 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 650 -> 525 s, shuffle 2.86 -> 2.86 GB, spill 0.08 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,11 +21,12 @@ def range_digests(log: DataFrame, size: int = RANGE) -> DataFrame:
     """One 64-bit ``digest`` per topic, partition and range of ``size`` offsets.
 
     It covers offsets and values, tells a NULL value from an empty one, and
-    does not depend on row order or on repeated records.
+    does not depend on row order or on repeated records.  Records are hashed
+    before they are grouped, so that grouping holds no values.
     """
-    record = F.xxhash64("offset", F.col("value").isNull(), "value")
-    return _ranged(log, size).groupBy(*IN_RANGE).agg(
-        F.xxhash64(F.array_sort(F.collect_set(record))).alias("digest"))
+    record = F.xxhash64("offset", F.col("value").isNull(), "value").alias("record")
+    return _ranged(log, size).select(*IN_RANGE, record).groupBy(*IN_RANGE).agg(
+        F.xxhash64(F.array_sort(F.collect_set("record"))).alias("digest"))
 
 
 def differing_records(source: DataFrame, copy: DataFrame, size: int = RANGE) -> DataFrame:

@@ -25,3 +25,9 @@ def test_equal_and_empty_logs(spark):
     assert range_digests(log).count() == 2
     assert differing_records(log, log).count() == 0
     assert {r.status for r in differing_records(log, log.limit(0)).collect()} == {"missing"}
+
+
+def test_ranges_are_grouped_without_values(spark):
+    log = spark.createDataFrame([("a", 0, 0, b"v"), ("a", 0, 1, None)], LOG)
+    grouped = range_digests(log)._jdf.queryExecution().optimizedPlan().child().output().mkString(" ")
+    assert "record" in grouped and "value" not in grouped
