op1: count and split words with patterns that list single characters

Symptom: counting the words of each document took a third of the CPU time of the decontamination report.
Evidence: the counting stage used 96 of about 300 CPU seconds over 0.51 GB; the pattern tested four character ranges in turn for every character of the text.
Fix: list the ASCII characters between words one by one, which Java's patterns look up in a table; splitting and cutting out passages use the same list.
Effect: at 0.6 GB of input CPU 831 -> 482 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6242 -> 2941 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 77 -> 60 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 322 -> 234 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from quotelake.llm.text import ascii_lower, row_key, whole
 from quotelake.session import checkpointed
 
-# A word: digits, a-z after lower-casing, and everything beyond ASCII.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+# A word: digits, letters and everything beyond ASCII.  The characters between words are listed one
+# by one: Java's patterns look single characters up in a table, but try the ranges of a class in turn.
+BETWEEN_WORDS = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
+SEPARATORS = f"[{BETWEEN_WORDS}]"
+WORD = f"[^{BETWEEN_WORDS}]+"
 WINDOW_WORDS = 10
 # About 200 bytes a window: a broadcast table of at most 40 MB.  Larger
 # benchmarks are joined by shuffling the hashes instead.
@@ -86,8 +89,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
     """One row per document row: its id, ``n_words``, ``n_hit``, ``items`` and ``contaminated``."""
     leaks = find_leaks(docs, benchmark, doc_id, text, window)
     every = docs.select(row_key(doc_id, text).alias("row"),
-                        F.regexp_count(whole(text), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-                        .cast("long").alias("n_words"))
+                        F.regexp_count(whole(text), F.lit(WORD)).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     joined = every.join(leaks, F.col("row").eqNullSafe(F.col("key")), "left")
     return joined.select(
@@ -107,12 +109,10 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                  text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with the hit words cut out of each text, with what stands before each of them."""
     leaks = find_leaks(docs, benchmark, doc_id, text, window).select("key", "spans")
-    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-    pieces = F.regexp_extract_all(F.col(text), F.lit(f"(?s)[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*{word}"),
-                                  F.lit(0))
+    pieces = F.regexp_extract_all(F.col(text), F.lit(f"{SEPARATORS}*{WORD}"), F.lit(0))
     kept = F.filter(pieces, lambda piece, i: ~F.exists(
         "_leak.spans", lambda s: (i >= s["start"]) & (i < s["end"])))
-    tail = F.regexp_extract(F.col(text), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z", 0)
+    tail = F.regexp_extract(F.col(text), SEPARATORS + r"*\z", 0)
     cleaned = F.when(F.col("_leak").isNull(), F.col(text)).otherwise(
         F.concat(F.array_join(kept, ""), tail))
     joined = docs.join(leaks.select(F.struct("key", "spans").alias("_leak")),

@@ -95,3 +95,15 @@ def test_empty_tables(spark):
     docs, bench = small(spark)
     assert dec.contamination_report(docs.limit(0), bench).count() == 0
     assert not any(r.contaminated for r in dec.contamination_report(docs, bench.limit(0)).collect())
+
+
+def test_every_character_joins_or_parts_words(spark):
+    texts = [f"a{chr(c)}b" for c in [*range(256), 0x212A, 0x1F600]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(i, f"A{t[1]}B") for i, t in enumerate(texts)], "item_id long, text string")
+    report = dec.contamination_report(docs, bench)
+    assert {r.doc_id: (r.n_words, r.n_hit) for r in report.collect()} == {
+        i: (len(words(t)), len(words(t))) for i, t in enumerate(texts)}
+    # Ranges in a pattern are slow to test.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert r"\x00" in plan and not re.search(r"\\x\w\w-", plan)
